@@ -206,13 +206,14 @@ def join_customer_geolocation(customers: DataFrame, geolocation: DataFrame) -> D
     )
 
 
-def _order_customers(t: Tables, start, end, cohort: DataFrame | None, all_columns: bool = False) -> DataFrame:
-    orders = filter_purchase_window(t.purchase_orders, start, end)
+def _order_customers(t: Tables, orders: DataFrame, cohort: DataFrame | None, all_columns: bool = False, carry=()) -> DataFrame:
     customers = t.customers
     if cohort is not None:
         customers = cohort_semi_join(customers, cohort)
     if not all_columns:
-        orders = orders.select("order_id", "customer_id", "order_purchase_timestamp", "order_delivered_customer_date")
+        orders = orders.select(
+            *carry, "order_id", "customer_id", "order_purchase_timestamp", "order_delivered_customer_date"
+        )
         customers = customers.select("customer_id", "customer_unique_id", "customer_state")
     return orders.join(customers, "customer_id")
 
@@ -226,7 +227,19 @@ def build_order_fact(t: Tables, start=BASELINE_START, end=BASELINE_END, cohort:
     payments and reviews count once.  Payments are aggregated per order
     before the join, so they never fan rows out.
     """
-    order_cust = _order_customers(t, start, end, cohort)
+    return build_fact_from_orders(t, filter_purchase_window(t.purchase_orders, start, end), cohort)
+
+
+def build_fact_from_orders(
+    t: Tables, orders: DataFrame, cohort: DataFrame | None = None, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """Fact rows of the given (already windowed) orders.
+
+    ``carry`` names extra columns of ``orders``, such as a window id, that
+    are kept on every fact row; an order present under two window ids
+    gives its fact rows once per window.
+    """
+    order_cust = _order_customers(t, orders, cohort, carry=carry)
     items = distinct_rows(t.order_items, cluster_by="order_id").select(
         "order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"
     )
@@ -248,17 +261,13 @@ def build_order_fact(t: Tables, start=BASELINE_START, end=BASELINE_END, cohort:
         .join(products, "product_id")
     )
     ts = "order_purchase_timestamp"
-    return fact.select(
-        *[
-            F.col(c)
-            for c in FACT_COLUMNS
-            if c not in ("delay_delivery_time", "purchase_hour", "purchase_weekday", "purchase_month")
-        ],
-        C.days_between("order_delivered_customer_date", ts).alias("delay_delivery_time"),
-        C.purchase_hour(ts).alias("purchase_hour"),
-        C.weekday_name(ts).alias("purchase_weekday"),
-        C.purchase_month(ts).alias("purchase_month"),
-    ).select(*FACT_COLUMNS)
+    derived = {
+        "delay_delivery_time": C.days_between("order_delivered_customer_date", ts),
+        "purchase_hour": C.purchase_hour(ts),
+        "purchase_weekday": C.weekday_name(ts),
+        "purchase_month": C.purchase_month(ts),
+    }
+    return fact.select(*carry, *[derived[c].alias(c) if c in derived else F.col(c) for c in FACT_COLUMNS])
 
 
 def build_joined_orders(t: Tables, start=BASELINE_START, end=BASELINE_END) -> DataFrame:
@@ -269,7 +278,7 @@ def build_joined_orders(t: Tables, start=BASELINE_START, end=BASELINE_END) -> Da
     a category or translation are kept, so column fill rates can be profiled
     the way the raw join would show them.
     """
-    order_cust = _order_customers(t, start, end, None, all_columns=True)
+    order_cust = _order_customers(t, filter_purchase_window(t.purchase_orders, start, end), None, all_columns=True)
     items = distinct_rows(t.order_items, cluster_by="order_id")
     reviews = distinct_reviews(t.order_reviews)
     payments = payments_per_order(t.order_payments)

@@ -21,6 +21,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopseg.functions import columns as C
 from shopseg.operators.facts import map_main_category, ts_lit
@@ -47,6 +48,16 @@ FEATURE_COLUMNS = [
     "last_order_delay",
 ]
 
+_TYPES = {"string": T.StringType(), "bigint": T.LongType(), "double": T.DoubleType(), "int": T.IntegerType()}
+_FEATURE_TYPES = [
+    "string", "bigint", "double", "double", "double", "double", "double", "double", "double", "double",
+    "int", "string", "double", "int", "string", "int", "double",
+]
+# Declared schema of the feature table, in column order.
+FEATURE_SCHEMA = T.StructType(
+    [T.StructField(name, _TYPES[t], True) for name, t in zip(FEATURE_COLUMNS, _FEATURE_TYPES)]
+)
+
 # Features that stay numeric and can be correlated, profiled or clustered.
 NUMERIC_FEATURES = [
     "nb_orders",

@@ -147,9 +147,21 @@ features AS (
 """
 
 
-def features_cte(start: str = FA.BASELINE_START, end: str = FA.BASELINE_END) -> str:
+def features_cte(start: str = FA.BASELINE_START, end: str = FA.BASELINE_END, customers: str = "customers", lead: str = "WITH") -> str:
     """SQL defining ``fact``, ``person`` and ``features`` for one window."""
-    return fact_cte(start, end) + _PERSON_CTE.format(end=end)
+    return fact_cte(start, end, customers, lead=lead) + _PERSON_CTE.format(end=end)
+
+
+# The baseline cohort as SQL: customers rows of persons with a baseline fact row.
+COHORT_CTE = fact_cte(prefix="b_") + """,
+cohort_customers AS (
+  SELECT * FROM customers WHERE customer_unique_id IN (SELECT customer_unique_id FROM b_fact))
+"""
+
+
+def cohort_features_cte(start: str, end: str) -> str:
+    """SQL defining ``features`` of ``[start, end]`` for the baseline cohort."""
+    return COHORT_CTE + features_cte(start, end, customers="cohort_customers", lead=",")
 
 
 CUSTOMER_FEATURES_SQL = features_cte() + "SELECT * FROM features"

@@ -188,23 +188,23 @@ bands AS (
 cells AS (SELECT u, v, count(*) AS n FROM bands GROUP BY u, v),
 mu AS (SELECT u, sum(n) AS a FROM cells GROUP BY u),
 mv AS (SELECT v, sum(n) AS b FROM cells GROUP BY v),
-tot AS (SELECT CAST(sum(n) AS DOUBLE) AS N FROM cells)
+tot AS (SELECT CAST(sum(n) AS DOUBLE) AS total FROM cells)
 """
 
 ADJUSTED_RAND_INDEX_SQL = _BANDS_CTE + """,
 s AS (SELECT sum(n * (n - 1) / 2.0) AS S FROM cells),
 a AS (SELECT sum(a * (a - 1) / 2.0) AS A FROM mu),
 b AS (SELECT sum(b * (b - 1) / 2.0) AS B FROM mv)
-SELECT CAST(N AS BIGINT) AS persons,
-       CASE WHEN abs((A + B) / 2 - A * B / (N * (N - 1) / 2)) < 1e-12 THEN 1.0
-            ELSE (S - A * B / (N * (N - 1) / 2)) / ((A + B) / 2 - A * B / (N * (N - 1) / 2)) END AS ari
+SELECT CAST(total AS BIGINT) AS persons,
+       CASE WHEN abs((A + B) / 2 - A * B / (total * (total - 1) / 2)) < 1e-12 THEN 1.0
+            ELSE (S - A * B / (total * (total - 1) / 2)) / ((A + B) / 2 - A * B / (total * (total - 1) / 2)) END AS ari
 FROM s, a, b, tot
 """
 
 _ENTROPY_CTE = _BANDS_CTE + """,
-mi AS (SELECT sum(n / N * ln(N * n / (a * b))) AS mi FROM cells JOIN mu USING (u) JOIN mv USING (v), tot),
-hu AS (SELECT -sum(a / N * ln(a / N)) AS h_u FROM mu, tot),
-hv AS (SELECT -sum(b / N * ln(b / N)) AS h_v FROM mv, tot)
+mi AS (SELECT sum(n / total * ln(total * n / (a * b))) AS mi FROM cells JOIN mu USING (u) JOIN mv USING (v), tot),
+hu AS (SELECT -sum(a / total * ln(a / total)) AS h_u FROM mu, tot),
+hv AS (SELECT -sum(b / total * ln(b / total)) AS h_v FROM mv, tot)
 """
 
 HOMOGENEITY_COMPLETENESS_V_SQL = _ENTROPY_CTE + """,
@@ -217,14 +217,14 @@ FROM hc
 """
 
 ADJUSTED_MUTUAL_INFO_SQL = _ENTROPY_CTE + """,
-pairs AS (SELECT a, b, N FROM mu, mv, tot),
+pairs AS (SELECT a, b, total FROM mu, mv, tot),
 terms AS (
-  SELECT a, b, N, x FROM pairs, LATERAL (SELECT unnest(range(CAST(greatest(1, a + b - N) AS BIGINT),
+  SELECT a, b, total, x FROM pairs, LATERAL (SELECT unnest(range(CAST(greatest(1, a + b - total) AS BIGINT),
                                                        CAST(least(a, b) AS BIGINT) + 1)) AS x)),
 emi AS (
-  SELECT coalesce(sum(exp(lgamma(a + 1) + lgamma(N - a + 1) + lgamma(b + 1) + lgamma(N - b + 1) - lgamma(N + 1)
-                          - lgamma(x + 1) - lgamma(a - x + 1) - lgamma(b - x + 1) - lgamma(N - a - b + x + 1))
-                      * (x / N) * ln(N * x / (a * b))), 0) AS emi
+  SELECT coalesce(sum(exp(lgamma(a + 1) + lgamma(total - a + 1) + lgamma(b + 1) + lgamma(total - b + 1) - lgamma(total + 1)
+                          - lgamma(x + 1) - lgamma(a - x + 1) - lgamma(b - x + 1) - lgamma(total - a - b + x + 1))
+                      * (x / total) * ln(total * x / (a * b))), 0) AS emi
   FROM terms)
 SELECT mi, emi,
        CASE WHEN h_u <= 0 AND h_v <= 0 THEN 1.0 ELSE (mi - emi) / ((h_u + h_v) / 2 - emi) END AS ami

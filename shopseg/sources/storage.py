@@ -8,6 +8,7 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -32,10 +33,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
     return base
 
 
-def table_location(spark: SparkSession, name: str, location: str | None = None) -> str:
-    """Folder of written table ``name``: ``location`` when given, else under the shared folder."""
+def table_location(spark: SparkSession, name: str, location: str | None = None, scope: str | None = None) -> str:
+    """Folder of written table ``name``: ``location`` when given, else under the shared folder.
+
+    ``scope`` (typically the input folder) keeps tables built from different
+    inputs apart: its digest is appended to the table name.
+    """
     if location:
         return location.rstrip("/")
+    if scope:
+        name = f"{name}-{hashlib.sha1(scope.rstrip('/').encode('utf-8')).hexdigest()[:10]}"
     base = shared_dir(spark)
     if not base:
         raise ValueError(
@@ -78,3 +85,59 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+# ---------------------------------------------------------------------------
+# Versioned tables: each write goes to a new folder; a commit marker names it.
+# ---------------------------------------------------------------------------
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _list_names(spark: SparkSession, folder: str) -> list[str]:
+    fs, hpath = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+def _create_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that must not exist yet (creation is the atomic commit)."""
+    fs, hpath = _fs(spark, path)
+    out = fs.create(hpath, False)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
+def current_version(spark: SparkSession, location: str) -> str | None:
+    """Folder of the latest committed version of a versioned table, or None."""
+    commits = sorted(n for n in _list_names(spark, f"{location}/_commits") if n.endswith(".commit"))
+    if not commits:
+        return None
+    return f"{location}/{commits[-1][: -len('.commit')]}"
+
+
+def write_version(df: DataFrame, location: str) -> str:
+    """Write ``df`` as the next version of the table at ``location`` and commit it.
+
+    The rows go to a fresh folder first; only when that write has finished is
+    the commit marker created.  A run stopped before the marker leaves the
+    previous version current, so readers see the old table or the new one,
+    never a mix.
+    """
+    spark = df.sparkSession
+    commits = sorted(n for n in _list_names(spark, f"{location}/_commits") if n.endswith(".commit"))
+    seq = int(commits[-1].split("-")[0]) + 1 if commits else 1
+    name = f"{seq:012d}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(f"{location}/{name}")
+    _create_marker(spark, f"{location}/_commits/{name}.commit", name)
+    return f"{location}/{name}"
+
+
+def read_version(spark: SparkSession, location: str) -> DataFrame | None:
+    path = current_version(spark, location)
+    return spark.read.parquet(path) if path else None
