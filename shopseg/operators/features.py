@@ -158,8 +158,10 @@ def attach_group_stats(df: DataFrame, stats: DataFrame, group_cols: Sequence[str
     """
     names = [c for c in stats.columns if c not in group_cols]
     if not group_cols:
+        # One subquery for the whole struct; fields are read from the column.
         packed = stats.select(F.struct(*names).alias("s")).scalar()
-        return df.withColumns({n: packed.getField(n) for n in names})
+        with_stats = df.withColumn("_stats", packed)
+        return with_stats.withColumns({n: F.col("_stats").getField(n) for n in names}).drop("_stats")
     return df.join(F.broadcast(stats), list(group_cols), "left")
 
 

@@ -42,8 +42,8 @@ def standard_scale(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = (),
         moments = {name: F.col(name) for name in stats.columns}
     else:
         packed = stats.select(F.struct(*stats.columns).alias("s")).scalar()
-        joined = df
-        moments = {name: packed.getField(name) for name in stats.columns}
+        joined = df.withColumn("_moments", packed)
+        moments = {name: F.col("_moments").getField(name) for name in stats.columns}
     scaled = [
         F.when(moments[f"_s{i}"] == 0, F.when(F.col(c).isNotNull(), F.lit(0.0)))
         .otherwise((F.col(c).cast("double") - moments[f"_m{i}"]) / moments[f"_s{i}"])

@@ -92,7 +92,7 @@ def windowed_fact(t: Tables, windows: DataFrame, cohort: DataFrame | None) -> Da
 def build_windowed_features(t: Tables, anchor: str = ANCHOR, months: int = 2, direction: str = "backward") -> DataFrame:
     """Cohort features per window, each window with its own means, top state and recency date."""
     windows = backtest_windows(t.purchase_orders, anchor, months, direction)
-    fact = windowed_fact(t, windows, baseline_cohort(t))
+    fact = materialize(windowed_fact(t, windows, baseline_cohort(t)), "windowed_fact")
     return FE.customer_features(fact, t.category_groups, F.col("window_end"), group_cols=WINDOW_KEYS)
 
 
@@ -126,7 +126,8 @@ def segment_profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     stds = baseline.agg(*[F.stddev_pop(c).alias(f"_s{i}") for i, c in enumerate(cols)])
     packed = stds.select(F.struct(*stds.columns).alias("s")).scalar()
     rows = ", ".join(f"'{c}', _w{i}, _bm{i}, _sd{i}" for i, c in enumerate(cols))
-    with_sd = per_window.withColumns({f"_sd{i}": packed.getField(f"_s{i}") for i in range(len(cols))})
+    with_sd = per_window.withColumn("_stds", packed)
+    with_sd = with_sd.withColumns({f"_sd{i}": F.col("_stds").getField(f"_s{i}") for i in range(len(cols))})
     long = with_sd.selectExpr(
         "offset", "persons", f"stack({len(cols)}, {rows}) AS (feature, window_mean, baseline_mean, sd)"
     )
@@ -162,7 +163,7 @@ def segment_drift(spark: SparkSession, data_dir: str, k: int = SEGMENTS, seed: i
         schema = "offset int, month int, window_start timestamp_ntz, window_end timestamp_ntz, persons bigint, ari double"
         return spark.createDataFrame([], schema)
     labels = materialize(reduce(DataFrame.unionByName, labelled))
-    cells = ME.contingency(baseline, labels, PERSON, "segment", "segment", group_cols=WINDOW_KEYS)
+    cells = materialize(ME.contingency(baseline, labels, PERSON, "segment", "segment", group_cols=WINDOW_KEYS))
     ari = ME.adjusted_rand_index(cells, WINDOW_KEYS)
     return ari.select(
         F.col("offset").cast("int"), (F.col("offset") + 1).cast("int").alias("month"),

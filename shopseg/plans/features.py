@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopseg.operators import facts as FA
 from shopseg.operators import features as FE
 from shopseg.plans.facts import fact_cte
+from shopseg.sources.storage import materialize
 from shopseg.sources.tables import Tables, load_tables
 
 
@@ -20,8 +21,14 @@ def baseline_fact(t: Tables, start=FA.BASELINE_START, end=FA.BASELINE_END, cohor
 
 
 def build_customer_features(t: Tables, start=FA.BASELINE_START, end=FA.BASELINE_END, cohort=None) -> DataFrame:
-    """Features of one window computed from the tables in ``t``; recency runs to ``end``."""
-    return FE.customer_features(baseline_fact(t, start, end, cohort), t.category_groups, end)
+    """Features of one window computed from the tables in ``t``; recency runs to ``end``.
+
+    The fact rows feed three aggregations (per person, per state and the
+    group-wide means), so they are written once to the shared folder and
+    read back rather than joined three times.
+    """
+    fact = materialize(baseline_fact(t, start, end, cohort), "order_fact")
+    return FE.customer_features(fact, t.category_groups, end)
 
 
 def customer_features(spark: SparkSession, data_dir: str, start=FA.BASELINE_START, end=FA.BASELINE_END) -> DataFrame:
@@ -46,7 +53,7 @@ def customer_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_review_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FE.customer_review_score(baseline_fact(load_tables(spark, data_dir)))
+    return FE.customer_review_score(materialize(baseline_fact(load_tables(spark, data_dir)), "order_fact"))
 
 
 def customer_payment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +70,7 @@ def customer_favorite_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_last_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FE.customer_last_activity(baseline_fact(load_tables(spark, data_dir)))
+    return FE.customer_last_activity(materialize(baseline_fact(load_tables(spark, data_dir)), "order_fact"))
 
 
 def customer_recency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +82,7 @@ def impute_review_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FE.impute_feature_means(baseline_fact(load_tables(spark, data_dir)))
+    return FE.impute_feature_means(materialize(baseline_fact(load_tables(spark, data_dir)), "order_fact"))
 
 
 def orders_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +90,7 @@ def orders_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_state_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FE.top_state_flag(baseline_fact(load_tables(spark, data_dir)))
+    return FE.top_state_flag(materialize(baseline_fact(load_tables(spark, data_dir)), "order_fact"))
 
 
 # ---------------------------------------------------------------------------

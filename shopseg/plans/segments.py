@@ -115,8 +115,13 @@ def intercluster_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _band_cells(t: Tables) -> DataFrame:
+    """Contingency table of spend bands against month bands, checkpointed.
+
+    The table has at most 3 x 4 rows; the metrics read it several times, so
+    it is computed once instead of replaying the feature plan each time.
+    """
     features = build_customer_features(t)
-    return ME.contingency(spend_bands(features), month_bands(features), PERSON, "label", "label")
+    return materialize(ME.contingency(spend_bands(features), month_bands(features), PERSON, "label", "label"))
 
 
 def adjusted_rand_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,16 +156,17 @@ def kmeans_seed_stability(
     seeds = seeds or STABILITY_SEEDS
     features = materialize(build_customer_features(load_tables(spark, data_dir)))
     vectors = segment_vectors(features)
-    baseline = materialize(CL.ordered_labels(CL.fit_kmeans(vectors, k, seed=42), vectors, [PERSON], SPEND_ORDER_DIM))
+    baseline_fit = CL.fit_kmeans(vectors, k, seed=42)
+    baseline = materialize(CL.ordered_labels(baseline_fit, vectors, [PERSON], SPEND_ORDER_DIM), "baseline_segments")
     runs = []
     run_labels = None
     for run, seed in enumerate(seeds):
-        fit = CL.fit_kmeans(vectors, k, seed=seed)
+        fit = CL.fit_kmeans(vectors, k, seed=seed, max_iter=CL.SWEEP_MAX_ITER, tol=CL.SWEEP_TOL)
         runs.append((run, seed, fit.seconds, fit.cost))
         labels = CL.ordered_labels(fit, vectors, [PERSON], SPEND_ORDER_DIM).withColumn("run", F.lit(run))
         run_labels = labels if run_labels is None else run_labels.unionByName(labels)
     run_labels = materialize(run_labels)
-    cells = ME.contingency(baseline, run_labels, PERSON, "segment", "segment", group_cols=["run"])
+    cells = materialize(ME.contingency(baseline, run_labels, PERSON, "segment", "segment", group_cols=["run"]))
     hcv = ME.homogeneity_completeness_v(cells, ["run"])
     ari = ME.adjusted_rand_index(cells, ["run"]).select("run", "ari")
     ami = ME.adjusted_mutual_info(cells, ["run"]).select("run", "ami")

@@ -56,16 +56,19 @@ def run_location(spark: SparkSession, name: str) -> str:
     return table_location(spark, f"_runs/{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a table that several fits will scan.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Cut the lineage of a table that several later passes will scan.
 
-    With a shared checkpoint folder the rows are written there (a reliable
-    checkpoint survives executor loss without recomputing the joins);
-    otherwise they are persisted to executor memory and disk.
+    With a shared folder the rows are written there as Parquet and read
+    back: later passes read only the columns they need, and a lost executor
+    costs a re-read, not a replay of the joins.  Without a shared folder the
+    rows are persisted to executor memory and disk instead.
     """
     spark = df.sparkSession
-    if ensure_checkpoint_dir(spark):
-        return df.checkpoint(eager=True)
+    if shared_dir(spark):
+        path = run_location(spark, name)
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
