@@ -8,10 +8,13 @@ order doubles that order's weight.  That is the defined behaviour of the
 features, kept on purpose.
 
 Physical layout: the windowed orders are joined to customers first (the
-small side), and every ``order_id`` join (items, reviews, per-order payments)
-shares one hash partitioning on ``order_id``, so the largest table is
-shuffled once.  Exact duplicate rows are removed inside that same
-partitioning, because ``hash(order_id)`` clusters any superset of columns.
+small side); items meet the categorised products (broadcast when small,
+otherwise a sort-merge join whose hot products adaptive execution splits);
+then every ``order_id`` join (items, reviews, per-order payments) shares one
+hash partitioning on ``order_id``.  Exact duplicate rows are removed inside
+that partitioning, because ``hash(order_id)`` clusters any superset of
+columns and no single order is large.  The fact leaves partitioned by
+``order_id``, so per-person aggregation only shuffles per-order partials.
 """
 
 from __future__ import annotations
@@ -240,11 +243,6 @@ def build_fact_from_orders(
     gives its fact rows once per window.
     """
     order_cust = _order_customers(t, orders, cohort, carry=carry)
-    items = distinct_rows(t.order_items, cluster_by="order_id").select(
-        "order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"
-    )
-    reviews = distinct_reviews(t.order_reviews).select("order_id", "review_id", "review_score")
-    payments = payments_per_order(t.order_payments)
     products = (
         translate_categories(t.products, t.category_translation)
         .where(F.col("category").isNotNull())
@@ -254,11 +252,17 @@ def build_fact_from_orders(
             C.product_volume("product_length_cm", "product_height_cm", "product_width_cm").alias("product_volume_cm3"),
         )
     )
+    # Items meet their (unique) product first, then exact repeats are removed
+    # inside the order_id partitioning that the order joins reuse.  The fact
+    # thus ends hash-partitioned by order_id, which already clusters the
+    # per-person distinct-order count.
+    items = distinct_rows(t.order_items.join(products, "product_id"), cluster_by="order_id")
+    reviews = distinct_reviews(t.order_reviews).select("order_id", "review_id", "review_score")
+    payments = payments_per_order(t.order_payments)
     fact = (
         items.join(order_cust, "order_id")
         .join(reviews, "order_id", "left")
         .join(payments, "order_id", "left")
-        .join(products, "product_id")
     )
     ts = "order_purchase_timestamp"
     derived = {
