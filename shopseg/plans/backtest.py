@@ -9,6 +9,7 @@ aggregation groups by the window id as well as the person.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -154,11 +155,16 @@ def segment_drift(spark: SparkSession, data_dir: str, k: int = SEGMENTS, seed: i
     scaled = TR.standard_scale(windowed, FE.SCALED_FEATURES, keep=[PERSON], group_cols=WINDOW_KEYS)
     vectors = materialize(CL.assemble(scaled.orderBy("offset", PERSON), FE.SCALED_FEATURES, keep=[*WINDOW_KEYS, PERSON]))
     sizes = vectors.groupBy(*WINDOW_KEYS).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= k)
-    labelled = []
-    for w in sizes.orderBy("offset").collect():
-        part = vectors.where(F.col("offset") == w.offset)
+    offsets = [w.offset for w in sizes.orderBy("offset").collect()]
+
+    def refit(offset: int) -> DataFrame:
+        part = vectors.where(F.col("offset") == offset)
         fit = CL.fit_kmeans(part, k, seed=seed)
-        labelled.append(CL.ordered_labels(fit, part, [*WINDOW_KEYS, PERSON], SPEND_ORDER_DIM))
+        return CL.ordered_labels(fit, part, [*WINDOW_KEYS, PERSON], SPEND_ORDER_DIM)
+
+    # Windows are independent fits: run them as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=CL.PARALLEL_FITS) as pool:
+        labelled = list(pool.map(refit, offsets))
     if not labelled:
         schema = "offset int, month int, window_start timestamp_ntz, window_end timestamp_ntz, persons bigint, ari double"
         return spark.createDataFrame([], schema)

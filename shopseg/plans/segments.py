@@ -160,8 +160,8 @@ def kmeans_seed_stability(
     baseline = materialize(CL.ordered_labels(baseline_fit, vectors, [PERSON], SPEND_ORDER_DIM), "baseline_segments")
     runs = []
     run_labels = None
-    for run, seed in enumerate(seeds):
-        fit = CL.fit_kmeans(vectors, k, seed=seed, max_iter=CL.SWEEP_MAX_ITER, tol=CL.SWEEP_TOL)
+    fits = CL.fit_many(vectors, [(k, seed) for seed in seeds])
+    for run, (seed, fit) in enumerate(zip(seeds, fits)):
         runs.append((run, seed, fit.seconds, fit.cost))
         labels = CL.ordered_labels(fit, vectors, [PERSON], SPEND_ORDER_DIM).withColumn("run", F.lit(run))
         run_labels = labels if run_labels is None else run_labels.unionByName(labels)
