@@ -96,23 +96,28 @@ def held_out_scores(test: Moments, beta: np.ndarray) -> tuple[float, float]:
     return r2, math.sqrt(max(sse, 0.0) / test.n) if test.n else float("nan")
 
 
+def total(parts) -> Moments:
+    """Sum of several row sets' moments."""
+    parts = list(parts)
+    out = Moments(np.zeros_like(parts[0].xx), np.zeros_like(parts[0].xy), 0.0, 0, 0.0)
+    for p in parts:
+        out = out + p
+    return out
+
+
 def cross_validate(folds: dict[int, Moments], alphas: Sequence[float]) -> list[tuple[float, float]]:
     """Mean over folds of minus the fold's mean squared error, for each penalty."""
-    total = sum(folds.values(), start=Moments(*_zero_like(next(iter(folds.values())))))
+    total_moments = total(folds.values())
     scores = []
     for alpha in alphas:
         per_fold = []
         for held in folds.values():
-            beta = solve(total - held, alpha)
+            beta = solve(total_moments - held, alpha)
             per_fold.append(-held.sse(beta) / held.n if held.n else float("nan"))
         scores.append((float(alpha), float(np.mean(per_fold))))
     return scores
 
 
-def _zero_like(m: Moments) -> tuple:
-    return (np.zeros_like(m.xx), np.zeros_like(m.xy), 0.0, 0, 0.0)
-
-
 def best_alpha(scores: Sequence[tuple[float, float]]) -> tuple[float, float]:
     """Highest CV score; ties go to the smaller penalty."""
     return max(scores, key=lambda s: (s[1], -s[0]))

@@ -39,41 +39,36 @@ def _split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit(rows: DataFrame, features: list[str], alphas: list[float] | None):
+    """Training moments, test moments and the CV scores of ``alphas``, from one aggregation."""
     moments = RG.grouped_moments(rows, features, TARGET, "_set")
     test = moments.pop(-1, None)
-    folds = moments
-    train = sum(folds.values(), start=RG.Moments(*RG._zero_like(next(iter(folds.values())))))
-    scores = RG.cross_validate(folds, alphas) if alphas else []
-    return train, test, folds, scores
-
-
-def ols_coefficients(spark: SparkSession, data_dir: str) -> tuple[float, float, int, int, object]:
-    rows = _split(spark, data_dir)
-    train, test, _, _ = _fit(rows, OLS_FEATURES, None)
-    beta = RG.solve(train)
-    return float(beta[0]), float(beta[1]), train.n, test.n if test else 0, (rows, test, beta)
+    train = RG.total(moments.values())
+    scores = RG.cross_validate(moments, alphas) if alphas else []
+    return train, test, scores
 
 
 def regression_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out R2 and RMSE of least squares of review score on delivery time."""
-    intercept, coef, n_train, n_test, (_, test, beta) = ols_coefficients(spark, data_dir)
+    train, test, _ = _fit(_split(spark, data_dir), OLS_FEATURES, None)
+    beta = RG.solve(train)
     r2, rmse = RG.held_out_scores(test, beta) if test else (None, None)
     return spark.createDataFrame(
-        [("ols", n_train, n_test, intercept, coef, r2, rmse)],
+        [("ols", train.n, test.n if test else 0, float(beta[0]), float(beta[1]), r2, rmse)],
         "model string, n_train bigint, n_test bigint, intercept double, coefficient double, r2 double, rmse double",
     )
 
 
 def regression_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual and predicted review score of every test person."""
-    intercept, coef, _, _, (rows, _, _) = ols_coefficients(spark, data_dir)
-    predicted = F.lit(intercept) + F.lit(coef) * F.col(OLS_FEATURES[0])
+    rows = _split(spark, data_dir)
+    train, _, _ = _fit(rows, OLS_FEATURES, None)
+    beta = RG.solve(train)
+    predicted = F.lit(float(beta[0])) + F.lit(float(beta[1])) * F.col(OLS_FEATURES[0])
     return rows.where("is_test").select(PERSON, F.col(TARGET).alias("actual"), predicted.alias("predicted"))
 
 
 def _search(spark: SparkSession, data_dir: str, alphas: list[float]) -> DataFrame:
-    rows = _split(spark, data_dir)
-    train, test, _, scores = _fit(rows, RIDGE_FEATURES, alphas)
+    train, test, scores = _fit(_split(spark, data_dir), RIDGE_FEATURES, alphas)
     alpha, cv = RG.best_alpha(scores)
     beta = RG.solve(train, alpha)
     r2, rmse = RG.held_out_scores(test, beta) if test else (None, None)

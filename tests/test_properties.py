@@ -167,3 +167,37 @@ def test_feature_plan_has_no_python_and_prunes_columns(spark, small_dir):
     orders_scan = [line for line in plan.splitlines() if "purchase_orders" in line and "ReadSchema" in line]
     for line in orders_scan:
         assert "order_status" not in line and "order_approved_at" not in line
+
+
+def test_grid_search_matches_brute_force(spark, small_dir):
+    import hashlib
+
+    from shopseg.plans import regression as PR
+
+    got = PR.grid_search_cv(spark, small_dir).first()
+    feats = PE.customer_features(spark, small_dir).toPandas()
+    h = feats.customer_unique_id.map(lambda k: int(hashlib.md5(f"42:{k}".encode()).hexdigest()[:8], 16))
+    test = (h % 4 == 0).to_numpy()
+    fold = ((h // 4) % 5).to_numpy()
+    x = np.column_stack([np.ones(len(feats))] + [feats[c].astype(float).to_numpy() for c in PR.RIDGE_FEATURES])
+    y = feats[PR.TARGET].astype(float).to_numpy()
+
+    def ridge(xm, ym, alpha):
+        penalty = np.eye(xm.shape[1]) * alpha
+        penalty[0, 0] = 0.0
+        return np.linalg.solve(xm.T @ xm + penalty, xm.T @ ym)
+
+    scores = []
+    for alpha in PR.GRID:
+        per = []
+        for f in range(5):
+            tr, va = (~test) & (fold != f), (~test) & (fold == f)
+            b = ridge(x[tr], y[tr], alpha)
+            per.append(-np.mean((y[va] - x[va] @ b) ** 2))
+        scores.append((alpha, float(np.mean(per))))
+    best = max(scores, key=lambda s: (s[1], -s[0]))
+    b = ridge(x[~test], y[~test], best[0])
+    err = y[test] - x[test] @ b
+    assert got.best_alpha == best[0]
+    assert got.cv_score == pytest.approx(best[1], rel=1e-9)
+    assert got.rmse == pytest.approx(float(np.sqrt(np.mean(err**2))), rel=1e-9)
