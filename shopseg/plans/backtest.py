@@ -21,7 +21,7 @@ from shopseg.operators import facts as FA
 from shopseg.operators import features as FE
 from shopseg.operators import metrics as ME
 from shopseg.operators import transforms as TR
-from shopseg.plans.features import build_customer_features, cohort_features_cte, features_cte
+from shopseg.plans.features import COHORT_CTE, build_customer_features, cohort_features_cte, features_cte
 from shopseg.plans.segments import SEGMENTS, SPEND_ORDER_DIM, kmeans_labels, spend_bands
 from shopseg.sources.storage import materialize
 from shopseg.sources.tables import Tables, load_tables
@@ -187,3 +187,103 @@ SELECT CASE WHEN b.total_spent < 100 THEN 0 WHEN b.total_spent < 300 THEN 1 ELSE
 FROM base b JOIN features f USING (customer_unique_id)
 GROUP BY ALL
 """
+
+# All backward windows of the baseline cohort, each with its own statistics.
+_WINDOWED_CTE = COHORT_CTE + """,
+span AS (
+  SELECT CAST(floor((epoch_us(max(order_purchase_timestamp)) - epoch_us(TIMESTAMP '2017-12-31 00:00:00'))
+                    / (2629746 * 1000000.0)) AS INTEGER) AS m
+  FROM purchase_orders),
+steps AS (SELECT CAST(unnest(range(0, greatest(m, 0), 2)) AS INTEGER) AS p FROM span),
+wins AS (
+  SELECT p AS "offset", TIMESTAMP '2017-12-31 00:00:00' - to_months(p) AS window_start,
+         TIMESTAMP '2017-12-31 00:00:00' - to_months(p) + INTERVAL 2 MONTH AS window_end
+  FROM steps),
+wo AS (
+  SELECT w."offset", w.window_start, w.window_end, o.*
+  FROM purchase_orders o JOIN wins w ON o.order_purchase_timestamp BETWEEN w.window_start AND w.window_end),
+fact AS (
+  SELECT o."offset", o.window_start, o.window_end, i.order_id, c.customer_unique_id, c.customer_state,
+         o.order_purchase_timestamp, i.price, i.freight_value,
+         (epoch_us(o.order_delivered_customer_date) - epoch_us(o.order_purchase_timestamp)) / 86400000000.0
+           AS delay_delivery_time,
+         CAST(month(o.order_purchase_timestamp) AS INTEGER) AS purchase_month,
+         prod.category, r.review_id, r.review_score,
+         pay.count_payment_sequential, pay.total_payment_installments
+  FROM b_items i
+  JOIN wo o ON o.order_id = i.order_id
+  JOIN cohort_customers c ON c.customer_id = o.customer_id
+  LEFT JOIN b_reviews r ON r.order_id = i.order_id
+  LEFT JOIN b_pay pay ON pay.order_id = i.order_id
+  JOIN b_prod prod ON prod.product_id = i.product_id),
+m AS (SELECT "offset", avg(review_score) AS m FROM fact GROUP BY ALL),
+month_counts AS (SELECT "offset", customer_unique_id, purchase_month, count(*) AS n FROM fact GROUP BY ALL),
+fav_month AS (SELECT "offset", customer_unique_id, arg_min(purchase_month, (-n, purchase_month)) AS favorite_month
+              FROM month_counts GROUP BY ALL),
+cat_counts AS (SELECT "offset", customer_unique_id, category, count(*) AS n FROM fact GROUP BY ALL),
+fav_cat AS (SELECT "offset", customer_unique_id, arg_min(category, (-n, category)) AS favorite_category
+            FROM cat_counts GROUP BY ALL),
+state_counts AS (SELECT "offset", customer_state, count(*) AS n FROM fact WHERE customer_state IS NOT NULL GROUP BY ALL),
+top_state AS (SELECT "offset", arg_min(customer_state, (-n, customer_state)) AS top FROM state_counts GROUP BY ALL),
+person AS (
+  SELECT f."offset", f.window_start, f.window_end, f.customer_unique_id,
+         count(*) AS nb_orders,
+         count(*) / count(DISTINCT f.order_id) AS mean_nb_products,
+         sum(f.price) AS price_sum, sum(f.freight_value) AS freight_sum,
+         avg(f.delay_delivery_time) AS raw_delay,
+         avg(CASE WHEN f.review_id IS NULL THEN m.m ELSE f.review_score END) AS mean_review_score,
+         avg(f.count_payment_sequential) AS raw_payments,
+         avg(f.total_payment_installments) AS raw_installments,
+         max(f.order_purchase_timestamp) AS last_purchase,
+         arg_min(f.customer_state, (f.order_purchase_timestamp, f.order_id, f.customer_state)) AS customer_state,
+         CASE WHEN count(*) = 1 AND count(*) FILTER (WHERE f.review_id IS NULL) = 1 THEN 0 ELSE 1 END
+           AS has_reviewed_last
+  FROM fact f JOIN m USING ("offset")
+  GROUP BY f."offset", f.window_start, f.window_end, f.customer_unique_id),
+fill AS (
+  SELECT "offset",
+         sum(nb_orders * raw_delay) FILTER (WHERE raw_delay IS NOT NULL)
+           / sum(nb_orders) FILTER (WHERE raw_delay IS NOT NULL) AS f_delay,
+         sum(nb_orders * raw_payments) FILTER (WHERE raw_payments IS NOT NULL)
+           / sum(nb_orders) FILTER (WHERE raw_payments IS NOT NULL) AS f_payments,
+         sum(nb_orders * raw_installments) FILTER (WHERE raw_installments IS NOT NULL)
+           / sum(nb_orders) FILTER (WHERE raw_installments IS NOT NULL) AS f_installments
+  FROM person GROUP BY ALL),
+wfeatures AS (
+  SELECT p."offset", p.window_start, p.window_end, p.customer_unique_id, p.nb_orders,
+         CAST(p.mean_nb_products AS DOUBLE) AS mean_nb_products,
+         CAST(p.price_sum AS DOUBLE) AS total_price_spent,
+         CAST(p.freight_sum AS DOUBLE) AS total_freight_value_spent,
+         CAST(p.price_sum + p.freight_sum AS DOUBLE) AS total_spent,
+         coalesce(p.raw_delay, fill.f_delay) AS mean_delay_delivery_time,
+         p.mean_review_score,
+         coalesce(p.raw_payments, fill.f_payments) AS mean_count_payment_sequential,
+         coalesce(p.raw_installments, fill.f_installments) AS mean_total_payment_installments,
+         CAST(fm.favorite_month AS INTEGER) AS favorite_month,
+         g.main_category AS main_favorite_category,
+         CASE WHEN p.has_reviewed_last = 1 THEN p.mean_review_score ELSE 0.0 END AS last_review_score,
+         CAST(p.has_reviewed_last AS INTEGER) AS has_reviewed_last,
+         p.customer_state,
+         CAST(CASE WHEN p.customer_state = ts.top THEN 1 ELSE 0 END AS INTEGER) AS is_from_most_orders_state,
+         (epoch_us(p.window_end) - epoch_us(p.last_purchase)) / 86400000000.0 AS last_order_delay
+  FROM person p
+  JOIN fill USING ("offset")
+  LEFT JOIN top_state ts USING ("offset")
+  JOIN fav_month fm USING ("offset", customer_unique_id)
+  JOIN fav_cat fc USING ("offset", customer_unique_id)
+  LEFT JOIN category_groups g ON g.category = fc.favorite_category)
+"""
+
+WINDOWED_CUSTOMER_FEATURES_SQL = _WINDOWED_CTE + "SELECT * FROM wfeatures"
+
+SEGMENT_PROFILE_DRIFT_SQL = _WINDOWED_CTE + """,
+base AS (""" + features_cte().replace("WITH ", "SELECT * FROM (WITH ", 1) + """ SELECT * FROM features)),
+sd AS (SELECT """ + ", ".join(f"stddev_pop({c}) AS s_{c}" for c in FE.SCALED_FEATURES) + """ FROM base),
+joined AS (SELECT w.*, """ + ", ".join(f"b.{c} AS b_{c}" for c in FE.SCALED_FEATURES) + """
+           FROM wfeatures w JOIN base b USING (customer_unique_id))
+""" + "\nUNION ALL\n".join(
+    f"""SELECT "offset", '{c}' AS feature, count(*) AS persons, avg({c}) AS window_mean, avg(b_{c}) AS baseline_mean,
+       CASE WHEN any_value(sd.s_{c}) <> 0 THEN (avg({c}) - avg(b_{c})) / any_value(sd.s_{c}) END AS shift
+FROM joined, sd GROUP BY 1"""
+    for c in FE.SCALED_FEATURES
+)

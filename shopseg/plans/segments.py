@@ -281,3 +281,24 @@ SELECT a.label AS label_a, b.label AS label_b, a.size AS size_a, b.size AS size_
        sqrt(""" + " + ".join(f"(a.{c} - b.{c}) ^ 2" for c in FE.SCALED_FEATURES) + """) AS distance
 FROM centres a JOIN centres b ON a.label < b.label
 """
+
+_HASH = "CAST(('0x' || substr(md5('42:' || customer_unique_id), 1, 8)) AS UBIGINT)"
+
+SILHOUETTE_SAMPLED_SQL = _POINTS_CTE + f""",
+samp AS (SELECT * FROM scaled ORDER BY {_HASH}, customer_unique_id LIMIT 300),
+pairs AS (
+  SELECT a.customer_unique_id AS i, a.label AS li, b.label AS lj,
+         sqrt(""" + " + ".join(f"(a.{c} - b.{c}) ^ 2" for c in FE.SCALED_FEATURES) + """) AS d
+  FROM samp a JOIN samp b ON a.customer_unique_id <> b.customer_unique_id),
+per AS (SELECT i, li, lj, avg(d) AS md FROM pairs GROUP BY i, li, lj),
+ab AS (SELECT i, max(CASE WHEN lj = li THEN md END) AS a, min(CASE WHEN lj <> li THEN md END) AS b
+       FROM per GROUP BY i),
+s AS (
+  SELECT CASE WHEN ab.a IS NULL THEN 0.0
+              WHEN greatest(ab.a, ab.b) = 0 THEN 0.0
+              ELSE (ab.b - ab.a) / greatest(ab.a, ab.b) END AS s
+  FROM samp LEFT JOIN ab ON ab.i = samp.customer_unique_id)
+SELECT (SELECT count(*) FROM samp) AS sample_size,
+       CASE WHEN (SELECT count(DISTINCT label) FROM samp) < 2 THEN NULL ELSE avg(s) END AS silhouette
+FROM s
+"""

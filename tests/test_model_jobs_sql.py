@@ -25,8 +25,11 @@ CASES = [
     (PS.adjusted_rand_index, PS.ADJUSTED_RAND_INDEX_SQL),
     (PS.homogeneity_completeness_v, PS.HOMOGENEITY_COMPLETENESS_V_SQL),
     (PS.adjusted_mutual_info, PS.ADJUSTED_MUTUAL_INFO_SQL),
+    (PS.silhouette_sampled, PS.SILHOUETTE_SAMPLED_SQL),
     (PB.cohort_customer_features, PB.COHORT_CUSTOMER_FEATURES_SQL),
     (PB.segment_migration_matrix, PB.SEGMENT_MIGRATION_MATRIX_SQL),
+    (PB.windowed_customer_features, PB.WINDOWED_CUSTOMER_FEATURES_SQL),
+    (PB.segment_profile_drift, PB.SEGMENT_PROFILE_DRIFT_SQL),
     (PR.regression_evaluate, PR.REGRESSION_EVALUATE_SQL),
     (PR.regression_predictions, PR.REGRESSION_PREDICTIONS_SQL),
     (PT.ingest_order_items, PT.INGEST_ORDER_ITEMS_SQL),
