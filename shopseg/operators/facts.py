@@ -77,6 +77,34 @@ def filter_purchase_window(
     return orders.where((ts >= ts_lit(start)) & (ts <= ts_lit(end)))
 
 
+def parse_timestamps(df: DataFrame, cols: list[str], fmt: str | None = None) -> DataFrame:
+    """Cast text columns to zone-less timestamps; nulls stay null, malformed text fails under ANSI mode."""
+    return df.withColumns({c: F.to_timestamp_ntz(F.col(c), F.lit(fmt)) if fmt else F.col(c).cast("timestamp_ntz") for c in cols})
+
+
+def select_feature_columns(
+    df: DataFrame,
+    exclude: list[str] | None = None,
+    prefix: str | None = None,
+    rename: dict[str, str] | None = None,
+) -> DataFrame:
+    """Keep the columns that start with ``prefix`` (all when None), drop ``exclude``, then rename."""
+    keep = [c for c in df.columns if (prefix is None or c.startswith(prefix)) and c not in set(exclude or [])]
+    return df.select(*keep).withColumnsRenamed(rename or {})
+
+
+def require_unique_keys(df: DataFrame, key: str, what: str) -> DataFrame:
+    """Raise ``ValueError`` when ``key`` repeats in a lookup table (e.g. a category taxonomy).
+
+    Needs one small action over the lookup; only the first repeated keys
+    reach the driver.
+    """
+    repeated = df.groupBy(key).count().where("count > 1").select(key).limit(5).collect()
+    if repeated:
+        raise ValueError(f"{what}: repeated {key} values {[r[0] for r in repeated]}")
+    return df
+
+
 def filter_required_values(df: DataFrame, cols: list[str]) -> DataFrame:
     """Rows where every column of ``cols`` is non-null."""
     return df.dropna(how="any", subset=cols)

@@ -127,3 +127,35 @@ def random_alphas(n: int = 10, seed: int = 42, low: float = 1e-3, high: float =
     """``n`` penalties drawn log-uniformly from ``[low, high]`` with a fixed seed."""
     rng = np.random.default_rng(seed)
     return [float(v) for v in np.exp(rng.uniform(math.log(low), math.log(high), n))]
+
+
+def fit_penalised(
+    train: DataFrame,
+    features: Sequence[str],
+    target: str,
+    alpha: float,
+    l1_ratio: float = 1.0,
+    max_iter: int = 500,
+):
+    """Lasso (``l1_ratio`` 1) or elastic net with MLlib's distributed L-BFGS/OWL-QN solver.
+
+    Minimises ``SSE / (2n) + alpha * (l1_ratio |w|_1 + (1 - l1_ratio) / 2 |w|^2)`` on
+    unstandardised features, with an unpenalised intercept.  Returns the
+    fitted MLlib model; these penalties have no closed form, so the
+    moments shortcut does not apply.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    assembled = VectorAssembler(inputCols=list(features), outputCol="_x", handleInvalid="skip").transform(train)
+    estimator = LinearRegression(
+        featuresCol="_x",
+        labelCol=target,
+        regParam=alpha,
+        elasticNetParam=l1_ratio,
+        standardization=False,
+        fitIntercept=True,
+        maxIter=max_iter,
+        tol=1e-10,
+    )
+    return estimator.fit(assembled.where(F.col(target).isNotNull()))

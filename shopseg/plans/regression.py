@@ -47,14 +47,44 @@ def _fit(rows: DataFrame, features: list[str], alphas: list[float] | None):
     return train, test, scores
 
 
-def regression_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out R2 and RMSE of least squares of review score on delivery time."""
-    train, test, _ = _fit(_split(spark, data_dir), OLS_FEATURES, None)
-    beta = RG.solve(train)
-    r2, rmse = RG.held_out_scores(test, beta) if test else (None, None)
-    return spark.createDataFrame(
-        [("ols", train.n, test.n if test else 0, float(beta[0]), float(beta[1]), r2, rmse)],
-        "model string, n_train bigint, n_test bigint, intercept double, coefficient double, r2 double, rmse double",
+def regression_evaluate(
+    spark: SparkSession, data_dir: str, family: str = "ols", alpha: float = 1.0, l1_ratio: float = 0.5
+) -> DataFrame:
+    """Held-out R2 and RMSE of a linear model of review score on delivery time.
+
+    ``family`` is ``ols`` or ``ridge`` (exact, from distributed moments) or
+    ``lasso`` / ``elasticnet`` (MLlib's iterative solver); ``alpha`` and
+    ``l1_ratio`` are the penalty and its L1 share.
+    """
+    rows = _split(spark, data_dir)
+    schema = "model string, n_train bigint, n_test bigint, intercept double, coefficient double, r2 double, rmse double"
+    if family in ("ols", "ridge"):
+        train, test, _ = _fit(rows, OLS_FEATURES, None)
+        beta = RG.solve(train, 0.0 if family == "ols" else alpha)
+        r2, rmse = RG.held_out_scores(test, beta) if test else (None, None)
+        row = (family, train.n, test.n if test else 0, float(beta[0]), float(beta[1]), r2, rmse)
+        return spark.createDataFrame([row], schema)
+    if family not in ("lasso", "elasticnet"):
+        raise ValueError(f"unknown family {family!r}")
+    ratio = 1.0 if family == "lasso" else l1_ratio
+    model = RG.fit_penalised(rows.where(~F.col("is_test")), OLS_FEATURES, TARGET, alpha, ratio)
+    test_rows = rows.where("is_test").dropna(subset=[*OLS_FEATURES, TARGET])
+    predicted = F.lit(float(model.intercept)) + F.lit(float(model.coefficients[0])) * F.col(OLS_FEATURES[0])
+    err = F.col(TARGET) - predicted
+    stats = test_rows.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(err * err).alias("sse"),
+        (F.sum(F.col(TARGET) * F.col(TARGET)) - F.sum(TARGET) * F.sum(TARGET) / F.count(F.lit(1))).alias("sst"),
+    )
+    n_train = rows.where(~F.col("is_test")).dropna(subset=[*OLS_FEATURES, TARGET]).count()
+    return stats.select(
+        F.lit(family).alias("model"),
+        F.lit(n_train).cast("long").alias("n_train"),
+        F.col("n").cast("long").alias("n_test"),
+        F.lit(float(model.intercept)).alias("intercept"),
+        F.lit(float(model.coefficients[0])).alias("coefficient"),
+        (F.lit(1.0) - F.try_divide(F.col("sse"), F.col("sst"))).alias("r2"),
+        F.sqrt(F.try_divide(F.col("sse"), F.col("n").cast("double"))).alias("rmse"),
     )
 
 

@@ -200,3 +200,19 @@ def test_grid_search_matches_brute_force(spark, small_dir):
     assert got.best_alpha == best[0]
     assert got.cv_score == pytest.approx(best[1], rel=1e-9)
     assert got.rmse == pytest.approx(float(np.sqrt(np.mean(err**2))), rel=1e-9)
+
+
+def test_lasso_matches_soft_threshold(spark):
+    from shopseg.operators import regression as RG
+
+    rng = np.random.default_rng(5)
+    x = rng.normal(3.0, 2.0, 400)
+    y = 1.5 - 0.7 * x + rng.normal(0, 0.5, 400)
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(x, y)], "x double, y double")
+    alpha = 0.3
+    model = RG.fit_penalised(df, ["x"], "y", alpha, 1.0)
+    sxy = np.mean((x - x.mean()) * (y - y.mean()))
+    sxx = np.mean((x - x.mean()) ** 2)
+    w = np.sign(sxy) * max(abs(sxy) - alpha, 0.0) / sxx
+    assert float(model.coefficients[0]) == pytest.approx(w, rel=1e-5)
+    assert float(model.intercept) == pytest.approx(y.mean() - w * x.mean(), rel=1e-5)
