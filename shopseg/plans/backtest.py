@@ -163,7 +163,7 @@ def segment_drift(spark: SparkSession, data_dir: str, k: int = SEGMENTS, seed: i
         return CL.ordered_labels(fit, part, [*WINDOW_KEYS, PERSON], SPEND_ORDER_DIM)
 
     # Windows are independent fits: run them as concurrent Spark jobs.
-    with ThreadPoolExecutor(max_workers=CL.PARALLEL_FITS) as pool:
+    with ThreadPoolExecutor(max_workers=CL.fit_parallelism(vectors)) as pool:
         labelled = list(pool.map(refit, offsets))
     if not labelled:
         schema = "offset int, month int, window_start timestamp_ntz, window_end timestamp_ntz, persons bigint, ari double"

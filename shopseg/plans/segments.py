@@ -156,11 +156,13 @@ def kmeans_seed_stability(
     seeds = seeds or STABILITY_SEEDS
     features = materialize(build_customer_features(load_tables(spark, data_dir)))
     vectors = segment_vectors(features)
-    baseline_fit = CL.fit_kmeans(vectors, k, seed=42)
+    # The exact baseline fit and the sweep refits run side by side.
+    baseline_spec = (k, 42, 300, 1e-9)
+    all_fits = CL.fit_many(vectors, [baseline_spec] + [(k, seed) for seed in seeds])
+    baseline_fit, fits = all_fits[0], all_fits[1:]
     baseline = materialize(CL.ordered_labels(baseline_fit, vectors, [PERSON], SPEND_ORDER_DIM), "baseline_segments")
     runs = []
     run_labels = None
-    fits = CL.fit_many(vectors, [(k, seed) for seed in seeds])
     for run, (seed, fit) in enumerate(zip(seeds, fits)):
         runs.append((run, seed, fit.seconds, fit.cost))
         labels = CL.ordered_labels(fit, vectors, [PERSON], SPEND_ORDER_DIM).withColumn("run", F.lit(run))
