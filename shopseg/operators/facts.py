@@ -7,14 +7,14 @@ means of the customer features run over these rows, so a second review of an
 order doubles that order's weight.  That is the defined behaviour of the
 features, kept on purpose.
 
-Physical layout: the windowed orders are joined to customers first (the
-small side); items meet the categorised products (broadcast when small,
-otherwise a sort-merge join whose hot products adaptive execution splits);
-then every ``order_id`` join (items, reviews, per-order payments) shares one
-hash partitioning on ``order_id``.  Exact duplicate rows are removed inside
-that partitioning, because ``hash(order_id)`` clusters any superset of
-columns and no single order is large.  The fact leaves partitioned by
-``order_id``, so per-person aggregation only shuffles per-order partials.
+Physical layout: exact repeated rows are removed with map-side partial
+aggregation, so a large group of copies collapses before any shuffle.  The
+windowed orders are joined to customers first (the small side); items meet
+the categorised products (broadcast when small, otherwise a sort-merge join
+whose hot products adaptive execution splits); then every ``order_id`` join
+(items, reviews, per-order payments) shares one hash partitioning on
+``order_id``.  The fact leaves partitioned by ``order_id``, so per-person
+aggregation only shuffles per-order partials.
 """
 
 from __future__ import annotations
@@ -110,30 +110,26 @@ def filter_required_values(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.dropna(how="any", subset=cols)
 
 
-def distinct_rows(df: DataFrame, cluster_by: str | None = None) -> DataFrame:
+def distinct_rows(df: DataFrame) -> DataFrame:
     """Exact repeated rows once (all columns compared, nulls equal).
 
-    With ``cluster_by`` the rows are hash-partitioned on that column first;
-    later joins and aggregations on the same column reuse the partitioning
-    instead of shuffling again.
+    Copies collapse map-side before the shuffle (partial aggregation), so
+    even a group of copies holding a large share of the table leaves each
+    mapper as one row instead of landing whole on one task.
     """
-    if cluster_by is not None:
-        df = df.repartition(cluster_by)
     return df.dropDuplicates()
 
 
-def distinct_reviews(reviews: DataFrame, cluster_by: str | None = "order_id") -> DataFrame:
+def distinct_reviews(reviews: DataFrame) -> DataFrame:
     """Distinct review rows, comparing comment text by SHA-256 fingerprint.
 
-    Comments run to thousands of characters; shuffling a fixed-width digest
-    instead of the text keeps the deduplication exchange narrow.  Text
-    columns are carried along unchanged.
+    Comments run to thousands of characters; the deduplication keys on a
+    fixed-width digest instead of the text, and copies collapse map-side
+    before the shuffle.  Text columns are carried along unchanged.
     """
     text = ["review_comment_title", "review_comment_message"]
     other = [c for c in reviews.columns if c not in text]
     keyed = reviews.withColumn("_text_fp", C.row_fingerprint(*text))
-    if cluster_by is not None:
-        keyed = keyed.repartition(cluster_by)
     return keyed.dropDuplicates(other + ["_text_fp"]).drop("_text_fp")
 
 
@@ -146,7 +142,7 @@ def payments_per_order(payments: DataFrame, distinct: bool = True) -> DataFrame:
     """
     src = payments.select("order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value")
     if distinct:
-        src = distinct_rows(src, cluster_by="order_id")
+        src = distinct_rows(src)
     return src.groupBy("order_id").agg(
         F.count("payment_sequential").alias("count_payment_sequential"),
         F.coalesce(F.sum("payment_installments"), F.lit(0)).cast("long").alias("total_payment_installments"),
@@ -201,7 +197,7 @@ def product_volume(products: DataFrame) -> DataFrame:
 
 def review_response_days(reviews: DataFrame) -> DataFrame:
     """Answer time minus creation time of every distinct review row, in fractional days."""
-    return distinct_reviews(reviews, cluster_by=None).select(
+    return distinct_reviews(reviews).select(
         "review_id",
         "order_id",
         "review_creation_date",
@@ -280,11 +276,10 @@ def build_fact_from_orders(
             C.product_volume("product_length_cm", "product_height_cm", "product_width_cm").alias("product_volume_cm3"),
         )
     )
-    # Items meet their (unique) product first, then exact repeats are removed
-    # inside the order_id partitioning that the order joins reuse.  The fact
-    # thus ends hash-partitioned by order_id, which already clusters the
-    # per-person distinct-order count.
-    items = distinct_rows(t.order_items.join(products, "product_id"), cluster_by="order_id")
+    # Exact repeats collapse map-side first; items then meet their product
+    # and the orders.  The order joins leave the fact hash-partitioned by
+    # order_id, which already clusters the per-person distinct-order count.
+    items = distinct_rows(t.order_items).join(products, "product_id")
     reviews = distinct_reviews(t.order_reviews).select("order_id", "review_id", "review_score")
     payments = payments_per_order(t.order_payments)
     fact = (
@@ -311,7 +306,7 @@ def build_joined_orders(t: Tables, start=BASELINE_START, end=BASELINE_END) -> Da
     the way the raw join would show them.
     """
     order_cust = _order_customers(t, filter_purchase_window(t.purchase_orders, start, end), None, all_columns=True)
-    items = distinct_rows(t.order_items, cluster_by="order_id")
+    items = distinct_rows(t.order_items)
     reviews = distinct_reviews(t.order_reviews)
     payments = payments_per_order(t.order_payments)
     lookup = t.category_translation.select(

@@ -29,17 +29,17 @@ from shopseg.sources.tables import conform, csv_scan, load_tables, read_table
 def split_keyed(df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantine) of a table whose ``keys`` should identify one content.
 
-    Exact repeats count once.  Rows with a null key column are quarantined
-    as ``null_key``; every distinct row of a key seen with two or more
-    contents is quarantined as ``conflicting_key``.  The distinct rows are
-    hash-partitioned by the key once, and the per-key count is a window
-    over that same partitioning.
+    Exact repeats count once; they collapse map-side before the shuffle.
+    Rows with a null key column are quarantined as ``null_key``; every
+    distinct row of a key seen with two or more contents is quarantined as
+    ``conflicting_key``.  The per-key count is a window over the distinct
+    rows, whose partitions hold at most the few contents of each key.
     """
     has_null = None
     for k in keys:
         cond = F.col(k).isNull()
         has_null = cond if has_null is None else has_null | cond
-    distinct = df.repartition(*keys).dropDuplicates()
+    distinct = df.dropDuplicates()
     counted = distinct.withColumn("_contents", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
     reason = F.when(has_null, F.lit("null_key")).when(F.col("_contents") > 1, F.lit("conflicting_key"))
     tagged = counted.withColumn("reason", reason).drop("_contents")
