@@ -42,16 +42,28 @@ def _normalise(df: pd.DataFrame, digits: int) -> pd.DataFrame:
     return out
 
 
-def assert_same_rows(spark_df, expected: pd.DataFrame, digits: int = 6) -> None:
-    """Multiset equality of rows, doubles rounded to ``digits`` places."""
+def _sorted(df: pd.DataFrame, digits: int) -> pd.DataFrame:
+    """Rows ordered by their values rounded to ``digits`` places (unrounded values kept)."""
+    keys = _normalise(df, digits).astype(str)
+    order = keys.sort_values(list(keys.columns)).index
+    return _normalise(df, 12).loc[order].reset_index(drop=True)
+
+
+def _same(a, b, rel: float) -> bool:
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= rel * max(1.0, abs(a), abs(b))
+    return str(a) == str(b)
+
+
+def assert_same_rows(spark_df, expected: pd.DataFrame, digits: int = 6, rel: float = 1e-9) -> None:
+    """Multiset equality of rows; numbers agree to a relative ``rel``, rows are matched by rounded values."""
     got = spark_df.toPandas()
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
-    a = _normalise(got, digits)
-    b = _normalise(expected, digits)
-    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs sql {len(b)}"
-    key = lambda df: df.astype(str).sort_values(list(df.columns)).reset_index(drop=True)
-    left, right = key(a), key(b)
-    diff = (left != right).any(axis=1)
-    if diff.any():
-        i = int(np.flatnonzero(diff.to_numpy())[0])
-        raise AssertionError(f"first differing row {i}:\nspark {left.iloc[i].to_dict()}\nsql   {right.iloc[i].to_dict()}")
+    assert len(got) == len(expected), f"row counts differ: spark {len(got)} vs sql {len(expected)}"
+    left, right = _sorted(got, digits), _sorted(expected, digits)
+    for i in range(len(left)):
+        lrow, rrow = left.iloc[i].to_dict(), right.iloc[i].to_dict()
+        if not all(_same(lrow[c], rrow[c], rel) for c in left.columns):
+            raise AssertionError(f"first differing row {i}:\nspark {lrow}\nsql   {rrow}")
