@@ -34,7 +34,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def table_location(spark: SparkSession, name: str, location: str | None = None, scope: str | None = None) -> str:
-    """Folder of written table ``name``: ``location`` when given, else under the shared folder.
+    """Folder of written table ``name``: ``location`` when given, else under the shared
+    folder, else under the session's warehouse folder.
 
     ``scope`` (typically the input folder) keeps tables built from different
     inputs apart: its digest is appended to the table name.
@@ -44,11 +45,13 @@ def table_location(spark: SparkSession, name: str, location: str | None = None,
     if scope:
         name = f"{name}-{hashlib.sha1(scope.rstrip('/').encode('utf-8')).hexdigest()[:10]}"
     base = shared_dir(spark)
-    if not base:
-        raise ValueError(
-            f"no location for table {name!r}: pass one, or set spark.checkpoint.dir to a shared folder"
-        )
-    return f"{base}/tables/{name}"
+    if base:
+        return f"{base}/tables/{name}"
+    # Without a shared folder, tables go where the session keeps managed tables.
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    if not warehouse:
+        raise ValueError(f"no location for table {name!r}: pass one, or set spark.checkpoint.dir")
+    return f"{warehouse.rstrip('/')}/shopseg/{name}"
 
 
 def run_location(spark: SparkSession, name: str) -> str:
