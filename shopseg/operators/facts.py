@@ -329,3 +329,18 @@ def build_joined_orders(t: Tables, start=BASELINE_START, end=BASELINE_END) -> Da
         C.purchase_month(ts).alias("purchase_month"),
         C.product_volume("product_length_cm", "product_height_cm", "product_width_cm").alias("product_volume_cm3"),
     )
+
+
+def window_persons(t: Tables, start=BASELINE_START, end=BASELINE_END) -> DataFrame:
+    """Persons with at least one fact row in ``[start, end]``, without building the fact table.
+
+    A person has a fact row exactly when one of their window orders has an
+    item whose product has a translated category; reviews and payments never
+    remove rows, so they are not joined.  Semi joins keep it to key columns.
+    """
+    categorised = translate_categories(t.products, t.category_translation).where(F.col("category").isNotNull())
+    items = t.order_items.select("order_id", "product_id").join(categorised.select("product_id"), "product_id", "left_semi")
+    orders = filter_purchase_window(t.purchase_orders, start, end).select("order_id", "customer_id")
+    with_items = orders.join(items.select("order_id"), "order_id", "left_semi")
+    persons = with_items.join(t.customers.select("customer_id", "customer_unique_id"), "customer_id")
+    return persons.select("customer_unique_id").distinct()

@@ -35,7 +35,7 @@ WINDOW_KEYS = ["offset", "window_start", "window_end"]
 
 def baseline_cohort(t: Tables, start=FA.BASELINE_START, end=FA.BASELINE_END) -> DataFrame:
     """Persons with a fact row in the baseline window (one column, never collected)."""
-    return FA.build_order_fact(t, start, end).select(PERSON).distinct()
+    return FA.window_persons(t, start, end)
 
 
 def build_cohort_features(t: Tables, start, end, cohort: DataFrame) -> DataFrame:
@@ -90,10 +90,21 @@ def windowed_fact(t: Tables, windows: DataFrame, cohort: DataFrame | None) -> Da
     return FA.build_fact_from_orders(t, tagged, cohort, carry=tuple(WINDOW_KEYS))
 
 
-def build_windowed_features(t: Tables, anchor: str = ANCHOR, months: int = 2, direction: str = "backward") -> DataFrame:
-    """Cohort features per window, each window with its own means, top state and recency date."""
+def build_windowed_features(
+    t: Tables,
+    anchor: str = ANCHOR,
+    months: int = 2,
+    direction: str = "backward",
+    cohort: DataFrame | None = None,
+) -> DataFrame:
+    """Cohort features per window, each window with its own means, top state and recency date.
+
+    ``cohort`` defaults to the persons of the baseline window; callers that
+    already hold the baseline features pass their person column instead.
+    """
     windows = backtest_windows(t.purchase_orders, anchor, months, direction)
-    fact = materialize(windowed_fact(t, windows, baseline_cohort(t)), "windowed_fact")
+    cohort = baseline_cohort(t) if cohort is None else cohort
+    fact = materialize(windowed_fact(t, windows, cohort), "windowed_fact")
     return FE.customer_features(fact, t.category_groups, F.col("window_end"), group_cols=WINDOW_KEYS)
 
 
@@ -105,8 +116,9 @@ def windowed_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_migration_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons per (spend band in the baseline, spend band in the next two months)."""
     t = load_tables(spark, data_dir)
-    before = spend_bands(build_customer_features(t)).withColumnRenamed("label", "band_before")
-    after = spend_bands(build_cohort_features(t, NEXT_START, NEXT_END, baseline_cohort(t))).withColumnRenamed(
+    baseline = build_customer_features(t)
+    before = spend_bands(baseline).withColumnRenamed("label", "band_before")
+    after = spend_bands(build_cohort_features(t, NEXT_START, NEXT_END, baseline.select(PERSON))).withColumnRenamed(
         "label", "band_after"
     )
     return before.join(after, PERSON).groupBy("band_before", "band_after").agg(F.count(F.lit(1)).alias("persons"))
@@ -116,7 +128,7 @@ def segment_profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per window and feature: the cohort's mean, its baseline mean, and the shift in baseline deviations."""
     t = load_tables(spark, data_dir)
     baseline = materialize(build_customer_features(t))
-    windowed = build_windowed_features(t)
+    windowed = build_windowed_features(t, cohort=baseline.select(PERSON))
     cols = FE.SCALED_FEATURES
     base = baseline.select(PERSON, *[F.col(c).alias(f"_b{i}") for i, c in enumerate(cols)])
     joined = windowed.select("offset", PERSON, *cols).join(base, PERSON)
@@ -151,7 +163,7 @@ def segment_drift(spark: SparkSession, data_dir: str, k: int = SEGMENTS, seed: i
     t = load_tables(spark, data_dir)
     baseline_features = materialize(build_customer_features(t))
     baseline = materialize(kmeans_labels(baseline_features, k, seed))
-    windowed = build_windowed_features(t)
+    windowed = build_windowed_features(t, cohort=baseline_features.select(PERSON))
     scaled = TR.standard_scale(windowed, FE.SCALED_FEATURES, keep=[PERSON], group_cols=WINDOW_KEYS)
     vectors = materialize(CL.assemble(scaled.orderBy("offset", PERSON), FE.SCALED_FEATURES, keep=[*WINDOW_KEYS, PERSON]))
     sizes = vectors.groupBy(*WINDOW_KEYS).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= k)

@@ -216,3 +216,16 @@ def test_lasso_matches_soft_threshold(spark):
     w = np.sign(sxy) * max(abs(sxy) - alpha, 0.0) / sxx
     assert float(model.coefficients[0]) == pytest.approx(w, rel=1e-5)
     assert float(model.intercept) == pytest.approx(y.mean() - w * x.mean(), rel=1e-5)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_window_persons_are_the_fact_persons(spark, data_root, folder):
+    import os
+
+    from shopseg.operators import facts as FA
+    from shopseg.sources.tables import load_tables
+
+    t = load_tables(spark, os.path.join(data_root, folder))
+    lean = {r[0] for r in FA.window_persons(t).collect()}
+    full = {r[0] for r in FA.build_order_fact(t).select("customer_unique_id").distinct().collect()}
+    assert lean == full and lean
