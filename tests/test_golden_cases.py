@@ -273,3 +273,18 @@ def test_log_factorial_series(spark):
 def test_knee_of_a_clear_elbow():
     assert CL.knee([2, 3, 4, 5, 6, 7], [100.0, 30.0, 25.0, 22.0, 20.0, 19.0]) == 3
     assert CL.knee([2, 3, 4], [3.0, 2.0, 1.0]) is None
+
+
+@pytest.mark.parametrize("n,kind", [(1, "normal"), (7, "normal"), (5000, "ints"), (30000, "rounded"), (30000, "normal")])
+def test_exact_quantiles_match_numpy(spark, n, kind):
+    rng = np.random.default_rng(n)
+    if kind == "ints":
+        v = rng.integers(0, 40, n).astype(float)
+    elif kind == "rounded":
+        v = np.round(rng.exponential(100.0, n))
+    else:
+        v = rng.normal(0.0, 1.0, n)
+    df = spark.createDataFrame([(float(a),) for a in v], "x double")
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    got = PR.exact_quantiles(df, "x", probs).first().q
+    assert got == pytest.approx([float(np.quantile(v, p)) for p in probs], rel=1e-12, abs=1e-12)
