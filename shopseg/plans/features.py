@@ -17,6 +17,7 @@ from shopseg.sources.tables import Tables, load_tables
 
 
 def baseline_fact(t: Tables, start=FA.BASELINE_START, end=FA.BASELINE_END, cohort=None) -> DataFrame:
+    """Fact rows of ``[start, end]`` (the baseline window by default), optionally for a cohort."""
     return FA.build_order_fact(t, start, end, cohort)
 
 
@@ -37,59 +38,73 @@ def customer_features(spark: SparkSession, data_dir: str, start=FA.BASELINE_STAR
 
 
 def customer_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows per person (item-by-review rows, not distinct orders): the frequency feature."""
     return FE.customer_frequency(baseline_fact(load_tables(spark, data_dir)))
 
 
 def customer_basket_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows per distinct order of each person: the basket-size feature."""
     return FE.customer_basket_size(baseline_fact(load_tables(spark, data_dir)))
 
 
 def customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact decimal price, freight and total spend per person over fact rows."""
     return FE.customer_spend(baseline_fact(load_tables(spark, data_dir)))
 
 
 def customer_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean delivery days per person over fact rows, before any imputation."""
     return FE.customer_delivery_delay(baseline_fact(load_tables(spark, data_dir)))
 
 
 def customer_review_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean score per person after unreviewed fact rows take the window mean score."""
     return FE.customer_review_score(materialize(baseline_fact(load_tables(spark, data_dir)), "order_fact"))
 
 
 def customer_payment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean payment count and instalments per person over fact rows, before imputation."""
     return FE.customer_payment_profile(baseline_fact(load_tables(spark, data_dir)))
 
 
 def customer_favorite_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most frequent purchase month per person (ties to the lowest month)."""
     return FE.customer_favorite_month(baseline_fact(load_tables(spark, data_dir)))
 
 
 def customer_favorite_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most frequent category per person (ties to the lowest name) and its main group."""
     t = load_tables(spark, data_dir)
     return FE.customer_favorite_category(baseline_fact(t), t.category_groups)
 
 
 def customer_last_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last purchase time, the reviewed-last flag and the last review score per person."""
     return FE.customer_last_activity(materialize(baseline_fact(load_tables(spark, data_dir)), "order_fact"))
 
 
 def customer_recency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from each person's last purchase to the window end: the recency feature."""
     return FE.customer_recency(baseline_fact(load_tables(spark, data_dir)), FA.BASELINE_END)
 
 
 def impute_review_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fact row's score, or the window mean score where the row has no review."""
     return FE.impute_review_score(baseline_fact(load_tables(spark, data_dir)))
 
 
 def impute_feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery and payment means per person, gaps filled with the nb_orders-weighted mean."""
     return FE.impute_feature_means(materialize(baseline_fact(load_tables(spark, data_dir)), "order_fact"))
 
 
 def orders_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows per customer state, the basis of the most-orders-state flag."""
     return FE.orders_per_state(baseline_fact(load_tables(spark, data_dir)))
 
 
 def top_state_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's earliest-row state and whether it is the state with most fact rows."""
     return FE.top_state_flag(materialize(baseline_fact(load_tables(spark, data_dir)), "order_fact"))
 
 

@@ -29,10 +29,12 @@ SPEND_ORDER_DIM = FE.SCALED_FEATURES.index("total_spent")
 
 
 def spend_bands(features: DataFrame) -> DataFrame:
+    """Spend band per person: 0 below 100, 1 from 100 to under 300, 2 from 300."""
     return features.select(PERSON, C.spend_band("total_spent").alias("label"))
 
 
 def month_bands(features: DataFrame) -> DataFrame:
+    """Quarter of the favourite month per person (0 to 3)."""
     return features.select(PERSON, C.month_band("favorite_month").alias("label"))
 
 
@@ -130,10 +132,12 @@ def adjusted_rand_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def homogeneity_completeness_v(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Homogeneity, completeness and V-measure of the spend bands against the month bands."""
     return ME.homogeneity_completeness_v(_band_cells(load_tables(spark, data_dir)))
 
 
 def adjusted_mutual_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mutual information, its expectation and the adjusted value for the two band labellings."""
     return ME.adjusted_mutual_info(_band_cells(load_tables(spark, data_dir)))
 
 
