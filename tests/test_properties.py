@@ -229,3 +229,31 @@ def test_window_persons_are_the_fact_persons(spark, data_root, folder):
     lean = {r[0] for r in FA.window_persons(t).collect()}
     full = {r[0] for r in FA.build_order_fact(t).select("customer_unique_id").distinct().collect()}
     assert lean == full and lean
+
+
+def test_audit_gate_stops_on_broken_sources(spark, small_dir):
+    from shopseg.sources import audit as AU
+    from shopseg.sources.tables import load_tables
+
+    t = load_tables(spark, small_dir)
+    report = AU.source_audit(t)
+    AU.require_clean(report, max_dangling_fraction=1.0, max_repeated_fraction=1.0)
+    # Made-up broken rows for the test: an order item without an order id.
+    broken = t.with_table("order_items", t.order_items.unionByName(t.order_items.limit(1).withColumn("order_id", F.lit(None))))
+    with pytest.raises(AU.SourceCheckError, match="order_items"):
+        AU.require_clean(AU.source_audit(broken), max_dangling_fraction=1.0, max_repeated_fraction=1.0)
+
+
+def test_tables_read_from_headed_csv(spark, small_dir, tmp_path):
+    from shopseg.sources.tables import read_table
+
+    folder = tmp_path / "csv_tables"
+    folder.mkdir()
+    rows = read_table(spark, small_dir, "category_translation").orderBy("product_category_name").collect()
+    # A headed CSV as spreadsheets export it: byte-order mark, CRLF line ends, columns swapped.
+    lines = ["product_category_name_english,product_category_name"] + [
+        f"{r.product_category_name_english},{r.product_category_name}" for r in rows
+    ]
+    (folder / "category_translation.csv").write_bytes(("\ufeff" + "\r\n".join(lines)).encode("utf-8"))
+    back = read_table(spark, str(folder), "category_translation").orderBy("product_category_name").collect()
+    assert back == rows
