@@ -43,8 +43,9 @@ class FeatureMatrix:
 
 
 def build_feature_matrix(features: DataFrame) -> FeatureMatrix:
-    """Impute-free matrix of the features: nine standardised columns (nulls as 0),
-    five unscaled columns, then one indicator per observed main category.
+    """The modelling matrix of the (already imputed) features: nine standardised
+    columns (a remaining null as 0, the mean), five unscaled columns, then one
+    indicator per observed main category, with the PCA basis fitted on it.
 
     The matrix is materialised once, because the PCA fit, the means and the
     scoring each scan it.
