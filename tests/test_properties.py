@@ -257,3 +257,52 @@ def test_tables_read_from_headed_csv(spark, small_dir, tmp_path):
     (folder / "category_translation.csv").write_bytes(("\ufeff" + "\r\n".join(lines)).encode("utf-8"))
     back = read_table(spark, str(folder), "category_translation").orderBy("product_category_name").collect()
     assert back == rows
+
+
+def test_stream_resumes_across_batches_without_double_counting(spark, small_dir, tmp_path):
+    import duckdb
+    import pandas as pd
+
+    from shopseg.sources.tables import read_table
+
+    data = tmp_path / "stream_input"
+    data.mkdir()
+    for name in ["purchase_orders", "customers"]:
+        read_table(spark, small_dir, name).write.parquet(str(data / f"{name}.parquet"))
+    items = read_table(spark, small_dir, "order_items").orderBy("order_id", "order_item_id").toPandas()
+    third = len(items) // 3
+    parts = [items.iloc[:third], items.iloc[third : 2 * third], items.iloc[2 * third :]]
+    # Repeat rows of the first file in the later ones, as a re-sent extract would.
+    parts[1] = pd.concat([parts[1], parts[0].iloc[:5]])
+    parts[2] = pd.concat([parts[2], parts[0].iloc[5:10]])
+    folder = data / "order_items.parquet"
+    folder.mkdir()
+    schema = read_table(spark, small_dir, "order_items").schema
+
+    def add(i):
+        spark.createDataFrame(parts[i], schema).coalesce(1).write.parquet(str(tmp_path / f"part{i}"))
+        src = next((tmp_path / f"part{i}").glob("*.parquet"))
+        src.rename(folder / f"part-{i}.parquet")
+
+    where = str(tmp_path / "state")
+    add(0)
+    first = SJ.streaming_customer_spend(spark, str(data), location=where).count()
+    assert first > 0
+    add(1)
+    add(2)
+    got = _rows(SJ.streaming_customer_spend(spark, str(data), location=where))
+    con = duckdb.connect()
+    expected = con.execute(
+        f"""
+        WITH i AS (SELECT DISTINCT * FROM read_parquet('{folder}/*.parquet'))
+        SELECT c.customer_unique_id, count(*), count(DISTINCT i.order_id), sum(i.price), sum(i.freight_value),
+               max(o.order_purchase_timestamp)
+        FROM i JOIN read_parquet('{data}/purchase_orders.parquet/*.parquet') o ON o.order_id = i.order_id
+        JOIN read_parquet('{data}/customers.parquet/*.parquet') c ON c.customer_id = o.customer_id
+        GROUP BY 1"""
+    ).fetchall()
+    assert len(got) == len(expected)
+    want = {r[0]: r for r in expected}
+    for r in got:
+        w = want[r[0]]
+        assert (r[1], r[2], float(r[3]), float(r[4]), r[5]) == (w[1], w[2], float(w[3]), float(w[4]), w[5])
