@@ -306,3 +306,25 @@ def test_stream_resumes_across_batches_without_double_counting(spark, small_dir,
     for r in got:
         w = want[r[0]]
         assert (r[1], r[2], float(r[3]), float(r[4]), r[5]) == (w[1], w[2], float(w[3]), float(w[4]), w[5])
+
+
+def test_features_with_one_person_holding_a_third_of_accounts(spark, small_dir, tmp_path):
+    from shopseg.plans import features as PE2
+    from shopseg.sources.schemas import SOURCE_SCHEMAS
+    from shopseg.sources.tables import read_table
+    from tests.oracle import assert_same_rows, duck
+
+    folder = tmp_path / "hot"
+    for name in SOURCE_SCHEMAS:
+        df = read_table(spark, small_dir, name)
+        if name == "customers":
+            # Made-up skew for the test: every third account belongs to one person.
+            hot = F.abs(F.hash("customer_id")) % 3 == 0
+            df = df.withColumn("customer_unique_id", F.when(hot, F.lit("hot-person")).otherwise(F.col("customer_unique_id")))
+        df.coalesce(1).write.parquet(str(folder / f"{name}.parquet"))
+    for name in SOURCE_SCHEMAS:
+        part = next((folder / f"{name}.parquet").glob("*.parquet"))
+        part.rename(tmp_path / f"{name}.parquet")
+    got = PE2.customer_features(spark, str(tmp_path))
+    assert got.where("customer_unique_id = 'hot-person'").first().nb_orders > 50
+    assert_same_rows(got, duck(str(tmp_path), PE2.CUSTOMER_FEATURES_SQL))
