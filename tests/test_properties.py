@@ -328,3 +328,28 @@ def test_features_with_one_person_holding_a_third_of_accounts(spark, small_dir,
     got = PE2.customer_features(spark, str(tmp_path))
     assert got.where("customer_unique_id = 'hot-person'").first().nb_orders > 50
     assert_same_rows(got, duck(str(tmp_path), PE2.CUSTOMER_FEATURES_SQL))
+
+
+def test_fact_with_a_huge_group_of_copies_and_a_hot_product(spark, small_dir, tmp_path):
+    from shopseg.plans import facts as PF2
+    from shopseg.plans import features as PE2
+    from shopseg.sources.schemas import SOURCE_SCHEMAS
+    from shopseg.sources.tables import read_table
+    from tests.oracle import assert_same_rows, duck
+
+    staging = tmp_path / "staging"
+    for name in SOURCE_SCHEMAS:
+        df = read_table(spark, small_dir, name)
+        if name == "order_items":
+            # Made-up skew for the test: one item row copied until the copies are a
+            # third of the table, and every second item moved to one product.
+            first = df.orderBy("order_id", "order_item_id").limit(1)
+            times = F.sequence(F.lit(1), F.lit(df.count() // 2))
+            copies = first.select("*", F.explode(times).alias("_copy")).select(*df.columns)
+            hot_product = first.select("product_id").first()[0]
+            moved = F.when(F.abs(F.hash("order_id", "order_item_id")) % 2 == 0, F.lit(hot_product))
+            df = df.withColumn("product_id", F.coalesce(moved, F.col("product_id"))).unionByName(copies)
+        df.coalesce(1).write.parquet(str(staging / f"{name}.parquet"))
+        next((staging / f"{name}.parquet").glob("*.parquet")).rename(tmp_path / f"{name}.parquet")
+    assert_same_rows(PF2.order_fact(spark, str(tmp_path)), duck(str(tmp_path), PF2.ORDER_FACT_SQL))
+    assert_same_rows(PE2.customer_features(spark, str(tmp_path)), duck(str(tmp_path), PE2.CUSTOMER_FEATURES_SQL))
