@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopseg.operators import facts as FA
 from shopseg.operators import features as FE
 from shopseg.plans.facts import fact_cte
+from shopseg.sources.audit import require_clean, source_audit
 from shopseg.sources.storage import materialize
 from shopseg.sources.tables import Tables, load_tables
 
@@ -32,9 +33,18 @@ def build_customer_features(t: Tables, start=FA.BASELINE_START, end=FA.BASELINE_
     return FE.customer_features(fact, t.category_groups, end)
 
 
-def customer_features(spark: SparkSession, data_dir: str, start=FA.BASELINE_START, end=FA.BASELINE_END) -> DataFrame:
-    """One row of seventeen features per person with a fact row in the window."""
-    return build_customer_features(load_tables(spark, data_dir), start, end)
+def customer_features(
+    spark: SparkSession, data_dir: str, start=FA.BASELINE_START, end=FA.BASELINE_END, validate: bool = False
+) -> DataFrame:
+    """One row of seventeen features per person with a fact row in the window.
+
+    With ``validate`` the source audit runs first and a broken source
+    (null keys, too many dangling references or repeats) stops the build.
+    """
+    t = load_tables(spark, data_dir)
+    if validate:
+        require_clean(source_audit(t))
+    return build_customer_features(t, start, end)
 
 
 def customer_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
