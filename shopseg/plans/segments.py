@@ -56,10 +56,20 @@ def segment_vectors(features: DataFrame) -> DataFrame:
     return materialize(CL.assemble(scaled, FE.SCALED_FEATURES, keep=[PERSON]))
 
 
-def kmeans_labels(features: DataFrame, k: int = SEGMENTS, seed: int = 42, n_init: int = 1) -> DataFrame:
-    """Segment per person, numbered by ascending centre of standardised ``total_spent``."""
+def kmeans_labels(features: DataFrame, k: int = SEGMENTS, seed: int = 42, n_init: int = 1, tries: int = 5) -> DataFrame:
+    """Segment per person, numbered by ascending centre of standardised ``total_spent``.
+
+    A fit that leaves a cluster empty is refitted with the next seed (up to
+    ``tries`` times), so the result has k non-empty segments whenever the
+    data has at least k distinct points.
+    """
     vectors = segment_vectors(features)
     fit = CL.fit_kmeans(vectors, k, seed=seed, n_init=n_init)
+    for attempt in range(1, tries):
+        sizes = fit.model.summary.clusterSizes
+        if len(sizes) == k and min(sizes) > 0:
+            break
+        fit = CL.fit_kmeans(vectors, k, seed=seed + attempt * n_init, n_init=n_init)
     return CL.ordered_labels(fit, vectors, [PERSON], SPEND_ORDER_DIM)
 
 
