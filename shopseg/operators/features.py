@@ -204,8 +204,8 @@ def customer_features(
 
     ``as_of`` is the window end that recency is measured from: a timestamp
     literal, or a Column such as ``F.col("window_end")`` when ``group_cols``
-    hold several windows.  An empty input
-    gives no rows.
+    hold several windows.  An empty input gives no rows, and the result does
+    not depend on row order or partitioning.
     """
     p = with_global_stats(fact, group_cols)
     review_mean = filled_review_mean(F.col("_score_mean"))
