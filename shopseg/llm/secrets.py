@@ -63,8 +63,8 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for s, k, e, v in sorted(known + candidate_spans(text, known))
             ])
         yield pa.RecordBatch.from_arrays(
-            [block.column(c) for c in ("key", "repository", "owner")] + [pa.array(spans, pa.list_(span))],
-            names=["key", "repository", "owner", "spans"],
+            [block.column(c) for c in ("key", "text_hash", "repository", "owner")] + [pa.array(spans, pa.list_(span))],
+            names=["key", "text_hash", "repository", "owner", "spans"],
         )
 
 
@@ -90,8 +90,7 @@ def find_secrets(
 ) -> DataFrame:
     """Secrets of every row.
 
-    Returns ``key``, ``row`` (a number for each input row, so that repeated keys
-    stay apart), ``n_assign``, ``n_access``, ``n_hex``, ``n_owned``, ``n_live`` and
+    Returns ``key``, ``text_hash`` (Spark's ``xxhash64`` of the text), ``n_assign``, ``n_access``, ``n_hex``, ``n_owned``, ``n_live`` and
     ``n_example`` (values with at most, and with more than, ``most_owners`` owners)
     and ``spans``: an array of ``start``, ``kind``, ``end`` (characters, end
     exclusive), ``n_repositories`` and ``n_owners`` in order.  Pattern matches
@@ -99,10 +98,10 @@ def find_secrets(
     A null text is empty.
     """
     rows = pick(docs, key=key, text=text, repository=repository, owner=owner)
-    rows = rows.select("key", "text", *[F.col(c).cast("string").alias(c) for c in ("repository", "owner")])
+    rows = rows.select("key", "text", F.xxhash64("text").alias("text_hash"), *[F.col(c).cast("string").alias(c) for c in ("repository", "owner")])
     kind = rows.schema["key"].dataType.simpleString()
     scanned = rows.mapInArrow(
-        _scan, f"key {kind}, repository string, owner string, spans array<struct<start:bigint,kind:int,end:bigint,value:binary>>"
+        _scan, f"key {kind}, text_hash long, repository string, owner string, spans array<struct<start:bigint,kind:int,end:bigint,value:binary>>"
     )
     scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()), "secrets")
     found = scanned.select("row", "repository", "owner", F.inline("spans"))
@@ -115,9 +114,9 @@ def find_secrets(
     )
     counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
     none = F.array().cast(by_row.schema["spans"].dataType)
-    return scanned.select("key", "row").join(by_row, "row", "left").select(
-        "key", "row", F.coalesce("spans", none).alias("spans"), *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_live", "n_example")]
-    ).select(F.col("key").alias(key), "row", *counts, "n_live", "n_example", "spans")
+    return scanned.select("key", "text_hash", "row").join(by_row, "row", "left").select(
+        "key", "text_hash", F.coalesce("spans", none).alias("spans"), *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_live", "n_example")]
+    ).select(F.col("key").alias(key), "text_hash", *counts, "n_live", "n_example", "spans")
 
 
 def span_text(spans: F.Column) -> F.Column:
@@ -129,9 +128,11 @@ def span_text(spans: F.Column) -> F.Column:
 def redact(docs: DataFrame, secrets: DataFrame, key: str = "doc_id", text: str = "text", mark: str = REDACTED) -> DataFrame:
     """``docs`` with each of the secrets' spans replaced by ``mark``; overlapping spans become one mark.
 
-    Keys must be unique among rows with secrets; other rows stay as they are.
+    ``secrets`` comes from `find_secrets` over the same rows.
     """
-    held = secrets.where(F.size("spans") > 0).select(F.col(key).alias("_key"), F.col("spans").alias("_spans"))
+    held = secrets.where(F.size("spans") > 0).select(
+        F.col(key).alias("_key"), F.col("text_hash").alias("_hash"), F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))).alias("_spans")
+    ).distinct()
     # Pieces of the text between the spans: each starts where all spans before it have ended.
     state = F.aggregate(
         "_spans",
@@ -144,7 +145,7 @@ def redact(docs: DataFrame, secrets: DataFrame, key: str = "doc_id", text: str =
         ),
         lambda s: F.concat(s["done"], F.substr(F.col(text), (s["at"] + 1).cast("int"))),
     )
-    joined = docs.join(held, F.col(key) == F.col("_key"), "left")
+    joined = docs.join(held, F.col(key).eqNullSafe(F.col("_key")) & (F.xxhash64(text) == F.col("_hash")), "left")
     return joined.select(*[F.when(F.col("_spans").isNotNull(), state).otherwise(F.col(c)).alias(c) if c == text else F.col(c) for c in docs.columns])
 
 

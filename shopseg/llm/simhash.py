@@ -224,8 +224,9 @@ def simhash_groups(
 
 
 def one_of_each_group(docs: DataFrame, groups: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` that name their group."""
-    return docs.join(groups.where(F.col(key) == F.col("component_id")).select(key).distinct(), key, "left_semi")
+    """The rows of ``docs`` that name their group; of rows that repeat a key, one stays."""
+    names = groups.where(F.col(key) == F.col("component_id")).select(F.col(key).alias("_name")).distinct()
+    return docs.join(names, F.col(key) == F.col("_name"), "left_semi").dropDuplicates([key])
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
