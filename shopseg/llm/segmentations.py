@@ -24,7 +24,7 @@ from shopseg.llm.common import pick, read_documents, text_blocks, texts_of
 
 SAMPLES = 2
 #: Text whose lattice is held at a time, in bytes.
-LATTICE_BYTES = 512 << 10
+LATTICE_BYTES = 3 << 19
 BLANK = "▁"
 #: Log-probability of a byte of a character that no piece covers, below the rarest piece.
 UNKNOWN_PENALTY = 10.0
@@ -101,17 +101,18 @@ class Pieces:
 class Lattice:
     """All segmentations of some different units.
 
-    Units lie one after another; ``starts`` has their first positions.  For each
-    position, ``chance`` has the summed probabilities of going on with a piece of
-    up to 1, 2, ... letters, and ``ids`` those pieces.
+    Units lie one after another, each with a closing position; ``starts`` has
+    their first positions.  For each position, ``share`` has the probabilities of
+    going on with a piece of 1, 2, ... letters, ``chance`` their running sums and
+    ``ids`` those pieces.
     """
 
     def __init__(self, pieces: Pieces, units: list[str]) -> None:
         lengths = np.array([len(u) for u in units], np.int64)
-        self.points = np.frombuffer("".join(units).encode("utf-32-le", "surrogatepass"), "<u4")
-        size, longest = len(self.points), pieces.longest
-        self.starts = np.cumsum(lengths) - lengths
-        self.ends = np.repeat(self.starts + lengths, lengths)
+        self.points = np.frombuffer("\0".join([*units, ""]).encode("utf-32-le", "surrogatepass"), "<u4")
+        size = len(self.points)
+        self.starts = np.cumsum(lengths + 1) - lengths - 1
+        self.ends = np.repeat(self.starts + lengths, lengths + 1)
         self.is_start = np.zeros(size, bool)
         self.is_start[self.starts] = True
         left = self.ends - np.arange(size)
@@ -119,38 +120,47 @@ class Lattice:
         letters = [chr(c) for c in known.tolist()]
         node = np.array([pieces.first.get(c, 0) for c in letters], np.int32)[place]
         column = np.array([pieces.column.get(c, 0) for c in letters], np.int32)[place]
-        self.ids = np.full((size, longest), -1, np.int32)
-        score = np.full((size, longest), -np.inf)
-        self.ids[:, 0], score[:, 0] = pieces.node_id[node], pieces.node_score[node]
+        # Positions where pieces of each length match, and the pieces.
+        matches = [(slice(None), node.copy())]
+        at = np.flatnonzero((node > 0) & (left > 1))
+        now = node[at]
+        for depth in range(1, pieces.longest):
+            on = (now < len(pieces.step)) & (left[at] > depth)
+            at = at[on]
+            now = pieces.step[now[on], column[at + depth]]
+            at, now = at[now > 0], now[now > 0]
+            if not len(at):
+                break
+            matches.append((at, now))
+        self.ids = np.full((size, len(matches)), -1, np.int32)
+        score = np.full((size, len(matches)), -np.inf)
+        for depth, (at, now) in enumerate(matches):
+            self.ids[at, depth], score[at, depth] = pieces.node_id[now], pieces.node_score[now]
         bare = self.ids[:, 0] < 0
         n_bytes = 1 + (self.points > 0x7F) + (self.points > 0x7FF) + (self.points > 0xFFFF)
         score[bare, 0] = pieces.unknown * n_bytes[bare]
-        at = np.flatnonzero(node)
-        for depth in range(1, longest):
-            at = at[(left[at] > depth) & (node[at] < len(pieces.step))]
-            node[at] = pieces.step[node[at], column[at + depth]]
-            at = at[node[at] > 0]
-            if not len(at):
-                break
-            self.ids[at, depth], score[at, depth] = pieces.node_id[node[at]], pieces.node_score[node[at]]
         # Total probability from each position to its unit's end, from the end backwards.
-        total = np.full(size + longest + 1, -np.inf)
+        total = np.zeros(size + len(matches))
         order = np.argsort(left, kind="stable")
         cuts = np.searchsorted(left[order], np.arange(1, int(lengths.max(initial=0)) + 2))
-        reach = np.arange(1, longest + 1)
+        reach = np.arange(1, len(matches) + 1)
+        self.share = np.zeros(score.shape, np.float32)
         for a, b in zip(cuts, cuts[1:]):
             here = order[a:b]
-            after = total[here[:, None] + reach]
-            after[left[here][:, None] == reach] = 0
-            after[left[here][:, None] < reach] = -np.inf
-            paths = score[here] + after
+            paths = score[here]
+            paths += total[here[:, None] + reach]
             top = paths.max(axis=1)
-            weight = np.exp(paths - top[:, None])
+            paths -= top[:, None]
+            weight = np.exp(paths.astype(np.float32))
             sums = weight.sum(axis=1)
             total[here] = top + np.log(sums)
-            score[here] = weight / sums[:, None]
-        self.share = score
-        self.chance = np.cumsum(score, axis=1)
+            weight /= sums[:, None]
+            self.share[here] = weight
+        self.chance = np.cumsum(self.share, axis=1)
+        #: Summed probabilities of longer pieces, from the longest down, so that small ones stay exact.
+        self.longer = np.cumsum(self.share[:, ::-1], axis=1)[:, ::-1]
+        self.longer[:, :-1] = self.longer[:, 1:]
+        self.longer[:, -1] = 0
 
     def walk(self, at: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Random steps from each position to its unit's end, in order: position, letters taken, and whose steps they are."""
@@ -158,7 +168,7 @@ class Lattice:
         step = 0
         while len(at):
             most = self.chance[at, -1]
-            luck = np.minimum(noise(seed, step) * most, np.nextafter(most, 0))
+            luck = np.minimum((noise(step, seed) * most).astype(np.float32), np.nextafter(most, np.float32(0)))
             letters = (self.chance[at] <= luck[:, None]).sum(axis=1)
             taken.append((at, letters, owner))
             then = at + letters + 1
@@ -171,9 +181,8 @@ class Lattice:
         return at[order], letters[order], owner[order]
 
 
-def truncated_gumbel(log_total: np.ndarray, most: float, luck: np.ndarray) -> np.ndarray:
-    """The largest noisy value of sets with these log-probabilities, given that none exceeds ``most``."""
-    free = log_total - np.log(-np.log(luck))
+def truncated(free: np.ndarray, most: float) -> np.ndarray:
+    """Gumbel noise given that it doesn't exceed ``most``, from free Gumbel noise."""
     return -np.logaddexp(-most, -free)
 
 
@@ -197,7 +206,7 @@ class Search:
         bound, path, n, without, before = heapq.heappop(self.open)
         self.most = -bound
         at, letters, _, _ = self.found[path]
-        share = self.lattice.share[at[n]].copy()
+        share = self.lattice.share[at[n]].astype(np.float64)
         share[list(without)] = 0
         sums = np.cumsum(share)
         new = int((sums <= noise(self.key, len(self.found), 2) * sums[-1]).sum())
@@ -211,29 +220,30 @@ class Search:
 
     def _keep_open(self, path: int, n: int, without: tuple[int, ...], before: float) -> None:
         at = self.found[path][0][n]
-        left = np.delete(self.lattice.share[at], list(without)).sum()
+        left = np.delete(self.lattice.share[at].astype(np.float64), list(without)).sum()
         if left > 0:
             luck = noise(self.key, len(self.found), n, len(without), 3)
-            bound = truncated_gumbel(before + np.log(left), self.most, luck)
+            bound = truncated(before + np.log(left) - np.log(-np.log(luck)), self.most)
             heapq.heappush(self.open, (-float(bound), path, n, without, before))
 
     def add(self, at: np.ndarray, letters: np.ndarray) -> None:
         """Take the path that `next_starts` and the random steps after it make, and open the sets that leave it."""
         done = len(self.head[0])
         at, letters = np.concatenate([self.head[0], at]), np.concatenate([self.head[1], letters])
-        share = self.lattice.share[at, letters]
-        logs = np.log(share)
+        logs = np.log(self.lattice.share[at, letters], dtype=np.float64)
         before = np.cumsum(logs) - logs
         self.found.append((at, letters, float(logs.sum()), self.most))
-        left = np.maximum(self.lattice.chance[at[done:], -1] - share[done:], 0)
-        some = np.flatnonzero(left > 1e-12) + done
+        at, letters = at[done:], letters[done:]
+        left = self.lattice.longer[at, letters] + np.where(letters > 0, self.lattice.chance[at, letters - 1], 0)
+        some = np.flatnonzero(left > 0)
         if len(some):
-            luck = noise(self.key, len(self.found), some, 4)
-            bounds = truncated_gumbel(before[some] + np.log(left[some - done]), self.most, luck)
-            best = np.argsort(-bounds)[: self.samples + 1]
-            for i in best.tolist():
-                n = int(some[i])
-                heapq.heappush(self.open, (-float(bounds[i]), len(self.found) - 1, n, (int(letters[n]),), float(before[n])))
+            luck = noise(self.key, len(self.found), 4, some + done)
+            free = before[some + done] + np.log(left[some], dtype=np.float64) - np.log(-np.log(luck))
+            # The bound grows with the free value, so the largest of these have the largest bounds.
+            best = np.argpartition(-free, self.samples)[: self.samples + 1] if len(free) > self.samples + 1 else np.arange(len(free))
+            bounds = truncated(free[best], self.most)
+            for n, bound in zip(some[best].tolist(), bounds.tolist()):
+                heapq.heappush(self.open, (-bound, len(self.found) - 1, n + done, (int(letters[n]),), float(before[n + done])))
 
 
 def sample_block(pieces: Pieces, texts: list[str], keys: list[int], samples: int) -> list[list[tuple[np.ndarray, float, float]]]:
