@@ -76,7 +76,8 @@ def row_fingerprint(*cols: str | Column) -> Column:
     shuffle narrow; two different rows share a fingerprint with probability
     around 2**-256.
     """
-    packed = F.to_json(F.struct(*[col(c) for c in cols]))
+    # JSON cuts timestamps to milliseconds; as text they keep their microseconds.
+    packed = F.to_json(F.struct(*[col(c).cast("string").alias(f"_{i}") for i, c in enumerate(cols)]))
     return F.sha2(packed, 256)
 
 

@@ -276,12 +276,14 @@ def build_fact_from_orders(
             C.product_volume("product_length_cm", "product_height_cm", "product_width_cm").alias("product_volume_cm3"),
         )
     )
-    # Exact repeats collapse map-side first; items then meet their product
-    # and the orders.  The order joins leave the fact hash-partitioned by
-    # order_id, which already clusters the per-person distinct-order count.
-    items = distinct_rows(t.order_items).join(products, "product_id")
-    reviews = distinct_reviews(t.order_reviews).select("order_id", "review_id", "review_score")
-    payments = payments_per_order(t.order_payments)
+    # Only rows of the given orders are deduplicated, so a month's load does
+    # not shuffle the whole history.  The order joins leave the fact
+    # hash-partitioned by order_id, which already clusters the per-person
+    # distinct-order count.
+    wanted = orders.select("order_id")
+    items = distinct_rows(t.order_items.join(wanted, "order_id", "left_semi")).join(products, "product_id")
+    reviews = distinct_reviews(t.order_reviews.join(wanted, "order_id", "left_semi")).select("order_id", "review_id", "review_score")
+    payments = payments_per_order(t.order_payments.join(wanted, "order_id", "left_semi"))
     fact = (
         items.join(order_cust, "order_id")
         .join(reviews, "order_id", "left")
@@ -331,16 +333,36 @@ def build_joined_orders(t: Tables, start=BASELINE_START, end=BASELINE_END) -> Da
     )
 
 
-def window_persons(t: Tables, start=BASELINE_START, end=BASELINE_END) -> DataFrame:
-    """Persons with at least one fact row in ``[start, end]``, without building the fact table.
+def window_orders(t: Tables, start=BASELINE_START, end=BASELINE_END) -> DataFrame:
+    """Person, order and purchase time of orders with fact rows in ``[start, end]``, without building the fact table.
 
-    A person has a fact row exactly when one of their window orders has an
+    An order has a fact row exactly when it lies in the window and has an
     item whose product has a translated category; reviews and payments never
     remove rows, so they are not joined.  Semi joins keep it to key columns.
     """
     categorised = translate_categories(t.products, t.category_translation).where(F.col("category").isNotNull())
     items = t.order_items.select("order_id", "product_id").join(categorised.select("product_id"), "product_id", "left_semi")
-    orders = filter_purchase_window(t.purchase_orders, start, end).select("order_id", "customer_id")
+    orders = filter_purchase_window(t.purchase_orders, start, end).select("order_id", "customer_id", "order_purchase_timestamp")
     with_items = orders.join(items.select("order_id"), "order_id", "left_semi")
     persons = with_items.join(t.customers.select("customer_id", "customer_unique_id"), "customer_id")
-    return persons.select("customer_unique_id").distinct()
+    return persons.select("customer_unique_id", "order_id", "order_purchase_timestamp")
+
+
+def window_persons(t: Tables, start=BASELINE_START, end=BASELINE_END) -> DataFrame:
+    """Persons with at least one fact row in ``[start, end]``."""
+    return window_orders(t, start, end).select("customer_unique_id").distinct()
+
+
+def latest_review(orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The score each person gave to their latest order, 0 if they gave none.
+
+    The latest order is that with the highest purchase time, then id; its
+    latest review that answered last, then with the highest score.
+    """
+    last = orders.groupBy("customer_unique_id").agg(F.max(F.struct("order_purchase_timestamp", "order_id"))["order_id"].alias("last_order_id"))
+    scores = reviews.groupBy("order_id").agg(F.max(F.struct("review_answer_timestamp", "review_score"))["review_score"].alias("score"), F.lit(1).alias("reviewed"))
+    joined = last.join(scores, F.col("last_order_id") == F.col("order_id"), "left")
+    return joined.select(
+        "customer_unique_id", "last_order_id", F.coalesce("reviewed", F.lit(0)).alias("has_reviewed_last"),
+        F.coalesce(F.col("score").cast("int"), F.lit(0)).alias("last_review_score"),
+    )

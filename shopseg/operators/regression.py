@@ -148,14 +148,19 @@ def fit_penalised(
     from pyspark.ml.regression import LinearRegression
 
     assembled = VectorAssembler(inputCols=list(features), outputCol="_x", handleInvalid="skip").transform(train)
+    assembled = assembled.where(F.col(target).isNotNull())
+    # MLlib divides the squared penalty, but not the absolute one, by the label's deviation.
+    deviation = assembled.agg(F.stddev_samp(target)).first()[0] or 1.0
+    absolute, squared = alpha * l1_ratio, alpha * (1 - l1_ratio) * deviation
     estimator = LinearRegression(
         featuresCol="_x",
         labelCol=target,
-        regParam=alpha,
-        elasticNetParam=l1_ratio,
+        regParam=absolute + squared,
+        elasticNetParam=absolute / (absolute + squared) if alpha else 0.0,
         standardization=False,
+        solver="l-bfgs",
         fitIntercept=True,
         maxIter=max_iter,
         tol=1e-10,
     )
-    return estimator.fit(assembled.where(F.col(target).isNotNull()))
+    return estimator.fit(assembled)

@@ -150,7 +150,7 @@ def segment_profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def segment_drift(spark: SparkSession, data_dir: str, k: int = SEGMENTS, seed: int = 42) -> DataFrame:
+def segment_drift(spark: SparkSession, data_dir: str, k: int = SEGMENTS, seed: int = 42, direction: str = "forward") -> DataFrame:
     """Re-segment the cohort in every window and score agreement with the baseline segments.
 
     The baseline is k-means (k segments) on the baseline window's
@@ -158,12 +158,14 @@ def segment_drift(spark: SparkSession, data_dir: str, k: int = SEGMENTS, seed: i
     standardised with its own statistics (one grouped pass for all windows)
     and refit with the same k and seed; the adjusted Rand index against the
     baseline labels is computed on the persons both share, for all windows
-    in one grouped pass.  ``month`` = offset + 1.
+    in one grouped pass.  ``month`` = offset + 1.  Windows follow the baseline
+    unless ``direction`` is ``backward``: where the index falls, it is time to
+    segment anew.
     """
     t = load_tables(spark, data_dir)
     baseline_features = materialize(build_customer_features(t))
     baseline = materialize(kmeans_labels(baseline_features, k, seed))
-    windowed = build_windowed_features(t, cohort=baseline_features.select(PERSON))
+    windowed = build_windowed_features(t, direction=direction, cohort=baseline_features.select(PERSON))
     scaled = TR.standard_scale(windowed, FE.SCALED_FEATURES, keep=[PERSON], group_cols=WINDOW_KEYS)
     vectors = materialize(CL.assemble(scaled.orderBy("offset", PERSON), FE.SCALED_FEATURES, keep=[*WINDOW_KEYS, PERSON]))
     sizes = vectors.groupBy(*WINDOW_KEYS).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= k)
@@ -171,7 +173,7 @@ def segment_drift(spark: SparkSession, data_dir: str, k: int = SEGMENTS, seed: i
 
     def refit(offset: int) -> DataFrame:
         part = vectors.where(F.col("offset") == offset)
-        fit = CL.fit_kmeans(part, k, seed=seed)
+        fit = CL.fit_kmeans(part, k, seed=seed, n_init=CL.STARTS)
         return CL.ordered_labels(fit, part, [*WINDOW_KEYS, PERSON], SPEND_ORDER_DIM)
 
     # Windows are independent fits: run them as concurrent Spark jobs.

@@ -93,6 +93,12 @@ def customer_last_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.customer_last_activity(materialize(baseline_fact(load_tables(spark, data_dir)), "order_fact"))
 
 
+def customer_latest_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score each person of the baseline window gave to their latest order, 0 without a review."""
+    t = load_tables(spark, data_dir)
+    return FA.latest_review(FA.window_orders(t), t.order_reviews)
+
+
 def customer_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from each person's last purchase to the window end: the recency feature."""
     return FE.customer_recency(baseline_fact(load_tables(spark, data_dir)), FA.BASELINE_END)
@@ -257,3 +263,16 @@ WHERE customer_state IS NOT NULL GROUP BY customer_state"""
 
 TOP_STATE_FLAG_SQL = features_cte() + """
 SELECT customer_unique_id, customer_state, is_from_most_orders_state FROM features"""
+
+CUSTOMER_LATEST_REVIEW_SQL = fact_cte() + """,
+last AS (
+    SELECT customer_unique_id, order_id AS last_order_id FROM fact
+    QUALIFY row_number() OVER (PARTITION BY customer_unique_id ORDER BY order_purchase_timestamp DESC, order_id DESC) = 1
+),
+latest AS (
+    SELECT order_id, review_score FROM order_reviews
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY review_answer_timestamp DESC NULLS LAST, review_score DESC NULLS LAST) = 1
+)
+SELECT customer_unique_id, last_order_id, CASE WHEN l.order_id IS NULL THEN 0 ELSE 1 END AS has_reviewed_last,
+       coalesce(l.review_score, 0) AS last_review_score
+FROM last LEFT JOIN latest l ON l.order_id = last.last_order_id"""

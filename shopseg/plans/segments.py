@@ -56,20 +56,17 @@ def segment_vectors(features: DataFrame) -> DataFrame:
     return materialize(CL.assemble(scaled, FE.SCALED_FEATURES, keep=[PERSON]))
 
 
-def kmeans_labels(features: DataFrame, k: int = SEGMENTS, seed: int = 42, n_init: int = 1, tries: int = 5) -> DataFrame:
+def kmeans_labels(features: DataFrame, k: int = SEGMENTS, seed: int = 42, n_init: int = CL.STARTS) -> DataFrame:
     """Segment per person, numbered by ascending centre of standardised ``total_spent``.
 
-    A fit that leaves a cluster empty is refitted with the next seed (up to
-    ``tries`` times), so the result has k non-empty segments whenever the
-    data has at least k distinct points.
+    The best of ``n_init`` starts.  Raises ``ValueError`` if none of them fills k
+    segments although there are at least k persons.
     """
     vectors = segment_vectors(features)
     fit = CL.fit_kmeans(vectors, k, seed=seed, n_init=n_init)
-    for attempt in range(1, tries):
-        sizes = fit.model.summary.clusterSizes
-        if len(sizes) == k and min(sizes) > 0:
-            break
-        fit = CL.fit_kmeans(vectors, k, seed=seed + attempt * n_init, n_init=n_init)
+    filled = sum(n > 0 for n in fit.model.summary.clusterSizes)
+    if filled < k <= vectors.count():
+        raise ValueError(f"k-means filled {filled} of {k} segments in {n_init} starts")
     return CL.ordered_labels(fit, vectors, [PERSON], SPEND_ORDER_DIM)
 
 
@@ -97,7 +94,7 @@ def kmeans_segmentation(spark: SparkSession, data_dir: str, ks: list[int] | None
     vectors = materialize(CL.assemble(scores, names, keep=[PERSON]))
     rows, best = CL.elbow(vectors, ks or ELBOW_KS, seed=seed)
     k = best or SEGMENTS
-    fit = CL.fit_kmeans(vectors, k, seed=seed)
+    fit = CL.fit_kmeans(vectors, k, seed=seed, n_init=CL.STARTS)
     labels = CL.ordered_labels(fit, vectors, [PERSON], 0)
     return labels.select(PERSON, "segment", F.lit(k).alias("k"))
 
@@ -170,10 +167,10 @@ def kmeans_seed_stability(
     seeds = seeds or STABILITY_SEEDS
     features = materialize(build_customer_features(load_tables(spark, data_dir)))
     vectors = segment_vectors(features)
-    # The exact baseline fit and the sweep refits run side by side.
-    baseline_spec = (k, 42, 300, 1e-9)
-    all_fits = CL.fit_many(vectors, [baseline_spec] + [(k, seed) for seed in seeds])
-    baseline_fit, fits = all_fits[0], all_fits[1:]
+    with CL.cached(vectors):
+        baseline_fit = CL.fit_kmeans(vectors, k, seed=42, n_init=CL.STARTS)
+        # One after another, so that no fit's time depends on the others.
+        fits = CL.fit_many(vectors, [(k, seed) for seed in seeds], parallelism=1)
     baseline = materialize(CL.ordered_labels(baseline_fit, vectors, [PERSON], SPEND_ORDER_DIM), "baseline_segments")
     runs = []
     run_labels = None

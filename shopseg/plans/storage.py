@@ -18,6 +18,7 @@ from shopseg.operators import features as FE
 from shopseg.plans.facts import fact_cte
 from shopseg.plans.features import build_customer_features, features_cte
 from shopseg.sources import storage as ST
+from shopseg.sources.audit import require_clean, source_audit
 from shopseg.sources.schemas import ORDER_ITEMS, ORDER_PAYMENTS, ORDER_REVIEWS
 from shopseg.sources.tables import conform, csv_scan, load_tables, read_table
 
@@ -40,12 +41,11 @@ def split_keyed(df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
         cond = F.col(k).isNull()
         has_null = cond if has_null is None else has_null | cond
     distinct = df.dropDuplicates()
-    counted = distinct.withColumn("_contents", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-    reason = F.when(has_null, F.lit("null_key")).when(F.col("_contents") > 1, F.lit("conflicting_key"))
-    tagged = counted.withColumn("reason", reason).drop("_contents")
-    clean = tagged.where(F.col("reason").isNull()).drop("reason")
-    quarantine = tagged.where(F.col("reason").isNotNull())
-    return clean, quarantine
+    # Rows with null keys would all meet in one window group; they need no count.
+    keyed = distinct.where(~has_null).withColumn("_contents", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    clean = keyed.where("_contents = 1").drop("_contents")
+    conflicting = keyed.where("_contents > 1").drop("_contents").withColumn("reason", F.lit("conflicting_key"))
+    return clean, conflicting.unionByName(distinct.where(has_null).withColumn("reason", F.lit("null_key")))
 
 
 def _write_and_read(clean: DataFrame, quarantine: DataFrame, name: str, location: str | None, scope: str) -> DataFrame:
@@ -121,12 +121,19 @@ def load_fact_batch(fact: DataFrame, location: str, batch: str) -> None:
     )
 
 
-def order_fact_monthly_append(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """The baseline fact table extended by January 2018, loaded idempotently by batch."""
+def order_fact_monthly_append(spark: SparkSession, data_dir: str, location: str | None = None, validate: bool = True) -> DataFrame:
+    """The baseline fact table extended by January 2018, loaded idempotently by batch.
+
+    The source audit runs first unless ``validate`` is off.  A marker tells that
+    the baseline was loaded in full; a folder that a stopped run left doesn't.
+    """
     t = load_tables(spark, data_dir)
+    if validate:
+        require_clean(source_audit(t))
     base = ST.table_location(spark, "order_fact", location, scope=data_dir)
-    if not ST.path_exists(spark, f"{base}/load_batch=baseline"):
+    if not ST.path_exists(spark, f"{base}/_loaded/baseline"):
         load_fact_batch(FA.build_order_fact(t), base, "baseline")
+        ST.create_marker(spark, f"{base}/_loaded/baseline", "baseline")
     load_fact_batch(FA.build_order_fact(t, JANUARY_START, JANUARY_END), base, "2018-01")
     return spark.read.parquet(base).select(*FA.FACT_COLUMNS)
 
@@ -151,22 +158,25 @@ def upsert_by_key(stored: DataFrame, update: DataFrame, key: str) -> DataFrame:
     return update.unionByName(kept)
 
 
-def customer_features_upsert(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def customer_features_upsert(spark: SparkSession, data_dir: str, location: str | None = None, validate: bool = True) -> DataFrame:
     """The stored baseline feature table refreshed with the 2018 window by person.
 
     The first run stores the baseline features as version 1.  Each run
     merges the update into the current version and commits the result as a
     new version, so applying the same update again gives the same rows and
-    a stopped run leaves the previous version current.
+    a stopped run leaves the previous version current.  Of two runs at once the
+    second to finish fails.  The source audit runs first unless ``validate`` is off.
     """
     t = load_tables(spark, data_dir)
+    if validate:
+        require_clean(source_audit(t))
     base = ST.table_location(spark, "customer_features", location, scope=data_dir)
+    if not ST.current_sequence(spark, base):
+        ST.write_version(build_customer_features(t), base, after=0)
+    version = ST.current_sequence(spark, base)
     stored = ST.read_version(spark, base)
-    if stored is None:
-        ST.write_version(build_customer_features(t), base)
-        stored = ST.read_version(spark, base)
     update = build_customer_features(t, UPDATE_START, UPDATE_END)
-    ST.write_version(upsert_by_key(stored, update, FE.PERSON), base)
+    ST.write_version(upsert_by_key(stored, update, FE.PERSON), base, after=version)
     return ST.read_version(spark, base).select(*FE.FEATURE_COLUMNS)
 
 
@@ -184,13 +194,18 @@ CUSTOMER_FEATURES_UPSERT_SQL = (
 # CSV export for notebooks, verified by reading it back.
 # ---------------------------------------------------------------------------
 
+CSV_NULL = "\\N"
+
+
 def csv_sink(df: DataFrame, path: str) -> None:
     """Write a headed CSV folder (one header per part file, no index column), replacing it.
 
     Quotes are doubled inside quoted fields, so commas, quotes and line
-    breaks in text survive a read with ``multiLine``; nulls are empty fields.
+    breaks in text survive a read with ``multiLine``.  Nulls are ``CSV_NULL``
+    fields, which keeps them apart from empty text; blanks around text stay.
     """
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    writer = df.write.mode("overwrite").option("header", True).option("escape", '"').option("nullValue", CSV_NULL)
+    writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
 def customer_features_export(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -198,7 +213,7 @@ def customer_features_export(spark: SparkSession, data_dir: str, location: str |
     features = build_customer_features(load_tables(spark, data_dir))
     path = ST.table_location(spark, "customer_features_csv", location, scope=data_dir)
     csv_sink(features, path)
-    return csv_scan(spark, path, FE.FEATURE_SCHEMA, multiline=True)
+    return csv_scan(spark, path, FE.FEATURE_SCHEMA, multiline=True, null=CSV_NULL)
 
 
 CUSTOMER_FEATURES_EXPORT_SQL = features_cte() + "SELECT * FROM features"

@@ -9,7 +9,6 @@ machine-local temporary folder.
 from __future__ import annotations
 
 import hashlib
-import os
 import uuid
 
 from pyspark import StorageLevel
@@ -25,14 +24,6 @@ def shared_dir(spark: SparkSession) -> str | None:
     return sc_dir.rstrip("/") if sc_dir else None
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
-    """Point the SparkContext's reliable checkpoints at the shared folder if not yet set."""
-    base = shared_dir(spark)
-    if base and not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base)
-    return base
-
-
 def table_location(spark: SparkSession, name: str, location: str | None = None, scope: str | None = None) -> str:
     """Folder of written table ``name``: ``location`` when given, else under the shared
     folder, else under the session's warehouse folder.
@@ -75,35 +66,27 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def _fs(spark: SparkSession, path: str):
+    """Hadoop's file system of ``path`` and the path, whatever its scheme or the session's default."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, through Hadoop's file system API for any scheme."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
 # ---------------------------------------------------------------------------
 # Versioned tables: each write goes to a new folder; a commit marker names it.
 # ---------------------------------------------------------------------------
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
 def _list_names(spark: SparkSession, folder: str) -> list[str]:
     fs, hpath = _fs(spark, folder)
     if not fs.exists(hpath):
@@ -111,7 +94,7 @@ def _list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
-def _create_marker(spark: SparkSession, path: str, text: str) -> None:
+def create_marker(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that must not exist yet (creation is the atomic commit)."""
     fs, hpath = _fs(spark, path)
     out = fs.create(hpath, False)
@@ -119,28 +102,35 @@ def _create_marker(spark: SparkSession, path: str, text: str) -> None:
     out.close()
 
 
+def current_sequence(spark: SparkSession, location: str) -> int:
+    """Number of the latest committed version, 0 if there is none."""
+    commits = [n for n in _list_names(spark, f"{location}/_commits") if n.endswith(".commit")]
+    return max((int(n.removesuffix(".commit")) for n in commits), default=0)
+
+
 def current_version(spark: SparkSession, location: str) -> str | None:
     """Folder of the latest committed version of a versioned table, or None."""
-    commits = sorted(n for n in _list_names(spark, f"{location}/_commits") if n.endswith(".commit"))
-    if not commits:
+    seq = current_sequence(spark, location)
+    if not seq:
         return None
-    return f"{location}/{commits[-1][: -len('.commit')]}"
+    name = spark.read.text(f"{location}/_commits/{seq:012d}.commit").first()[0]
+    return f"{location}/{name}"
 
 
-def write_version(df: DataFrame, location: str) -> str:
-    """Write ``df`` as the next version of the table at ``location`` and commit it.
+def write_version(df: DataFrame, location: str, after: int | None = None) -> str:
+    """Write ``df`` as the version that follows number ``after`` (default: the latest) and commit it.
 
     The rows go to a fresh folder first; only when that write has finished is
     the commit marker created.  A run stopped before the marker leaves the
     previous version current, so readers see the old table or the new one,
-    never a mix.
+    never a mix.  The marker's name is the version's number, so of two writers
+    that start from the same version the second one fails.
     """
     spark = df.sparkSession
-    commits = sorted(n for n in _list_names(spark, f"{location}/_commits") if n.endswith(".commit"))
-    seq = int(commits[-1].split("-")[0]) + 1 if commits else 1
+    seq = (current_sequence(spark, location) if after is None else after) + 1
     name = f"{seq:012d}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(f"{location}/{name}")
-    _create_marker(spark, f"{location}/_commits/{name}.commit", name)
+    create_marker(spark, f"{location}/_commits/{seq:012d}.commit", name)
     return f"{location}/{name}"
 
 

@@ -8,7 +8,6 @@ the columns a query uses once Catalyst prunes the projection.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopseg.sources.schemas import SOURCE_SCHEMAS
+from shopseg.sources.storage import path_exists
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -23,29 +23,29 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def table_path(data_dir: str, name: str) -> str:
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Location of table ``name`` under ``data_dir``; Parquet is preferred over CSV."""
     base = data_dir.rstrip("/")
     parquet = f"{base}/{name}.parquet"
     csv = f"{base}/{name}.csv"
-    if "://" not in base and not os.path.exists(parquet) and os.path.exists(csv):
-        return csv
-    return parquet
+    return csv if not path_exists(spark, parquet) and path_exists(spark, csv) else parquet
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = False) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = False, null: str = "") -> DataFrame:
     """Read a headed CSV file or folder and conform it to ``schema``.
 
     Columns are matched by header name, not position.  Every field is read as
     text first and then cast, so a malformed value fails loudly under ANSI
     mode instead of silently shifting columns.  ``multiline`` is only needed
-    for free-text tables whose quoted fields contain line breaks.
+    for free-text tables whose quoted fields contain line breaks.  ``null`` is the
+    field that stands for a missing value; any but the default keeps empty text.
     """
     raw = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("multiLine", multiline)
         .option("enforceSchema", False)
+        .option("nullValue", null)
         .csv(path)
     )
     # Strip a UTF-8 byte-order mark and blanks from header names.
@@ -56,7 +56,7 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType, multiline: bo
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read source table ``name`` with its declared schema."""
     schema = SOURCE_SCHEMAS[name]
-    path = table_path(data_dir, name)
+    path = table_path(spark, data_dir, name)
     if path.endswith(".csv"):
         return csv_scan(spark, path, schema, multiline=(name == "order_reviews"))
     return conform(spark.read.parquet(path), schema)

@@ -4,9 +4,10 @@ Every job runs a stateful streaming aggregation in update mode with a
 checkpoint.  Each micro-batch's updated rows are written by
 ``foreachBatch`` into a folder named after the batch id, overwriting it, so
 a batch replayed after a restart rewrites the same folder instead of adding
-rows twice.  The current result is the latest row per key across the batch
-folders.  Rerunning a finished job processes nothing new and returns the
-same rows; a run stopped midway resumes from its checkpoint.
+rows twice.  After each run the new updates are merged into a versioned table
+of the latest row per key, so a run reads that table and its own updates, not
+all earlier ones.  Rerunning a finished job processes nothing new and returns
+the same rows; a run stopped midway resumes from its checkpoint.
 
 Exact repeats are dropped with streaming deduplication.  Distinct counts,
 which streaming aggregations do not support directly, are expressed as a
@@ -16,8 +17,6 @@ the same aggregation.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,12 +30,18 @@ MONEY_SUM = "decimal(22,2)"
 LATENESS = "90 days"
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Read source table ``name`` as a stream of Parquet files with its declared schema."""
-    path = table_path(data_dir, name)
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    if ST.is_local_path(path) and os.path.isfile(ST.local_path(path)):
-        folder, file_name = os.path.split(ST.local_path(path))
+def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: str | None = None) -> DataFrame:
+    """Read source table ``name`` as a stream of Parquet files with its declared schema.
+
+    All files that are new make one micro-batch unless ``bytes_per_batch`` (such
+    as ``"500g"``) bounds it.
+    """
+    path = table_path(spark, data_dir, name)
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    if ST.is_file(spark, path):
+        folder, _, file_name = path.rpartition("/")
         return reader.option("pathGlobFilter", file_name).parquet(folder)
     return reader.parquet(path)
 
@@ -72,12 +77,24 @@ def run_update_stream(
         .start()
     )
     query.awaitTermination()
-    if not ST.path_exists(spark, updates):
-        return spark.createDataFrame([], aggregated.schema)
+    merge_updates(spark, base, T.StructType([*aggregated.schema.fields, T.StructField("batch_id", T.LongType())]), keys)
+    current = ST.read_version(spark, f"{base}/current")
+    return spark.createDataFrame([], aggregated.schema) if current is None else current.select(*aggregated.columns)
+
+
+def merge_updates(spark: SparkSession, base: str, schema: T.StructType, keys: list[str]) -> None:
+    """Commit a new version of ``current`` with the latest row per key, if batches came since the last one."""
+    if not ST.path_exists(spark, f"{base}/updates"):
+        return
+    current = ST.read_version(spark, f"{base}/current")
+    merged = None if current is None else current.agg(F.max("batch_id")).first()[0]
+    rows = spark.read.schema(schema).parquet(f"{base}/updates").where(F.col("batch_id") > (-1 if merged is None else merged))
+    if rows.isEmpty():
+        return
+    if current is not None:
+        rows = rows.unionByName(current)
     latest = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    schema = T.StructType([*aggregated.schema.fields, T.StructField("batch_id", T.LongType())])
-    rows = spark.read.schema(schema).parquet(updates)
-    return rows.withColumn("_rn", F.row_number().over(latest)).where("_rn = 1").select(*aggregated.columns)
+    ST.write_version(rows.withColumn("_rn", F.row_number().over(latest)).where("_rn = 1").drop("_rn"), f"{base}/current")
 
 
 def streaming_customer_spend(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
