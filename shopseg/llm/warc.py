@@ -14,6 +14,7 @@ import base64
 import hashlib
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopseg.llm.common import open_store, pick, shared_folder, text_blocks
+from shopseg.llm.common import open_store, pick, shared_folder, text_blocks, texts_of
 from shopseg.sources.storage import materialize
 
 MAGIC = b"WARC/1.1\r\n"
@@ -59,15 +60,20 @@ def record(page_id: int | None, url: str | None, payload: bytes, digest: str, re
     return MAGIC + "\r\n".join(lines).encode() + END + block + END
 
 
-def first_pages(pages: DataFrame, least_bytes: int) -> DataFrame:
-    """Adds ``first``: the smallest key among pages with the same payload of at least ``least_bytes``.
+def first_pages(marked: DataFrame) -> DataFrame:
+    """For each payload digest that several rows share, the smallest key as ``first``.
 
     Only digests and keys are grouped, and repeats collapse before they are shuffled.
     """
-    digest = F.sha2(F.encode("text", "UTF-8"), 256)
-    marked = pages.withColumn("digest", F.when(F.octet_length("text") >= least_bytes, digest))
     shared = marked.where("digest is not null").groupBy(F.col("digest").alias("of")).agg(F.min("key").alias("first"), F.count("*").alias("n"))
-    return marked.join(shared.where("n > 1").drop("n"), F.col("digest") == F.col("of"), "left").drop("digest", "of")
+    return shared.where("n > 1").drop("n")
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Payloads compressed for the shuffle, as ``packed``."""
+    for block in text_blocks(batches):
+        packed = pa.array([zlib.compress(text.encode(), 1) for text in texts_of(block)], pa.binary())
+        yield pa.RecordBatch.from_arrays([*[block.column(c) for c in ("key", "url", "digest")], packed], names=["key", "url", "digest", "packed"])
 
 
 def write_warc(pages: DataFrame, location: str | None = None, key: str = "page_id", url: str = "url", html: str = "html", least_bytes: int = 0) -> str:
@@ -84,16 +90,18 @@ def write_warc(pages: DataFrame, location: str | None = None, key: str = "page_i
         store, root = open_store(folder)
         name, size = f"part-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.warc", 0
         with store.open_output_stream(f"{root}/{name}") as file:
-            for block in text_blocks(batches):
+            for block in text_blocks(batches, "packed"):
                 for row in block.to_pylist():
-                    payload = row["text"].encode()
+                    payload = zlib.decompress(row["packed"])
                     refers_to = row["first"] if row["first"] != row["key"] and row["key"] is not None else None
                     size += file.write(data := record(row["key"], row["url"], payload, payload_digest(payload), refers_to)) or len(data)
         if size:
             yield pa.RecordBatch.from_pydict({"file": [name], "size": [size]}, schema=pa.schema([("file", pa.string()), ("size", pa.int64())]))
 
     rows = pick(pages, key=key, url=url, text=html).select(F.col("key").cast("long"), "url", F.coalesce("text", F.lit("")).alias("text"))
-    first_pages(rows, least_bytes).mapInArrow(write, "file string, size long").write.parquet(f"{folder}/index")
+    marked = rows.withColumn("digest", F.when(F.octet_length("text") >= least_bytes, F.sha2(F.encode("text", "UTF-8"), 256)))
+    packed = marked.mapInArrow(_pack, "key long, url string, digest string, packed binary")
+    packed.join(first_pages(marked), F.col("digest") == F.col("of"), "left").mapInArrow(write, "file string, size long").write.parquet(f"{folder}/index")
     return folder
 
 
