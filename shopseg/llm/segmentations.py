@@ -24,7 +24,7 @@ from shopseg.llm.common import pick, read_documents, text_blocks, texts_of
 
 SAMPLES = 2
 #: Text whose lattice is held at a time, in bytes.
-LATTICE_BYTES = 3 << 19
+LATTICE_BYTES = 3 << 18
 BLANK = "▁"
 #: Log-probability of a byte of a character that no piece covers, below the rarest piece.
 UNKNOWN_PENALTY = 10.0
