@@ -194,17 +194,14 @@ CUSTOMER_FEATURES_UPSERT_SQL = (
 # CSV export for notebooks, verified by reading it back.
 # ---------------------------------------------------------------------------
 
-CSV_NULL = "\\N"
-
-
 def csv_sink(df: DataFrame, path: str) -> None:
     """Write a headed CSV folder (one header per part file, no index column), replacing it.
 
     Quotes are doubled inside quoted fields, so commas, quotes and line
-    breaks in text survive a read with ``multiLine``.  Nulls are ``CSV_NULL``
-    fields, which keeps them apart from empty text; blanks around text stay.
+    breaks in text survive a read with ``multiLine``.  Nulls are empty
+    fields and empty text is a quoted one; blanks around text stay.
     """
-    writer = df.write.mode("overwrite").option("header", True).option("escape", '"').option("nullValue", CSV_NULL)
+    writer = df.write.mode("overwrite").option("header", True).option("escape", '"')
     writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
@@ -213,7 +210,7 @@ def customer_features_export(spark: SparkSession, data_dir: str, location: str |
     features = build_customer_features(load_tables(spark, data_dir))
     path = ST.table_location(spark, "customer_features_csv", location, scope=data_dir)
     csv_sink(features, path)
-    return csv_scan(spark, path, FE.FEATURE_SCHEMA, multiline=True, null=CSV_NULL)
+    return csv_scan(spark, path, FE.FEATURE_SCHEMA, multiline=True)
 
 
 CUSTOMER_FEATURES_EXPORT_SQL = features_cte() + "SELECT * FROM features"

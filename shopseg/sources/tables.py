@@ -31,26 +31,32 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return csv if not path_exists(spark, parquet) and path_exists(spark, csv) else parquet
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = False, null: str = "") -> DataFrame:
+#: What the reader makes of a quoted empty field, to tell it from a missing value.
+QUOTED_EMPTY = "\x01empty\x01"
+
+
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = False) -> DataFrame:
     """Read a headed CSV file or folder and conform it to ``schema``.
 
     Columns are matched by header name, not position.  Every field is read as
     text first and then cast, so a malformed value fails loudly under ANSI
     mode instead of silently shifting columns.  ``multiline`` is only needed
-    for free-text tables whose quoted fields contain line breaks.  ``null`` is the
-    field that stands for a missing value; any but the default keeps empty text.
+    for free-text tables whose quoted fields contain line breaks.  An
+    empty field is null and a quoted empty one is empty text.
     """
     raw = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("multiLine", multiline)
         .option("enforceSchema", False)
-        .option("nullValue", null)
+        .option("emptyValue", QUOTED_EMPTY)
         .csv(path)
     )
     # Strip a UTF-8 byte-order mark and blanks from header names.
     renamed = raw.toDF(*[c.lstrip("\ufeff").strip() for c in raw.columns])
-    return conform(renamed, schema)
+    texts = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
+    empty = {c: F.when(F.col(c) == QUOTED_EMPTY, F.lit("") if c in texts else F.lit(None)).otherwise(F.col(c)) for c in schema.fieldNames()}
+    return conform(renamed.withColumns(empty), schema)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -65,7 +65,7 @@ def test_csv_round_trip_keeps_blanks_empty_text_and_nulls(spark, tmp_path):
     rows = [(1, " lead"), (2, ""), (3, None), (4, 'a "quoted", \r\nline '), (5, "\t")]
     df = spark.createDataFrame(rows, "id int, text string")
     storage.csv_sink(df, f"{tmp_path}/csv")
-    assert sorted(map(tuple, csv_scan(spark, f"{tmp_path}/csv", df.schema, multiline=True, null=storage.CSV_NULL).collect())) == rows
+    assert sorted(map(tuple, csv_scan(spark, f"{tmp_path}/csv", df.schema, multiline=True).collect())) == rows
 
 
 def test_null_and_conflicting_keys_are_set_aside(spark):
