@@ -5,14 +5,17 @@ position leads to the position after it.  Adding Gumbel noise to all
 segmentations' log-probabilities and taking the k largest samples k different
 ones.  The search never lists them: a set of segmentations has one random
 upper bound, drawn from its total probability, so always opening the set with
-the largest bound (A-star search) yields the best k one after another.
+the largest bound (A-star search) yields the best k one after another.  Opening
+a set draws its best segmentation and leaves two smaller sets with new bounds.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 import os
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 from functools import lru_cache
 
 import numpy as np
@@ -23,22 +26,27 @@ from pyspark.sql import functions as F
 from shopseg.llm.common import pick, read_documents, text_blocks, texts_of
 
 SAMPLES = 2
-#: Text whose lattice is held at a time, in bytes.
-LATTICE_BYTES = 3 << 18
+#: Steps remembered by a Python worker, about 32 bytes each; beyond it the memory starts afresh.
+REMEMBERED_STEPS = 4_000_000
 BLANK = "▁"
 #: Log-probability of a byte of a character that no piece covers, below the rarest piece.
 UNKNOWN_PENALTY = 10.0
 
 
-def noise(*parts: np.ndarray | int) -> np.ndarray:
-    """Uniform numbers between 0 and 1 that depend on the given whole numbers alone."""
+def noise_bits(*parts: np.ndarray | int) -> np.ndarray:
+    """Random 64-bit numbers that depend on the given whole numbers alone."""
     mixed = np.uint64(0x9E3779B97F4A7C15)
     with np.errstate(over="ignore"):
         for part in parts:
             mixed = (mixed ^ np.asarray(part).astype(np.uint64)) * np.uint64(0xBF58476D1CE4E5B9)
             mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0x94D049BB133111EB)
             mixed = mixed ^ (mixed >> np.uint64(32))
-    return ((mixed >> np.uint64(12)).astype(np.float64) + 0.5) / 2**52
+    return mixed
+
+
+def noise(*parts: np.ndarray | int) -> np.ndarray:
+    """Uniform numbers between 0 and 1 that depend on the given whole numbers alone."""
+    return ((noise_bits(*parts) >> np.uint64(12)).astype(np.float64) + 0.5) / 2**52
 
 
 class Pieces:
@@ -99,199 +107,256 @@ class Pieces:
 
 
 class Lattice:
-    """All segmentations of some different units.
-
-    Units lie one after another, each with a closing position; ``starts`` has
-    their first positions.  For each position, ``share`` has the probabilities of
-    going on with a piece of 1, 2, ... letters, ``chance`` their running sums and
-    ``ids`` those pieces.
+    """The segmentations of all units met so far, as steps from position to position.
+
+    A step is a piece that matches at a position.  The steps of one position lie
+    together, the longest piece first.  For each step, ``chance`` has the summed
+    probabilities of its position's steps up to it, ``log_share`` the log of its
+    own, ``log_left`` that of all others together, ``then`` the first step of the
+    position after it (-1 at the unit's end) and ``ids`` the piece, or -1 minus the
+    code point for a character that no piece covers.
     """
 
-    def __init__(self, pieces: Pieces, units: list[str]) -> None:
+    def __init__(self, pieces: Pieces) -> None:
+        self.pieces = pieces
+        self.clear()
+
+    def clear(self) -> None:
+        self.number: dict[str, int] = {}
+        #: First step of each unit, and of each position in ascending order.
+        self.starts, self.firsts = np.zeros(0, np.int32), np.zeros(0, np.int32)
+        self.chance, self.log_share, self.log_left = (np.zeros(0) for _ in range(3))
+        self.then, self.ids = np.zeros(0, np.int32), np.zeros(0, np.int32)
+
+    def learn(self, units: list[str]) -> None:
+        """Add units that are not known yet."""
+        if not units:
+            return
+        pieces, known_steps = self.pieces, len(self.then)
         lengths = np.array([len(u) for u in units], np.int64)
-        self.points = np.frombuffer("\0".join([*units, ""]).encode("utf-32-le", "surrogatepass"), "<u4")
-        size = len(self.points)
-        self.starts = np.cumsum(lengths + 1) - lengths - 1
-        self.ends = np.repeat(self.starts + lengths, lengths + 1)
-        self.is_start = np.zeros(size, bool)
-        self.is_start[self.starts] = True
-        left = self.ends - np.arange(size)
-        known, place = np.unique(self.points, return_inverse=True)
+        points = np.frombuffer("\0".join([*units, ""]).encode("utf-32-le", "surrogatepass"), "<u4")
+        begins = np.cumsum(lengths + 1) - lengths - 1
+        left = np.repeat(begins + lengths, lengths + 1) - np.arange(len(points))
+        known, place = np.unique(points, return_inverse=True)
         letters = [chr(c) for c in known.tolist()]
         node = np.array([pieces.first.get(c, 0) for c in letters], np.int32)[place]
         column = np.array([pieces.column.get(c, 0) for c in letters], np.int32)[place]
-        # Positions where pieces of each length match, and the pieces.
-        matches = [(slice(None), node.copy())]
-        at = np.flatnonzero((node > 0) & (left > 1))
-        now = node[at]
-        for depth in range(1, pieces.longest):
+        # Where pieces of each length match.
+        at, now, depth = np.flatnonzero((node > 0) & (left > 0)), node[(node > 0) & (left > 0)], 0
+        bare = np.flatnonzero((pieces.node_id[node] < 0) & (left > 0))
+        n_bytes = 1 + (points[bare] > 0x7F) + (points[bare] > 0x7FF) + (points[bare] > 0xFFFF)
+        found = [(bare, np.zeros(len(bare), np.int8), pieces.unknown * n_bytes, -1 - points[bare].astype(np.int32))]
+        while len(at):
+            ids = pieces.node_id[now]
+            real = ids >= 0
+            found.append((at[real], np.full(int(real.sum()), depth, np.int8), pieces.node_score[now[real]], ids[real]))
+            depth += 1
             on = (now < len(pieces.step)) & (left[at] > depth)
             at = at[on]
             now = pieces.step[now[on], column[at + depth]]
             at, now = at[now > 0], now[now > 0]
-            if not len(at):
-                break
-            matches.append((at, now))
-        self.ids = np.full((size, len(matches)), -1, np.int32)
-        score = np.full((size, len(matches)), -np.inf)
-        for depth, (at, now) in enumerate(matches):
-            self.ids[at, depth], score[at, depth] = pieces.node_id[now], pieces.node_score[now]
-        bare = self.ids[:, 0] < 0
-        n_bytes = 1 + (self.points > 0x7F) + (self.points > 0x7FF) + (self.points > 0xFFFF)
-        score[bare, 0] = pieces.unknown * n_bytes[bare]
-        # Total probability from each position to its unit's end, from the end backwards.
-        total = np.zeros(size + len(matches))
-        order = np.argsort(left, kind="stable")
-        cuts = np.searchsorted(left[order], np.arange(1, int(lengths.max(initial=0)) + 2))
-        reach = np.arange(1, len(matches) + 1)
-        self.share = np.zeros(score.shape, np.float32)
-        for a, b in zip(cuts, cuts[1:]):
-            here = order[a:b]
-            paths = score[here]
-            paths += total[here[:, None] + reach]
-            top = paths.max(axis=1)
-            paths -= top[:, None]
-            weight = np.exp(paths.astype(np.float32))
-            sums = weight.sum(axis=1)
-            total[here] = top + np.log(sums)
-            weight /= sums[:, None]
-            self.share[here] = weight
-        self.chance = np.cumsum(self.share, axis=1)
-        #: Summed probabilities of longer pieces, from the longest down, so that small ones stay exact.
-        self.longer = np.cumsum(self.share[:, ::-1], axis=1)[:, ::-1]
-        self.longer[:, :-1] = self.longer[:, 1:]
-        self.longer[:, -1] = 0
-
-    def walk(self, at: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Random steps from each position to its unit's end, in order: position, letters taken, and whose steps they are."""
-        owner, taken = np.arange(len(at)), []
-        step = 0
-        while len(at):
-            most = self.chance[at, -1]
-            luck = np.minimum((noise(step, seed) * most).astype(np.float32), np.nextafter(most, np.float32(0)))
-            letters = (self.chance[at] <= luck[:, None]).sum(axis=1)
-            taken.append((at, letters, owner))
-            then = at + letters + 1
-            on = then < self.ends[at]
-            at, owner, seed, step = then[on], owner[on], seed[on], step + 1
-        if not taken:
-            return (np.zeros(0, np.int64),) * 3
-        at, letters, owner = (np.concatenate(x) for x in zip(*taken))
-        order = np.argsort(owner, kind="stable")
-        return at[order], letters[order], owner[order]
-
+        at, taken, score, ids = (np.concatenate(x) for x in zip(*found))
+        # Positions by their distance from the unit's end, so that each is summed after those it leads to.
+        order = np.argsort(left)
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        by_position = np.argsort(rank[at] * (pieces.longest + 1) - taken)
+        at, taken, score, ids = (x[by_position] for x in (at, taken, score, ids))
+        target = rank[at + taken + 1]
+        counts = np.bincount(rank[at], minlength=len(order))
+        firsts = np.cumsum(counts) - counts
+        levels = np.searchsorted(left[order], np.arange(1, int(lengths.max()) + 2))
+        total, share = np.zeros(len(order)), np.empty(len(at))
+        for a, b in zip(levels.tolist(), levels[1:].tolist()):
+            start, stop = firsts[a], firsts[b - 1] + counts[b - 1]
+            paths, own = score[start:stop] + total[target[start:stop]], firsts[a:b] - start
+            top = np.maximum.reduceat(paths, own)
+            weight = np.exp(paths - np.repeat(top, counts[a:b]))
+            sums = np.add.reduceat(weight, own)
+            total[a:b] = top + np.log(sums)
+            share[start:stop] = weight / np.repeat(sums, counts[a:b])
+        ends = levels[0]
+        firsts, counts = firsts[ends:], counts[ends:]
+        sums = np.cumsum(share)
+        chance = sums - np.repeat(sums[firsts] - share[firsts], counts)
+        chance[firsts + counts - 1] = 2
+        # At most one step has over half; what it leaves is summed, not subtracted, so that small rests stay exact.
+        rest = np.repeat(np.add.reduceat(np.where(share > 0.5, 0, share), firsts), counts)
+        with np.errstate(divide="ignore"):
+            log_share, log_left = np.log(share), np.log(np.where(share > 0.5, rest, 1 - share))
+        then = np.where(target < ends, -1, known_steps + firsts[np.maximum(target - ends, 0)])
+        self.number.update(zip(units, range(len(self.number), len(self.number) + len(units))))
+        for name, more in {
+            "starts": known_steps + firsts[rank[begins] - ends], "firsts": known_steps + firsts, "chance": chance,
+            "log_share": log_share, "log_left": log_left, "then": then, "ids": ids,
+        }.items():
+            own = getattr(self, name)
+            setattr(self, name, np.concatenate([own, more.astype(own.dtype)]))
+
+    def siblings(self, step: int) -> np.ndarray:
+        """All steps from the position of the given one."""
+        n = int(np.searchsorted(self.firsts, np.int32(step), side="right"))
+        return np.arange(self.firsts[n - 1], self.firsts[n] if n < len(self.firsts) else len(self.then))
+
+    def walk(self, step: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Random steps from each position, given by its first step, to its unit's end: all steps in order, and how many each has."""
+        owner, taken = np.arange(len(step)), []
+        counts = np.zeros(len(step), np.int64)
+        while len(step):
+            luck = noise(len(taken), seed)
+            step = step.copy()
+            on = np.flatnonzero(self.chance[step] <= luck)
+            while len(on):
+                step[on] += 1
+                on = on[self.chance[step[on]] <= luck[on]]
+            taken.append((step, owner))
+            counts[owner] += 1
+            then = self.then[step]
+            on = np.flatnonzero(then >= 0)
+            step, owner, seed = then[on], owner[on], seed[on]
+        begins = np.cumsum(counts) - counts
+        steps = np.empty(int(counts.sum()), np.int32)
+        for n, (step, owner) in enumerate(taken):
+            steps[begins[owner] + n] = step
+        return steps, counts
+
+
+def log_sum(logs: np.ndarray) -> float:
+    """Log of the summed exponentials."""
+    top = float(logs.max(initial=-np.inf))
+    return top + math.log(np.exp(logs - top).sum()) if top > -math.inf else top
+
+
+def truncated_gumbel(log_mass: float, most: float, luck: float) -> float:
+    """The largest noisy log-probability of a set with the given total, which ``most`` is known to exceed."""
+    return -float(np.logaddexp(-most, math.log(-math.log(luck)) - log_mass))
+
+
+def choose(logs: np.ndarray, luck: float) -> int:
+    """One of the given places, each with a chance in proportion to its exponential."""
+    sums = np.cumsum(np.exp(logs - logs.max()))
+    return int(np.searchsorted(sums, luck * sums[-1], side="right"))
+
+
+@dataclass
+class Path:
+    """A sampled segmentation, and the open set of those that leave it after its fixed beginning.
+
+    ``leaving`` has, for each step, the log-probability of all open segmentations
+    that leave the path there; ``gone`` has the other steps already taken.
+    """
 
-def truncated(free: np.ndarray, most: float) -> np.ndarray:
-    """Gumbel noise given that it doesn't exceed ``most``, from free Gumbel noise."""
-    return -np.logaddexp(-most, -free)
+    steps: np.ndarray
+    before: np.ndarray
+    leaving: np.ndarray
+    log_prob: float
+    gone: dict[int, list[int]] = field(default_factory=dict)
 
 
 class Search:
     """The best-first search over one text's segmentations."""
 
-    def __init__(self, lattice: Lattice, units: np.ndarray, key: int, samples: int) -> None:
-        self.lattice, self.units, self.key, self.samples = lattice, units, key, samples
-        self.most = float(-np.log(-np.log(noise(key, 1))))
-        self.found: list[tuple[np.ndarray, np.ndarray, float, float]] = []
-        self.open: list[tuple[float, int, int, tuple[int, ...], float]] = []
-        self.branch: tuple[int, int, tuple[int, ...], float] | None = None
+    def __init__(self, lattice: Lattice, units: np.ndarray, luck: list[list[float]]) -> None:
+        self.lattice, self.units, self.luck = lattice, units, luck
+        self.found: list[Path] = []
+        self.open: list[tuple[float, int]] = []
 
     def next_starts(self) -> np.ndarray | None:
-        """Positions from which to go on at random, after the step that leaves the last path; None at the end."""
+        """First steps of the positions from which to go on at random; None when no segmentation is left."""
+        lattice = self.lattice
+        luck = self.luck[len(self.found)]
         if not self.found:
-            self.head = (np.zeros(0, np.int64),) * 2
-            return self.lattice.starts[self.units]
+            self.head, self.most = np.zeros(0, np.int32), -math.log(-math.log(luck[0]))
+            return lattice.starts[self.units]
         if not self.open:
             return None
-        bound, path, n, without, before = heapq.heappop(self.open)
+        bound, number = heapq.heappop(self.open)
         self.most = -bound
-        at, letters, _, _ = self.found[path]
-        share = self.lattice.share[at[n]].astype(np.float64)
-        share[list(without)] = 0
-        sums = np.cumsum(share)
-        new = int((sums <= noise(self.key, len(self.found), 2) * sums[-1]).sum())
-        self._keep_open(path, n, (*without, new), before)
-        self.head = np.append(at[:n], at[n]), np.append(letters[:n], new)
-        then = at[n] + new + 1
-        # Units so far: each begins with a step at its start.
-        unit = int(np.count_nonzero(self.lattice.is_start[at[: n + 1]]))
-        rest = self.lattice.starts[self.units[unit:]]
-        return np.append(then, rest) if then < self.lattice.ends[at[n]] else rest
-
-    def _keep_open(self, path: int, n: int, without: tuple[int, ...], before: float) -> None:
-        at = self.found[path][0][n]
-        left = np.delete(self.lattice.share[at].astype(np.float64), list(without)).sum()
-        if left > 0:
-            luck = noise(self.key, len(self.found), n, len(without), 3)
-            bound = truncated(before + np.log(left) - np.log(-np.log(luck)), self.most)
-            heapq.heappush(self.open, (-float(bound), path, n, without, before))
-
-    def add(self, at: np.ndarray, letters: np.ndarray) -> None:
-        """Take the path that `next_starts` and the random steps after it make, and open the sets that leave it."""
-        done = len(self.head[0])
-        at, letters = np.concatenate([self.head[0], at]), np.concatenate([self.head[1], letters])
-        logs = np.log(self.lattice.share[at, letters], dtype=np.float64)
-        before = np.cumsum(logs) - logs
-        self.found.append((at, letters, float(logs.sum()), self.most))
-        at, letters = at[done:], letters[done:]
-        left = self.lattice.longer[at, letters] + np.where(letters > 0, self.lattice.chance[at, letters - 1], 0)
-        some = np.flatnonzero(left > 0)
-        if len(some):
-            luck = noise(self.key, len(self.found), 4, some + done)
-            free = before[some + done] + np.log(left[some], dtype=np.float64) - np.log(-np.log(luck))
-            # The bound grows with the free value, so the largest of these have the largest bounds.
-            best = np.argpartition(-free, self.samples)[: self.samples + 1] if len(free) > self.samples + 1 else np.arange(len(free))
-            bounds = truncated(free[best], self.most)
-            for n, bound in zip(some[best].tolist(), bounds.tolist()):
-                heapq.heappush(self.open, (-bound, len(self.found) - 1, n + done, (int(letters[n]),), float(before[n + done])))
-
-
-def sample_block(pieces: Pieces, texts: list[str], keys: list[int], samples: int) -> list[list[tuple[np.ndarray, float, float]]]:
+        path = self.found[number]
+        n = choose(path.leaving, luck[0])
+        gone = path.gone.setdefault(n, [int(path.steps[n])])
+        others = lattice.siblings(gone[0])
+        others = others[~np.isin(others, gone)]
+        shares = lattice.log_share[others]
+        new = choose(shares, luck[1])
+        gone.append(int(others[new]))
+        path.leaving[n] = path.before[n] + log_sum(np.delete(shares, new))
+        self._open(number, luck[2])
+        self.head = np.append(path.steps[:n], others[new]).astype(np.int32)
+        ended = int(np.count_nonzero(lattice.then[path.steps[:n]] < 0))
+        rest, then = lattice.starts[self.units[ended + 1 :]], lattice.then[others[new]]
+        return np.append(then, rest) if then >= 0 else rest
+
+    def _open(self, number: int, luck: float) -> None:
+        mass = log_sum(self.found[number].leaving)
+        if mass > -math.inf:
+            heapq.heappush(self.open, (-truncated_gumbel(mass, self.most, luck), number))
+
+    def add(self, steps: np.ndarray) -> None:
+        """Take the path that `next_starts` and the random steps after it make, and open the set of those that leave it."""
+        fixed = len(self.head)
+        steps = np.concatenate([self.head, steps]) if fixed else steps
+        logs = self.lattice.log_share[steps]
+        after = np.cumsum(logs)
+        before = after - logs
+        leaving = before + self.lattice.log_left[steps]
+        leaving[:fixed] = -np.inf
+        self.found.append(Path(steps, before, leaving, float(after[-1])))
+        self._open(len(self.found) - 1, self.luck[len(self.found) - 1][3])
+
+
+def sample_block(lattice: Lattice, texts: list[str], keys: list[int], samples: int) -> list[list[tuple[np.ndarray, float, float]]]:
     """For each text up to ``samples`` different segmentations: ids, log-probability and inclusion probability."""
-    split = [pieces.units(t) if t else [] for t in texts]
-    number = {u: i for i, u in enumerate(set().union(*split))}
-    lattice = Lattice(pieces, list(number))
-    searches = [Search(lattice, np.fromiter(map(number.__getitem__, units), np.int64, len(units)), key, samples) for units, key in zip(split, keys)]
-    going = [s for s in searches if len(s.units)]
+    split = [lattice.pieces.units(t) if t else [] for t in texts]
+    if len(lattice.then) > REMEMBERED_STEPS:
+        lattice.clear()
+    lattice.learn(list(set().union(*split).difference(lattice.number)))
+    numbers = np.array(keys, np.uint64)
+    luck = noise(numbers[:, None, None], np.arange(samples)[:, None], np.arange(4)).tolist()
+    searches = [Search(lattice, np.fromiter(map(lattice.number.__getitem__, units), np.int32, len(units)), own) for units, own in zip(split, luck)]
+    going = [i for i, s in enumerate(searches) if len(s.units)]
     for turn in range(samples):
-        starts = [(s, begin) for s in going if (begin := s.next_starts()) is not None]
-        going = [s for s, _ in starts]
+        starts = {i: begin for i in going if (begin := searches[i].next_starts()) is not None}
+        going = list(starts)
         if not going:
             break
-        sizes = [len(b) for _, b in starts]
-        seeds = np.repeat(np.array([s.key for s in going], np.uint64), sizes) + np.concatenate([np.arange(n) for n in sizes]).astype(np.uint64) * np.uint64(2654435761)
-        at, letters, owner = lattice.walk(np.concatenate([b for _, b in starts]), seeds ^ np.uint64(turn << 56))
-        cuts = np.searchsorted(owner, np.cumsum([0, *sizes]))
-        for s, a, b in zip(going, cuts, cuts[1:]):
-            s.add(at[a:b], letters[a:b])
+        sizes = np.array([len(b) for b in starts.values()])
+        ends = np.cumsum(sizes)
+        place = np.arange(ends[-1]) - np.repeat(ends - sizes, sizes)
+        seeds = np.repeat(noise_bits(numbers[going], turn), sizes) + place.astype(np.uint64)
+        steps, counts = lattice.walk(np.concatenate(list(starts.values())), seeds)
+        cuts = np.concatenate([[0], np.cumsum(counts)])[np.concatenate([[0], ends])].tolist()
+        for i, a, b in zip(going, cuts, cuts[1:]):
+            searches[i].add(steps[a:b])
     out = []
     for search in searches:
         if not len(search.units):
             out.append([(np.zeros(0, np.int32), 0.0, 1.0)])
             continue
         # The bound of what was left out decides how likely each sample was to be in.
-        bar = -search.open[0][0] if search.open else -np.inf
-        out.append([(_ids(pieces, lattice, at, letters), p, float(-np.expm1(-np.exp(min(p - bar, 700.0))))) for at, letters, p, _ in search.found])
+        bar = -search.open[0][0] if search.open else -math.inf
+        out.append([(_ids(lattice, p.steps), p.log_prob, -math.expm1(-math.exp(min(p.log_prob - bar, 700.0)))) for p in search.found])
     return out
 
 
-def _ids(pieces: Pieces, lattice: Lattice, at: np.ndarray, letters: np.ndarray) -> np.ndarray:
+def _ids(lattice: Lattice, steps: np.ndarray) -> np.ndarray:
     """The steps' piece ids; a character without a piece becomes its bytes."""
-    ids = lattice.ids[at, letters]
+    ids = lattice.ids[steps]
     bare = np.flatnonzero(ids < 0)
     if not len(bare):
         return ids
-    points = lattice.points[at[bare]]
+    points, byte_ids = -1 - ids[bare], lattice.pieces.byte_ids
     if points.max() < 0x80:
-        ids[bare] = pieces.byte_ids[points]
+        ids[bare] = byte_ids[points]
         return ids
     parts = np.split(ids, bare)
-    return np.concatenate([parts[0], *[np.concatenate([pieces.byte_ids[list(chr(c).encode("utf-8", "replace"))], p[1:]]) for c, p in zip(points.tolist(), parts[1:])]]).astype(np.int32)
+    return np.concatenate([parts[0], *[np.concatenate([byte_ids[list(chr(c).encode("utf-8", "replace"))], p[1:]]) for c, p in zip(points.tolist(), parts[1:])]]).astype(np.int32)
 
 
 @lru_cache(maxsize=2)
-def pieces_of(path: str) -> Pieces:
-    return Pieces(path)
+def lattice_of(path: str) -> Lattice:
+    """One lattice for each model file and Python worker."""
+    return Lattice(Pieces(path))
 
 
 def sample_segmentations(
@@ -307,9 +372,9 @@ def sample_segmentations(
     """
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = pieces_of(model)
-        for block in text_blocks(batches, size=LATTICE_BYTES):
-            found = sample_block(pieces, texts_of(block), block.column("noise").to_pylist(), samples)
+        lattice = lattice_of(model)
+        for block in text_blocks(batches):
+            found = sample_block(lattice, texts_of(block), block.column("noise").to_pylist(), samples)
             owner = np.repeat(np.arange(len(found)), [len(f) for f in found])
             flat = [x for f in found for x in f]
             cuts = np.cumsum([0, *[len(ids) for ids, _, _ in flat]])
@@ -331,7 +396,7 @@ def decode(segmented: DataFrame, model: str, ids: str = "ids") -> DataFrame:
     """``segmented`` with the text of its ids as ``decoded``; null ids give null."""
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = pieces_of(model).model
+        own = lattice_of(model).pieces.model
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)

@@ -38,7 +38,7 @@ def all_segmentations(pieces: Pieces, unit: str) -> dict[tuple[int, ...], float]
 
 def test_a_short_word_gives_each_segmentation_once(pieces):
     expected = all_segmentations(pieces, "▁thing")
-    found = sample_block(pieces, ["thing"], [7], len(expected) + 5)[0]
+    found = sample_block(Lattice(pieces), ["thing"], [7], len(expected) + 5)[0]
     assert {tuple(ids.tolist()) for ids, _, _ in found} == set(expected)
     assert len(found) == len(expected)
     for ids, log_prob, _ in found:
@@ -48,7 +48,7 @@ def test_a_short_word_gives_each_segmentation_once(pieces):
 def test_samples_follow_their_probabilities(pieces):
     expected = all_segmentations(pieces, "▁and")
     n = 4000
-    found = sample_block(pieces, ["and"] * n, list(range(n)), 2)
+    found = sample_block(Lattice(pieces), ["and"] * n, list(range(n)), 2)
     first, second = (Counter(tuple(f[i][0].tolist()) for f in found) for i in (0, 1))
     for ids, log_prob in expected.items():
         p = np.exp(log_prob)
@@ -60,8 +60,13 @@ def test_samples_follow_their_probabilities(pieces):
 
 
 def test_units_have_all_probability(pieces):
-    lattice = Lattice(pieces, ["▁some", "▁▁words", "▁日本\n", "x" * 3000])
-    assert np.allclose(lattice.chance[lattice.ends > np.arange(len(lattice.ends)), -1], 1, atol=1e-5)
+    lattice = Lattice(pieces)
+    lattice.learn(["▁some", "▁▁words", "▁日本\n"])
+    lattice.learn(["x" * 3000])
+    share = np.exp(lattice.log_share)
+    assert len(lattice.firsts) == 5 + 7 + 4 + 3000
+    assert np.allclose(np.add.reduceat(share, lattice.firsts), 1)
+    assert np.allclose(share + np.exp(lattice.log_left), 1)
 
 
 def test_round_trip_and_odd_rows(spark, model):
