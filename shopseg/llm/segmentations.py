@@ -27,7 +27,7 @@ from shopseg.llm.common import pick, read_documents, text_blocks, texts_of
 
 SAMPLES = 2
 #: Steps remembered by a Python worker, about 32 bytes each; beyond it the memory starts afresh.
-REMEMBERED_STEPS = 4_000_000
+REMEMBERED_STEPS = 3_000_000
 BLANK = "▁"
 #: Log-probability of a byte of a character that no piece covers, below the rarest piece.
 UNKNOWN_PENALTY = 10.0
@@ -71,17 +71,19 @@ class Pieces:
         self.longest = max(map(len, names.values()))
         self.unknown = scores.min() - UNKNOWN_PENALTY
         self.byte_ids = np.array([self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
-        letters = sorted({c for name in names.values() for c in name})
         inner = {name[:i] for name in names.values() for i in range(1, len(name))}
         nodes = {name: i + 1 for i, name in enumerate(sorted(inner | set(names.values()), key=lambda x: (x not in inner, x)))}
         within = sorted({c for name in names.values() if len(name) > 1 for c in name[1:]})
-        #: Column of each later letter; 0 for letters that no piece continues with.
-        self.column = {c: i + 1 for i, c in enumerate(within)}
+        #: By code point, the node of a first letter and the column of a later one; 0 where no piece has it.
+        self.first, self.column = np.zeros((2, 0x110000), np.int32)
+        for i, c in enumerate(within):
+            self.column[ord(c)] = i + 1
         self.step = np.zeros((len(inner) + 1, len(within) + 1), np.int32)
         for name, node in nodes.items():
             if len(name) > 1:
-                self.step[nodes[name[:-1]], self.column[name[-1]]] = node
-        self.first = {c: nodes.get(c, 0) for c in letters}
+                self.step[nodes[name[:-1]], self.column[ord(name[-1])]] = node
+            else:
+                self.first[ord(name)] = node
         self.node_id = np.full(len(nodes) + 1, -1, np.int32)
         self.node_score = np.full(len(nodes) + 1, -np.inf)
         for i, score in zip(plain, scores):
@@ -137,36 +139,40 @@ class Lattice:
         points = np.frombuffer("\0".join([*units, ""]).encode("utf-32-le", "surrogatepass"), "<u4")
         begins = np.cumsum(lengths + 1) - lengths - 1
         left = np.repeat(begins + lengths, lengths + 1) - np.arange(len(points))
-        known, place = np.unique(points, return_inverse=True)
-        letters = [chr(c) for c in known.tolist()]
-        node = np.array([pieces.first.get(c, 0) for c in letters], np.int32)[place]
-        column = np.array([pieces.column.get(c, 0) for c in letters], np.int32)[place]
+        # Positions by their distance from the unit's end, so that each is summed after those it leads to.
+        order = np.argsort(left.astype(np.min_scalar_type(int(lengths.max()))), kind="stable")
+        rank = np.empty(len(order), np.int32)
+        rank[order] = np.arange(len(order))
+        node = pieces.first[points]
         # Where pieces of each length match.
-        at, now, depth = np.flatnonzero((node > 0) & (left > 0)), node[(node > 0) & (left > 0)], 0
         bare = np.flatnonzero((pieces.node_id[node] < 0) & (left > 0))
         n_bytes = 1 + (points[bare] > 0x7F) + (points[bare] > 0x7FF) + (points[bare] > 0xFFFF)
-        found = [(bare, np.zeros(len(bare), np.int8), pieces.unknown * n_bytes, -1 - points[bare].astype(np.int32))]
+        found = [(rank[bare], rank[bare + 1], pieces.unknown * n_bytes, -1 - points[bare].astype(np.int32))]
+        at, depth = np.flatnonzero((node > 0) & (left > 0)), 1
+        now = node[at]
         while len(at):
             ids = pieces.node_id[now]
-            real = ids >= 0
-            found.append((at[real], np.full(int(real.sum()), depth, np.int8), pieces.node_score[now[real]], ids[real]))
-            depth += 1
-            on = (now < len(pieces.step)) & (left[at] > depth)
+            real = np.flatnonzero(ids >= 0)
+            here = at[real]
+            found.append((rank[here], rank[here + depth], pieces.node_score[now[real]], ids[real]))
+            on = np.flatnonzero((now < len(pieces.step)) & (left[at] > depth))
             at = at[on]
-            now = pieces.step[now[on], column[at + depth]]
-            at, now = at[now > 0], now[now > 0]
-        at, taken, score, ids = (np.concatenate(x) for x in zip(*found))
-        # Positions by their distance from the unit's end, so that each is summed after those it leads to.
-        order = np.argsort(left)
-        rank = np.empty(len(order), np.int64)
-        rank[order] = np.arange(len(order))
-        by_position = np.argsort(rank[at] * (pieces.longest + 1) - taken)
-        at, taken, score, ids = (x[by_position] for x in (at, taken, score, ids))
-        target = rank[at + taken + 1]
-        counts = np.bincount(rank[at], minlength=len(order))
-        firsts = np.cumsum(counts) - counts
+            now = pieces.step[now[on], pieces.column[points[at + depth]]]
+            on = np.flatnonzero(now)
+            at, now, depth = at[on], now[on], depth + 1
+        counts = np.zeros(len(order), np.int64)
+        for here, *_ in found:
+            counts[here] += 1
+        stops = np.cumsum(counts)
+        firsts, size = stops - counts, int(stops[-1])
+        target, score, ids = np.empty(size, np.int32), np.empty(size), np.empty(size, np.int32)
+        for here, *values in found:
+            stops[here] -= 1
+            place = stops[here]
+            for column, value in zip((target, score, ids), values):
+                column[place] = value
         levels = np.searchsorted(left[order], np.arange(1, int(lengths.max()) + 2))
-        total, share = np.zeros(len(order)), np.empty(len(at))
+        total, share = np.zeros(len(order)), np.empty(size)
         for a, b in zip(levels.tolist(), levels[1:].tolist()):
             start, stop = firsts[a], firsts[b - 1] + counts[b - 1]
             paths, own = score[start:stop] + total[target[start:stop]], firsts[a:b] - start
@@ -193,10 +199,10 @@ class Lattice:
             own = getattr(self, name)
             setattr(self, name, np.concatenate([own, more.astype(own.dtype)]))
 
-    def siblings(self, step: int) -> np.ndarray:
+    def siblings(self, step: int) -> range:
         """All steps from the position of the given one."""
         n = int(np.searchsorted(self.firsts, np.int32(step), side="right"))
-        return np.arange(self.firsts[n - 1], self.firsts[n] if n < len(self.firsts) else len(self.then))
+        return range(int(self.firsts[n - 1]), int(self.firsts[n]) if n < len(self.firsts) else len(self.then))
 
     def walk(self, step: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Random steps from each position, given by its first step, to its unit's end: all steps in order, and how many each has."""
@@ -275,11 +281,10 @@ class Search:
         path = self.found[number]
         n = choose(path.leaving, luck[0])
         gone = path.gone.setdefault(n, [int(path.steps[n])])
-        others = lattice.siblings(gone[0])
-        others = others[~np.isin(others, gone)]
+        others = [x for x in lattice.siblings(gone[0]) if x not in gone]
         shares = lattice.log_share[others]
         new = choose(shares, luck[1])
-        gone.append(int(others[new]))
+        gone.append(others[new])
         path.leaving[n] = path.before[n] + log_sum(np.delete(shares, new))
         self._open(number, luck[2])
         self.head = np.append(path.steps[:n], others[new]).astype(np.int32)
