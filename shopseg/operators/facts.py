@@ -120,16 +120,19 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def distinct_reviews(reviews: DataFrame) -> DataFrame:
+def distinct_reviews(reviews: DataFrame, comment_text: bool = True) -> DataFrame:
     """Distinct review rows, comparing comment text by SHA-256 fingerprint.
 
     Comments run to thousands of characters; the deduplication keys on a
     fixed-width digest instead of the text, and copies collapse map-side
-    before the shuffle.  Text columns are carried along unchanged.
+    before the shuffle.  Text columns are carried along unchanged, or, without
+    ``comment_text``, as true where there is text and null elsewhere.
     """
     text = ["review_comment_title", "review_comment_message"]
     other = [c for c in reviews.columns if c not in text]
     keyed = reviews.withColumn("_text_fp", C.row_fingerprint(*text))
+    if not comment_text:
+        keyed = keyed.withColumns({c: F.when(F.col(c).isNotNull(), True) for c in text})
     return keyed.dropDuplicates(other + ["_text_fp"]).drop("_text_fp")
 
 
@@ -299,17 +302,18 @@ def build_fact_from_orders(
     return fact.select(*carry, *[derived[c].alias(c) if c in derived else F.col(c) for c in FACT_COLUMNS])
 
 
-def build_joined_orders(t: Tables, start=BASELINE_START, end=BASELINE_END) -> DataFrame:
+def build_joined_orders(t: Tables, start=BASELINE_START, end=BASELINE_END, comment_text: bool = True) -> DataFrame:
     """Every column of the windowed order join, before the category filter.
 
     Items, orders, customers, products, reviews and sellers under their source
     names (join keys once), plus the derived fact columns.  Products without
     a category or translation are kept, so column fill rates can be profiled
-    the way the raw join would show them.
+    the way the raw join would show them.  Counting nulls needs no
+    ``comment_text``; see `distinct_reviews`.
     """
     order_cust = _order_customers(t, filter_purchase_window(t.purchase_orders, start, end), None, all_columns=True)
     items = distinct_rows(t.order_items)
-    reviews = distinct_reviews(t.order_reviews)
+    reviews = distinct_reviews(t.order_reviews, comment_text)
     payments = payments_per_order(t.order_payments)
     lookup = t.category_translation.select(
         "product_category_name", F.col("product_category_name_english").alias("category")

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from shopseg.operators import clustering as CL
 from shopseg.operators import facts as FA
+from shopseg.operators import features as FE
 from shopseg.operators import profiling as PR
 from shopseg.operators import regression as RE
-from shopseg.plans import backtest, features, modelling, quality, regression, storage
+from shopseg.plans import backtest, features, modelling, quality, regression, segments, storage
 from shopseg.sources import storage as ST
 from shopseg.sources.schemas import SOURCE_SCHEMAS
 from shopseg.sources.tables import csv_scan, load_tables, read_table
@@ -129,6 +130,39 @@ def test_approximate_jobs_stay_within_their_bounds(spark, small_dir):
     assert quality.approx_iqr_outliers(spark, small_dir).count() == pytest.approx(outside, abs=0.01 * len(prices) + 1)
 
 
+def test_spend_quantiles_stay_within_their_ranks(spark, small_dir):
+    spent: dict = {}
+    for r in features.customer_features(spark, small_dir).where("customer_state is not null").collect():
+        spent.setdefault(r.customer_state, []).append(float(r.total_spent))
+    rows = quality.approx_spend_quantiles(spark, small_dir).collect()
+    assert {r.customer_state: r.persons for r in rows} == {s: len(v) for s, v in spent.items()}
+    for r in rows:
+        values, slack = np.sort(spent[r.customer_state]), max(1, 0.01 * r.persons)
+        for share, value in ((0.5, r.p50), (0.9, r.p90)):
+            low, high = (np.searchsorted(values, value, side=s) for s in ("left", "right"))
+            assert high > low, "a value of the state itself"
+            assert low + 1 - slack <= share * r.persons <= high + slack
+
+
+def test_feature_matrix_holds_standardised_features_and_their_scores(spark, small_dir):
+    rows = modelling.customer_feature_matrix(spark, small_dir).toPandas()
+    assert len(rows) == rows["customer_unique_id"].nunique() == features.customer_features(spark, small_dir).count()
+    scaled = rows[FE.SCALED_FEATURES].astype(float)
+    assert np.allclose(scaled.mean(), 0, atol=1e-6)
+    assert (rows.filter(regex="^x0_").sum(axis=1) == 1).all()
+    scores = rows.filter(regex="^pca_").astype(float).to_numpy()
+    inputs = rows.drop(columns=["customer_unique_id", "customer_state"], errors="ignore").filter(regex="^(?!pca_)").select_dtypes("number").astype(float)
+    assert scores.var(axis=0).sum() > 0.95 * inputs.to_numpy().var(axis=0).sum()
+    together = np.atleast_2d(np.cov(scores.T))
+    assert np.allclose(together - np.diag(np.diag(together)), 0, atol=1e-6)
+
+
+def test_segmentation_places_every_person_once(spark, small_dir):
+    rows = segments.kmeans_segmentation(spark, small_dir, ks=[2, 3, 4, 5]).toPandas()
+    assert len(rows) == rows["customer_unique_id"].nunique() == features.customer_features(spark, small_dir).count()
+    assert rows["k"].nunique() == 1 and set(rows["segment"]) == set(range(rows["k"].iloc[0]))
+
+
 def test_loadings_and_plane_match_numpy(spark, small_dir):
     m = modelling._matrix(load_tables(spark, small_dir))
     x = np.array([[float(r[c] or 0) for c in m.columns] for r in m.rows.collect()])
