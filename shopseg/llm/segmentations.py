@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 from shopseg.llm.common import pick, read_documents, text_blocks, texts_of
 
 SAMPLES = 2
-#: Steps remembered by a Python worker, about 32 bytes each; beyond it the memory starts afresh.
-REMEMBERED_STEPS = 3_000_000
+#: Text segmented at a time: a block takes some hundred times its size while its words are learnt.
+SEGMENTED_BYTES = 512 << 10
+#: Steps remembered by a task, about 32 bytes each; beyond it the memory starts afresh.
+REMEMBERED_STEPS = 1_500_000
 BLANK = "▁"
 #: Log-probability of a byte of a character that no piece covers, below the rarest piece.
 UNKNOWN_PENALTY = 10.0
@@ -378,7 +380,7 @@ def sample_segmentations(
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = lattice_of(model)
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, size=SEGMENTED_BYTES):
             found = sample_block(lattice, texts_of(block), block.column("noise").to_pylist(), samples)
             owner = np.repeat(np.arange(len(found)), [len(f) for f in found])
             flat = [x for f in found for x in f]
@@ -389,6 +391,8 @@ def sample_segmentations(
                 pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(np.concatenate([ids for ids, _, _ in flat]), pa.int32())),
                 pa.array([p for _, p, _ in flat], pa.float64()), pa.array([q for _, _, q in flat], pa.float64()),
             ], names=["key", "sample", "ids", "log_prob", "inclusion"])
+        # The Python worker lives on between tasks, of other jobs too.
+        lattice.clear()
 
     rows = pick(docs, key=key, text=text)
     kind = rows.schema["key"].dataType.simpleString()
