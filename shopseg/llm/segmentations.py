@@ -14,9 +14,11 @@ from __future__ import annotations
 import heapq
 import math
 import os
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,7 @@ from shopseg.llm.common import pick, read_documents, text_blocks, texts_of
 
 SAMPLES = 2
 #: Text segmented at a time: a block takes some hundred times its size while its words are learnt.
-SEGMENTED_BYTES = 512 << 10
+SEGMENTED_BYTES = 1 << 20
 #: Steps remembered by a task, about 32 bytes each; beyond it the memory starts afresh.
 REMEMBERED_STEPS = 1_500_000
 BLANK = "▁"
@@ -126,14 +128,16 @@ class Lattice:
         self.clear()
 
     def clear(self) -> None:
-        self.number: dict[str, int] = {}
+        #: Units are numbered in the order in which they are first asked for.
+        self.number: dict[str, int] = defaultdict(count().__next__)
         #: First step of each unit, and of each position in ascending order.
         self.starts, self.firsts = np.zeros(0, np.int32), np.zeros(0, np.int32)
         self.chance, self.log_share, self.log_left = (np.zeros(0) for _ in range(3))
         self.then, self.ids = np.zeros(0, np.int32), np.zeros(0, np.int32)
 
-    def learn(self, units: list[str]) -> None:
-        """Add units that are not known yet."""
+    def learn(self) -> None:
+        """Add the steps of all units numbered since the last time."""
+        units = list(islice(self.number, len(self.starts), None))
         if not units:
             return
         pieces, known_steps = self.pieces, len(self.then)
@@ -193,7 +197,6 @@ class Lattice:
         with np.errstate(divide="ignore"):
             log_share, log_left = np.log(share), np.log(np.where(share > 0.5, rest, 1 - share))
         then = np.where(target < ends, -1, known_steps + firsts[np.maximum(target - ends, 0)])
-        self.number.update(zip(units, range(len(self.number), len(self.number) + len(units))))
         for name, more in {
             "starts": known_steps + firsts[rank[begins] - ends], "firsts": known_steps + firsts, "chance": chance,
             "log_share": log_share, "log_left": log_left, "then": then, "ids": ids,
@@ -314,13 +317,13 @@ class Search:
 
 def sample_block(lattice: Lattice, texts: list[str], keys: list[int], samples: int) -> list[list[tuple[np.ndarray, float, float]]]:
     """For each text up to ``samples`` different segmentations: ids, log-probability and inclusion probability."""
-    split = [lattice.pieces.units(t) if t else [] for t in texts]
     if len(lattice.then) > REMEMBERED_STEPS:
         lattice.clear()
-    lattice.learn(list(set().union(*split).difference(lattice.number)))
+    split = [np.fromiter(map(lattice.number.__getitem__, lattice.pieces.units(t) if t else []), np.int32) for t in texts]
+    lattice.learn()
     numbers = np.array(keys, np.uint64)
     luck = noise(numbers[:, None, None], np.arange(samples)[:, None], np.arange(4)).tolist()
-    searches = [Search(lattice, np.fromiter(map(lattice.number.__getitem__, units), np.int32, len(units)), own) for units, own in zip(split, luck)]
+    searches = [Search(lattice, units, own) for units, own in zip(split, luck)]
     going = [i for i, s in enumerate(searches) if len(s.units)]
     for turn in range(samples):
         starts = {i: begin for i in going if (begin := searches[i].next_starts()) is not None}

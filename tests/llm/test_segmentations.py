@@ -61,8 +61,9 @@ def test_samples_follow_their_probabilities(pieces):
 
 def test_units_have_all_probability(pieces):
     lattice = Lattice(pieces)
-    lattice.learn(["▁some", "▁▁words", "▁日本\n"])
-    lattice.learn(["x" * 3000])
+    for units in (["▁some", "▁▁words", "▁日本\n"], ["x" * 3000, "▁some"]):
+        assert [lattice.number[u] for u in units] == [list(lattice.number).index(u) for u in units]
+        lattice.learn()
     share = np.exp(lattice.log_share)
     assert len(lattice.firsts) == 5 + 7 + 4 + 3000
     assert np.allclose(np.add.reduceat(share, lattice.firsts), 1)
