@@ -18,7 +18,7 @@ from shopseg.operators import features as FE
 from shopseg.operators import metrics as ME
 from shopseg.plans.features import build_customer_features, features_cte
 from shopseg.plans.modelling import build_feature_matrix, scaled_features
-from shopseg.sources.storage import materialize
+from shopseg.sources.storage import materialize, table_location, write_version
 from shopseg.sources.tables import Tables, load_tables
 
 PERSON = FE.PERSON
@@ -76,6 +76,25 @@ def kmeans_segments(spark: SparkSession, data_dir: str, k: int = SEGMENTS, seed:
     return kmeans_labels(features, k, seed)
 
 
+def segment_rescoring(
+    spark: SparkSession, data_dir: str, start="2018-01-01 00:00:00", end="2018-10-31 23:59:59", location: str | None = None
+) -> DataFrame:
+    """Segments of the baseline persons, and of all who bought in ``[start, end]``, without a new fit.
+
+    The baseline's scaling and segment means are stored as a new version of
+    the model table; later persons are scored from what is stored.
+    """
+    t = load_tables(spark, data_dir)
+    baseline = materialize(build_customer_features(t))
+    labels = materialize(kmeans_labels(baseline))
+    base = table_location(spark, "segment_model", location, scope=data_dir)
+    model = spark.read.parquet(write_version(CL.segment_model(baseline, labels, PERSON, FE.SCALED_FEATURES), base))
+    current = CL.score_segments(build_customer_features(t, start, end), model, PERSON, FE.SCALED_FEATURES)
+    return labels.withColumnRenamed("segment", "baseline_segment").join(
+        current.withColumnRenamed("segment", "current_segment"), PERSON, "full"
+    )
+
+
 def kmeans_elbow(spark: SparkSession, data_dir: str, ks: list[int] | None = None, seed: int = 42) -> DataFrame:
     """Distortion of k-means for each candidate k on the standardised features, with the knee flagged."""
     features = materialize(build_customer_features(load_tables(spark, data_dir)))

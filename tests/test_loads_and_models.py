@@ -186,3 +186,20 @@ def test_columns_are_chosen_and_timestamps_parsed(spark):
     assert PR.drop_sparse_columns(parsed).columns == ["at"]
     with pytest.raises(ValueError, match="repeated"):
         FA.require_unique_keys(df.union(df), "other", "made-up lookup")
+
+
+def test_later_persons_are_scored_by_the_stored_segments(spark, small_dir, tmp_path):
+    """Each gets the nearest baseline mean, with the baseline's scaling; all persons of both windows have a row."""
+    cols = FE.SCALED_FEATURES
+    found = segments.segment_rescoring(spark, small_dir, location=str(tmp_path / "model")).toPandas().set_index(FE.PERSON)
+    t = load_tables(spark, small_dir)
+    old = features.build_customer_features(t).toPandas().set_index(FE.PERSON)[cols].astype(float)
+    new = features.build_customer_features(t, "2018-01-01 00:00:00", "2018-10-31 23:59:59").toPandas().set_index(FE.PERSON)[cols].astype(float)
+    assert found.index.is_unique and set(found.index) == set(old.index) | set(new.index)
+    assert set(found.index[found.baseline_segment.notna()]) == set(old.index)
+    scale = lambda x: ((x - old.mean()) / old.std(ddof=0).replace(0, np.inf)).fillna(0)
+    centres = scale(old).groupby(found.baseline_segment.loc[old.index]).mean()
+    away = ((scale(new).to_numpy()[:, None] - centres.to_numpy()[None]) ** 2).sum(axis=2)
+    got = found.current_segment.loc[new.index].astype(int).to_numpy()
+    assert np.allclose(away[np.arange(len(got)), got], away.min(axis=1))
+    assert found.current_segment.drop(new.index).isna().all()
