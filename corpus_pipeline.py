@@ -43,13 +43,13 @@ def blank_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in the order of the mix."""
-    return mixing_order(docs).orderBy("slot", "place").drop("slot", "place")
+    """Put the documents in the order of the mix, which ``slot`` and ``place`` keep for later readers."""
+    return mixing_order(docs).orderBy("slot", "place")
 
 
 def segment(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Two random segmentations of each document as piece ids."""
-    return sample_segmentations(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    """Two random segmentations of each document as piece ids, with the document's ``slot`` and ``place`` in the mix."""
+    return sample_segmentations(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), carried=("slot", "place"))
 
 
 STAGES = [

@@ -15,7 +15,7 @@ import heapq
 import math
 import os
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import count, islice
@@ -370,13 +370,13 @@ def lattice_of(path: str) -> Lattice:
 
 
 def sample_segmentations(
-    docs: DataFrame, model: str, samples: int = SAMPLES, seed: int = 42, key: str = "doc_id", text: str = "text"
+    docs: DataFrame, model: str, samples: int = SAMPLES, seed: int = 42, key: str = "doc_id", text: str = "text", carried: Sequence[str] = ()
 ) -> DataFrame:
     """Different random segmentations of every row's whole text.
 
     Returns ``key``, ``sample`` (0, 1, ... from the largest noisy log-probability
     down), ``ids``, ``log_prob`` and ``inclusion``, the probability of being among
-    the samples.  The noise depends on ``seed`` and the row's key, so equal rows get
+    the samples, then the columns named in ``carried``.  The noise depends on ``seed`` and the row's key, so equal rows get
     equal samples.  A text with fewer segmentations than ``samples`` gives them all.
     A null or empty text has one segmentation, without pieces.
     """
@@ -393,15 +393,18 @@ def sample_segmentations(
                 pa.array([i for f in found for i in range(len(f))], pa.int32()),
                 pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(np.concatenate([ids for ids, _, _ in flat]), pa.int32())),
                 pa.array([p for _, p, _ in flat], pa.float64()), pa.array([q for _, _, q in flat], pa.float64()),
-            ], names=["key", "sample", "ids", "log_prob", "inclusion"])
+                *[block.column(c).take(pa.array(owner)) for c in others],
+            ], names=["key", "sample", "ids", "log_prob", "inclusion", *others])
         # The Python worker lives on between tasks, of other jobs too.
         lattice.clear()
 
-    rows = pick(docs, key=key, text=text)
+    others = {f"carried_{i}": name for i, name in enumerate(carried)}
+    rows = pick(docs, key=key, text=text, **others)
     kind = rows.schema["key"].dataType.simpleString()
+    types = "".join(f", {c} {rows.schema[c].dataType.simpleString()}" for c in others)
     rows = rows.withColumn("noise", F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.coalesce(F.col("key").cast("string"), F.lit("null"))), 1))
-    out = rows.mapInArrow(segment, f"key {kind}, sample int, ids array<int>, log_prob double, inclusion double")
-    return out.withColumnRenamed("key", key)
+    out = rows.mapInArrow(segment, f"key {kind}, sample int, ids array<int>, log_prob double, inclusion double{types}")
+    return out.withColumnsRenamed({"key": key} | others)
 
 
 def decode(segmented: DataFrame, model: str, ids: str = "ids") -> DataFrame:
