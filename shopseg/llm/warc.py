@@ -28,7 +28,7 @@ from shopseg.llm.common import open_store, pick, shared_folder, text_blocks, tex
 from shopseg.sources.storage import materialize
 
 MAGIC = b"WARC/1.1\r\n"
-#: Bytes of a file that one task reads, and how far a record's header may reach.
+#: Bytes of a file that one task reads, and those read for a record's header at first; a longer one is read on.
 PART_BYTES = 16 << 20
 HEADER_BYTES = 64 << 10
 END = b"\r\n\r\n"
@@ -109,10 +109,16 @@ def candidates(data: bytes, at: int, size: int) -> tuple[np.ndarray, np.ndarray]
     """Offsets in the file of what looks like a record's start in the first ``size`` bytes, and of the records that would follow."""
     starts, nexts = [], []
     found = data.find(MAGIC)
+    head, length = data.find(END), LENGTH.search(data)
     while 0 <= found < size:
-        head = data.find(END, found, found + HEADER_BYTES)
-        length = LENGTH.search(data, found, head + 2) if head >= 0 else None
-        if length:
+        # Both stay the next ones until passed, so that a long text is searched once.
+        if 0 <= head < found:
+            head = data.find(END, found)
+        if length and length.start() < found:
+            length = LENGTH.search(data, found)
+        if head < 0 or not length:
+            break
+        if length.end() <= head + 2:
             starts.append(at + found)
             nexts.append(at + head + 2 * len(END) + int(length[1]))
         found = data.find(MAGIC, found + 1)
@@ -131,8 +137,13 @@ def _jump(starts: np.ndarray, nexts: np.ndarray, end: int) -> np.ndarray:
 
 
 def _read(store: fs.FileSystem, path: str, at: int, size: int) -> bytes:
+    """A part of a file and some more, at least to the end of the last header that may start in it."""
     with store.open_input_file(path) as file:
-        return file.read_at(min(size, file.size() - at), at)
+        data = file.read_at(min(size + HEADER_BYTES, file.size() - at), at)
+        last = data.rfind(MAGIC, 0, size + len(MAGIC) - 1)
+        while last >= 0 and data.find(END, last) < 0 and at + len(data) < file.size():
+            data = file.read_at(min(2 * len(data), file.size() - at), at)
+        return data
 
 
 def file_parts(spark: SparkSession, folder: str, part_bytes: int = PART_BYTES) -> DataFrame:
@@ -143,17 +154,21 @@ def file_parts(spark: SparkSession, folder: str, part_bytes: int = PART_BYTES) -
 
 
 def part_entries(spark: SparkSession, folder: str, part_bytes: int = PART_BYTES) -> DataFrame:
-    """``file`` and ``entry``: the first true record of each part that has one."""
+    """``file`` and ``entry``: the first true record of each part that has one.
+
+    Raises an error if a file's records don't end where the file does.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = open_store(folder)
         for row in (r for batch in batches for r in batch.to_pylist()):
-            data = _read(store, f"{root}/{row['file']}", row["at"], part_bytes + HEADER_BYTES)
+            data = _read(store, f"{root}/{row['file']}", row["at"], part_bytes)
             starts, nexts = candidates(data, row["at"], part_bytes)
             leaves = _jump(starts, nexts, min(row["at"] + part_bytes, row["size"]))
             yield pa.RecordBatch.from_pydict({"file": pa.array([row["file"]] * len(starts), pa.string()), "start": starts, "leaves": leaves})
 
     steps = materialize(file_parts(spark, folder, part_bytes).mapInArrow(scan, "file string, start long, leaves long"), "warc_steps")
+    single = steps
     reached = steps.where("start = 0").select("file", F.col("start").alias("entry"))
     n_reached = -1
     while True:
@@ -162,10 +177,15 @@ def part_entries(spark: SparkSession, folder: str, part_bytes: int = PART_BYTES)
         ahead = ahead.join(steps.select("file", F.col("start").alias("entry")), ["file", "entry"], "left_semi")
         reached = materialize(reached.unionByName(ahead).distinct(), "warc_entries")
         if n_reached == (n_reached := reached.count()):
-            return reached
+            break
         then = steps.select(F.col("file").alias("f"), F.col("start").alias("s"), F.col("leaves").alias("then"))
         longer = steps.join(then, (F.col("file") == F.col("f")) & (F.col("leaves") == F.col("s")))
         steps = materialize(steps.join(longer.select("file", "start", "then"), ["file", "start"], "left").select("file", "start", F.coalesce("then", "leaves").alias("leaves")), "warc_steps")
+    ends = single.join(reached.withColumnRenamed("entry", "start"), ["file", "start"]).groupBy("file").agg(F.max("leaves").alias("end"))
+    broken = spark.read.parquet(f"{folder}/index").join(ends, "file", "left").where(~F.col("end").eqNullSafe(F.col("size"))).first()
+    if broken:
+        raise ValueError(f"{folder}/{broken['file']}: the records end at byte {broken['end']} of {broken['size']}")
+    return reached
 
 
 def read_warc(spark: SparkSession, folder: str, part_bytes: int = PART_BYTES, with_payload: bool = True) -> DataFrame:
@@ -207,7 +227,10 @@ def read_warc(spark: SparkSession, folder: str, part_bytes: int = PART_BYTES, wi
                 first = at
                 while at < end:
                     data = bytes(buffer[at - first : at - first + HEADER_BYTES])
-                    head = data.index(END)
+                    while (head := data.find(END)) < 0:
+                        if at + len(data) >= row["size"]:
+                            raise ValueError(f"{row['file']}: the header at byte {at} has no end")
+                        data = file.read_at(min(2 * len(data), row["size"] - at), at)
                     size = int(LENGTH.search(data, 0, head + 2)[1])
                     begin = at + head + len(END)
                     block = bytes(buffer[begin - first : begin - first + size])

@@ -29,6 +29,26 @@ def test_round_trip(spark, part_bytes):
             assert (r.record_type, r.refers_to, r.payload) == ("revisit", first[text], None)
 
 
+@pytest.mark.parametrize("part_bytes", [50_000, 1 << 24])
+def test_headers_of_any_length(spark, part_bytes):
+    # Made-up pages; the first and the fourth have very long addresses.
+    rows = [(i, f"http://e.com/{i}{'u' * (200_000 if i in (0, 3) else 9)}", f"page {i}") for i in range(6)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    found = read_warc(spark, write_warc(pages), part_bytes).collect()
+    assert sorted((r.key, r.url, r.payload.decode()) for r in found) == rows
+
+
+def test_a_broken_chain_is_an_error(spark, tmp_path):
+    pages = spark.createDataFrame([(i, "u", f"page {i}") for i in range(9)], "page_id long, url string, html string").coalesce(1)
+    folder = write_warc(pages, str(tmp_path / "pages"))
+    file = next((tmp_path / "pages").glob("*.warc"))
+    # Deliberately damaged for the test: the fifth record no longer starts like one.
+    parts = file.read_bytes().split(b"WARC/1.1\r\n")
+    file.write_bytes(b"WARC/1.1\r\n".join(parts[:5]) + b"WARC/9.9\r\n" + b"WARC/1.1\r\n".join(parts[5:]))
+    with pytest.raises(ValueError, match="the records end at byte"):
+        read_warc(spark, folder, 700)
+
+
 def test_small_payloads_are_all_responses(spark):
     pages = spark.createDataFrame([(1, "u", "same"), (2, "u", "same"), (3, "u", "longer same"), (4, "u", "longer same")], "page_id long, url string, html string")
     found = {r.key: r.record_type for r in read_warc(spark, write_warc(pages, least_bytes=5)).collect()}
