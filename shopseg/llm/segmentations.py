@@ -11,6 +11,7 @@ a set draws its best segmentation and leaves two smaller sets with new bounds.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import math
 import os
@@ -94,6 +95,19 @@ class Pieces:
             self.node_id[nodes[names[i]]] = i
             self.node_score[nodes[names[i]]] = score
         self.joined = any(BLANK in name.lstrip(BLANK) for name in names.values())
+        bytes_of = {int(i): bytes([b]) for b, i in enumerate(self.byte_ids) if self.model.is_byte(int(i))}
+        bytes_of |= {i: name.replace(BLANK, " ").encode() for i, name in names.items()}
+        bytes_of |= {i: self.model.decode([i]).encode() for i in range(n) if self.model.is_unknown(i)}
+        self.spelled = pa.array([bytes_of.get(i, b"") for i in range(n)], pa.large_binary())
+
+    def decode(self, ids: list[np.ndarray]) -> list[bytes]:
+        """The UTF-8 text of each list of ids, without the blank that every segmented text gets in front."""
+        if not ids:
+            return []
+        spelled = self.spelled.take(pa.array(np.concatenate(ids), pa.int32()))
+        offsets, data = np.frombuffer(spelled.buffers()[1], np.int64), (spelled.buffers()[2] or pa.py_buffer(b"")).to_pybytes()
+        cuts = offsets[np.cumsum([0, *map(len, ids)])].tolist() if len(spelled) else [0] * (len(ids) + 1)
+        return [data[a + data.startswith(b" ", a, b) : b] for a, b in zip(cuts, cuts[1:])]
 
     def units(self, text: str) -> list[str]:
         """The text in parts that no piece joins: words, each with its blanks before it."""
@@ -376,7 +390,9 @@ def sample_segmentations(
 
     Returns ``key``, ``sample`` (0, 1, ... from the largest noisy log-probability
     down), ``ids``, ``log_prob`` and ``inclusion``, the probability of being among
-    the samples, then the columns named in ``carried``.  The noise depends on ``seed`` and the row's key, so equal rows get
+    the samples.  Every sample is decoded again: ``decoded_sha256`` is the digest of
+    that text, and ``round_trip`` tells whether it equals the row's.  The columns
+    named in ``carried`` follow.  The noise depends on ``seed`` and the row's key, so equal rows get
     equal samples.  A text with fewer segmentations than ``samples`` gives them all.
     A null or empty text has one segmentation, without pieces.
     """
@@ -384,17 +400,20 @@ def sample_segmentations(
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = lattice_of(model)
         for block in text_blocks(batches, size=SEGMENTED_BYTES):
-            found = sample_block(lattice, texts_of(block), block.column("noise").to_pylist(), samples)
+            texts = texts_of(block)
+            found = sample_block(lattice, texts, block.column("noise").to_pylist(), samples)
             owner = np.repeat(np.arange(len(found)), [len(f) for f in found])
             flat = [x for f in found for x in f]
             cuts = np.cumsum([0, *[len(ids) for ids, _, _ in flat]])
+            decoded = lattice.pieces.decode([ids for ids, _, _ in flat])
             yield pa.RecordBatch.from_arrays([
                 block.column("key").take(pa.array(owner)),
                 pa.array([i for f in found for i in range(len(f))], pa.int32()),
                 pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(np.concatenate([ids for ids, _, _ in flat]), pa.int32())),
                 pa.array([p for _, p, _ in flat], pa.float64()), pa.array([q for _, _, q in flat], pa.float64()),
+                pa.array([hashlib.sha256(d).hexdigest() for d in decoded], pa.string()), pa.array([d == texts[i].encode() for i, d in zip(owner, decoded)], pa.bool_()),
                 *[block.column(c).take(pa.array(owner)) for c in others],
-            ], names=["key", "sample", "ids", "log_prob", "inclusion", *others])
+            ], names=["key", "sample", "ids", "log_prob", "inclusion", "decoded_sha256", "round_trip", *others])
         # The Python worker lives on between tasks, of other jobs too.
         lattice.clear()
 
@@ -403,7 +422,9 @@ def sample_segmentations(
     kind = rows.schema["key"].dataType.simpleString()
     types = "".join(f", {c} {rows.schema[c].dataType.simpleString()}" for c in others)
     rows = rows.withColumn("noise", F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.coalesce(F.col("key").cast("string"), F.lit("null"))), 1))
-    out = rows.mapInArrow(segment, f"key {kind}, sample int, ids array<int>, log_prob double, inclusion double{types}")
+    out = rows.mapInArrow(
+        segment, f"key {kind}, sample int, ids array<int>, log_prob double, inclusion double, decoded_sha256 string, round_trip boolean{types}"
+    )
     return out.withColumnsRenamed({"key": key} | others)
 
 
@@ -424,6 +445,6 @@ def decode(segmented: DataFrame, model: str, ids: str = "ids") -> DataFrame:
 
 
 def document_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Two different random segmentations of every document."""
+    """Two different random segmentations of every document, each decoded and compared with its text."""
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return sample_segmentations(read_documents(spark, data_dir), model)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections import Counter
 
@@ -70,6 +71,22 @@ def test_units_have_all_probability(pieces):
     assert np.allclose(share + np.exp(lattice.log_left), 1)
 
 
+def test_every_sample_is_decoded_and_compared(spark, model):
+    # The last text holds the sign that stands for a blank in pieces, so it decodes to another text.
+    texts = ["Two  words\n\nand é 日本 𝄞 ", None, "", " ", "a", "one▁two"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in decode(sample_segmentations(docs, model), model).collect():
+        assert r.decoded_sha256 == hashlib.sha256(r.decoded.encode()).hexdigest()
+        assert r.round_trip == (r.decoded == (texts[r.doc_id] or "")) == (r.doc_id != 5)
+
+
+def test_decoding_equals_the_models(pieces):
+    chance = np.random.default_rng(3)
+    words = [i for i in range(pieces.model.get_piece_size()) if not (pieces.model.is_byte(i) or pieces.model.is_control(i) or pieces.model.is_unknown(i))]
+    ids = [chance.choice(words, n).astype(np.int32) for n in (0, 1, 2, 50, 0, 3000)] + [pieces.byte_ids[list("é日𝄞".encode())]]
+    assert [d.decode() for d in pieces.decode(ids)] == [pieces.model.decode(x.tolist()) for x in ids]
+
+
 def test_round_trip_and_odd_rows(spark, model):
     texts = ["Two  words\n\nand é 日本 𝄞 ", None, "", " ", "a", "again and again " * 2000, "z" * 50000, "Two  words\n\nand é 日本 𝄞 "]
     rows = [(i if i < 7 else 0, t, "made-up", 1) for i, t in enumerate(texts)] + [(None, "no key", "x", 2)]
