@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ SAMPLE_CHARS = 40_000
 CHARS_PER_DOCUMENT = 400
 #: A text is parsed in pieces of this many characters, each of which starts a phrase.
 PIECE = 512
-#: Letters with a column of their own in the automata; rarer ones match nothing.
+#: Letters with a column of their own in the automata; steps by rarer ones are looked up in a list.
 LETTERS = 62
 UNKNOWN = "und"
 
@@ -69,14 +70,20 @@ class Languages:
     """Automata of all languages in one table.
 
     Row ``s``, column ``c``: twice the state after letter ``c`` in state ``s``, plus
-    one if a new phrase starts with that letter.  The last two columns stand for
-    a letter no sample has, and for the padding after a piece's end.
+    one if a new phrase starts with that letter.  The last column stands for a
+    letter no sample has.  The samples' rarer letters are numbered on from there:
+    ``rare_keys`` has their steps' states and letters in ascending order,
+    ``rare_steps`` where they lead, and ``restarts`` the step of each language and
+    rare letter that starts a new phrase.
     """
 
     names: list[str]
     letters: str
     table: np.ndarray
     roots: np.ndarray
+    rare_keys: np.ndarray
+    rare_steps: np.ndarray
+    restarts: np.ndarray
 
     @classmethod
     def learn(cls, samples: dict[str, str]) -> Languages:
@@ -85,33 +92,47 @@ class Languages:
         for text in samples.values():
             for letter in set(text):
                 counts[letter] = counts.get(letter, 0) + text.count(letter)
-        letters = "".join(sorted(sorted(counts, key=lambda c: (-counts[c], c))[:LETTERS]))
+        letters = "".join(sorted(counts, key=lambda c: (-counts[c], c)))
+        common = min(LETTERS, len(letters))
+        number = {c: i + (i >= common) for i, c in enumerate(letters)}
         tables, roots, size = [], [], 0
+        rare, restarts = {np.iinfo(np.int64).max: 0}, []
         for name in names:
             automaton = suffix_automaton(samples[name])
-            table = np.full((len(automaton), len(letters) + 2), -1, np.int64)
+            table = np.full((len(automaton), common + 1), -1, np.int64)
+            restarts.append(np.full(len(letters) - common, 2 * size + 1, np.int32))
             for state, step in enumerate(automaton):
                 for letter, target in step.items():
-                    if (column := letters.find(letter)) >= 0:
+                    if (column := number[letter]) < common:
                         table[state, column] = 2 * (target + size)
+                        continue
+                    rare[(state + size) * (len(letters) + 1) + column] = 2 * (target + size)
+                    if state == 0:
+                        restarts[-1][column - common - 1] = 2 * (target + size) + 1
             # Without a transition a phrase ends here and the letter starts the next one.
             restart = np.where(table[0] >= 0, table[0], 2 * size) + 1
-            table = np.where(table >= 0, table, restart)
-            table[:, -1] = 2 * (np.arange(len(automaton)) + size)
-            tables.append(table.astype(np.int32))
+            tables.append(np.where(table >= 0, table, restart).astype(np.int32))
             roots.append(size)
             size += len(automaton)
-        return cls(names, letters, np.concatenate(tables), np.array(roots))
+        keys = np.array(sorted(rare), np.int64)
+        steps = np.array([rare[k] for k in keys.tolist()], np.int32)
+        return cls(names, letters, np.concatenate(tables), np.array(roots), keys, steps, np.stack(restarts))
+
+    def _rare(self, state: np.ndarray, letter: np.ndarray) -> np.ndarray:
+        """Steps of all languages from their states by rare letters."""
+        wanted = state.astype(np.int64) * (len(self.letters) + 1) + letter
+        place = np.searchsorted(self.rare_keys, wanted)
+        return np.where(self.rare_keys[place] == wanted, self.rare_steps[place], self.restarts[:, letter - self.table.shape[1]])
 
     def phrases(self, texts: list[str]) -> np.ndarray:
         """Phrases that each prepared text takes in each language."""
-        codes = np.full(0x3000, len(self.letters), np.uint8)
-        codes[[ord(c) for c in self.letters if ord(c) < len(codes)]] = [i for i, c in enumerate(self.letters) if ord(c) < len(codes)]
+        width = self.table.shape[1]
+        codes = np.full(0x110000, width - 1, np.int32)
+        codes[[ord(c) for c in self.letters]] = [i + (i >= width - 1) for i in range(len(self.letters))]
         points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), "<u4")
-        column = np.where(points < len(codes), codes[np.minimum(points, len(codes) - 1)], len(self.letters)).astype(np.uint8)
-        for i, letter in enumerate(self.letters):
-            if ord(letter) >= len(codes):
-                column[points == ord(letter)] = i
+        letter = codes[points]
+        column = np.minimum(letter, width - 1).astype(np.uint8)
+        any_rare = bool((letter >= width).any())
         lengths = np.array([len(t) for t in texts], np.int64)
         n_pieces = -(-lengths // PIECE)
         owner = np.repeat(np.arange(len(texts)), n_pieces)
@@ -121,7 +142,6 @@ class Languages:
         sizes = np.minimum(PIECE, np.repeat(lengths, n_pieces) - number * PIECE)
         longest = np.argsort(-sizes, kind="stable")
         starts, sizes, owner = starts[longest], sizes[longest], owner[longest]
-        width = self.table.shape[1]
         flat = self.table.ravel()
         state = np.tile(self.roots[:, None], len(starts))
         found = np.ones(state.shape, np.int32)
@@ -129,6 +149,8 @@ class Languages:
         for i in range(int(sizes[0]) if len(sizes) else 0):
             n = going[i]
             step = flat[state[:, :n] * width + column[starts[:n] + i]]
+            if any_rare and len(rare := np.flatnonzero(letter[starts[:n] + i] >= width)):
+                step[:, rare] = self._rare(state[:, rare], letter[starts[rare] + i])
             found[:, :n] += step & 1
             state[:, :n] = step >> 1
         return np.stack([np.bincount(owner, weights=f, minlength=len(texts)) for f in found], axis=1)
@@ -138,20 +160,30 @@ def learn_languages(labelled: DataFrame) -> Languages:
     """Automata from columns ``key``, ``text`` and ``lang``.
 
     For each language, the starts of documents in the order of their keys' hashes,
-    until `SAMPLE_CHARS` are reached.  That bounds what comes to the driver.
+    until `SAMPLE_CHARS` are reached or the language has no more.  That bounds what
+    comes to the driver, as every document taken has a letter at least.  Languages
+    of short documents take further passes, each over four times as many.
     """
-    n = -(-SAMPLE_CHARS // CHARS_PER_DOCUMENT)
-    usable = labelled.where("lang is not null and text is not null").select(
+    usable = labelled.where("lang is not null").select(
         "lang", F.xxhash64(F.col("key").cast("string")).alias("turn"), F.substring("text", 1, 2 * CHARS_PER_DOCUMENT).alias("text")
-    )
-    first = usable.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("turn", "text"))).where(F.col("n") <= 2 * n)
+    ).where(F.col("text").rlike(r"\p{L}"))
     samples: dict[str, str] = {}
-    for row in first.orderBy("lang", "n").collect():
-        known = samples.get(row.lang, "")
-        new = prepared(row.text)[:CHARS_PER_DOCUMENT]
-        if new and len(known) < SAMPLE_CHARS:
-            samples[row.lang] = f"{known} {new}" if known else f" {new}"
-    return Languages.learn(samples) if samples else Languages([], "", np.zeros((1, 2), np.int32), np.zeros(0, np.int64))
+    most, going = 2 * -(-SAMPLE_CHARS // CHARS_PER_DOCUMENT), True
+    while going:
+        first = usable.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("turn", "text"))).where(F.col("n") <= most)
+        going = []
+        for lang, rows in groupby(first.orderBy("lang", "n").collect(), key=lambda r: r.lang):
+            known, n = "", 0
+            for n, row in enumerate(rows, 1):
+                if len(known) < SAMPLE_CHARS and (new := prepared(row.text)[:CHARS_PER_DOCUMENT]):
+                    known += f" {new}"
+            if known:
+                samples[lang] = known
+            if len(known) < SAMPLE_CHARS and n == most:
+                going.append(lang)
+        usable, most = usable.where(F.col("lang").isin(going)), 4 * most
+    none = np.zeros(0, np.int64)
+    return Languages.learn(samples) if samples else Languages([], "", np.zeros((1, 1), np.int32), none, none, none, none)
 
 
 def identify_languages(docs: DataFrame, languages: Languages, key: str = "doc_id", text: str = "text") -> DataFrame:
