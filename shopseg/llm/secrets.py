@@ -3,8 +3,9 @@
 A task finds two things in each text: what fixed patterns report (an assigned
 password or key, an access key id, a long hexadecimal number), and further
 candidates, long mixed runs of letters and digits.  The whole corpus then
-decides on the candidates: a value that many repositories and owners share is
-an example people copied, one that only a single owner has looks live.
+decides on the candidates: a value that many repositories of many owners share is
+an example people copied, any other looks live.  A passage that was copied as a
+whole, with its document or alone, counts once, wherever its copies are.
 """
 
 from __future__ import annotations
@@ -25,8 +26,11 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 KINDS = ("assign", "access", "hex", "owned")
-#: A value with more owners than this is a copied example.
-MOST_OWNERS = 1
+#: A value in more repositories and with more owners than this is a copied example.
+MOST_REPOSITORIES = 3
+MOST_OWNERS = 2
+#: Characters on each side of a value that make its passage.
+AROUND = 50
 REDACTED = "[secret]"
 
 _MIXED = (re.compile("[0-9]"), re.compile("[a-z]"), re.compile("[A-Z]"))
@@ -52,14 +56,20 @@ def candidate_spans(text: str, known: list[tuple[int, int, int, str]]) -> list[t
     return found
 
 
+def passage(text: str, start: int, end: int) -> bytes | None:
+    """Digest of the text around a span; None if that is too short to tell a copy from like words."""
+    before, after = text[max(0, start - AROUND) : start], text[end : end + AROUND]
+    return hashlib.sha256(f"{before}\0{after}".encode()).digest()[:16] if len(before) + len(after) >= AROUND else None
+
+
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    span = pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64()), ("value", pa.binary())])
+    span = pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64()), ("value", pa.binary()), ("passage", pa.binary())])
     for block in text_blocks(batches):
         spans = []
         for text in texts_of(block):
             known = pattern_spans(text)
             spans.append([
-                {"start": s, "kind": k, "end": e, "value": hashlib.sha256(v.encode()).digest()[:16]}
+                {"start": s, "kind": k, "end": e, "value": hashlib.sha256(v.encode()).digest()[:16], "passage": passage(text, s, e)}
                 for s, k, e, v in sorted(known + candidate_spans(text, known))
             ])
         yield pa.RecordBatch.from_arrays(
@@ -69,50 +79,57 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def value_owners(found: DataFrame) -> DataFrame:
-    """How many repositories and owners have each value.
+    """How many repositories and owners have each value, apart from copies.
 
-    A value's repeats collapse before they are shuffled, so a value in a third
+    Of a passage's copies one counts, drawn by hash, so that different passages
+    that all have copies everywhere still count for different owners.  A value's repeats collapse before they are shuffled, so a value in a third
     of all documents is as light as any other.  A null owner or repository
     counts as one of its own.
     """
     held = found.select(
         "value", F.coalesce(F.concat(F.lit("="), "repository"), F.lit("")).alias("repository"),
-        F.coalesce(F.concat(F.lit("="), "owner"), F.lit("")).alias("owner"),
+        F.coalesce(F.concat(F.lit("="), "owner"), F.lit("")).alias("owner"), "passage",
     )
-    places = held.distinct()
+    # A null passage has no copies: each repository's counts.
+    alone = F.when(F.col("passage").isNull(), F.struct("repository", "owner")).alias("alone")
+    drawn = F.min(F.struct(F.xxhash64("passage", "owner").alias("turn"), "owner", "repository")).alias("drawn")
+    places = held.groupBy("value", "passage", alone).agg(drawn).select("value", "drawn.repository", "drawn.owner").distinct()
     repositories = places.select("value", "repository").distinct().groupBy("value").agg(F.count("*").alias("n_repositories"))
     owners = places.select("value", "owner").distinct().groupBy("value").agg(F.count("*").alias("n_owners"))
     return repositories.join(owners, "value")
 
 
 def find_secrets(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", repository: str = "source", owner: str = "source", most_owners: int = MOST_OWNERS
+    docs: DataFrame, key: str = "doc_id", text: str = "text", repository: str | None = None, owner: str = "source",
+    most_owners: int = MOST_OWNERS, most_repositories: int = MOST_REPOSITORIES,
 ) -> DataFrame:
-    """Secrets of every row.
+    """Secrets of every row; without a column ``repository``, each key is a repository of its own.
 
     Returns ``key``, ``text_hash`` (Spark's ``xxhash64`` of the text), ``n_assign``, ``n_access``, ``n_hex``, ``n_owned``, ``n_live`` and
-    ``n_example`` (values with at most, and with more than, ``most_owners`` owners)
+    ``n_example`` (values in more than ``most_repositories`` repositories and with more than ``most_owners`` owners are examples, others live)
     and ``spans``: an array of ``start``, ``kind``, ``end`` (characters, end
     exclusive), ``n_repositories`` and ``n_owners`` in order.  Pattern matches
     always stay; a further candidate is a span of kind ``owned`` only if live.
     A null text is empty.
     """
-    rows = pick(docs, key=key, text=text, repository=repository, owner=owner)
+    rows = pick(docs, key=key, text=text, repository=repository or key, owner=owner)
     rows = rows.select("key", "text", F.xxhash64("text").alias("text_hash"), *[F.col(c).cast("string").alias(c) for c in ("repository", "owner")])
     kind = rows.schema["key"].dataType.simpleString()
     scanned = rows.mapInArrow(
-        _scan, f"key {kind}, text_hash long, repository string, owner string, spans array<struct<start:bigint,kind:int,end:bigint,value:binary>>"
+        _scan, f"key {kind}, text_hash long, repository string, owner string, spans array<struct<start:bigint,kind:int,end:bigint,value:binary,passage:binary>>"
     )
     scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()), "secrets")
     found = scanned.select("row", "repository", "owner", F.inline("spans"))
-    judged = found.join(value_owners(found), "value").withColumn("live", F.col("n_owners") <= most_owners)
+    judged = found.join(value_owners(found), "value").withColumn(
+        "live", (F.col("n_owners") <= most_owners) | (F.col("n_repositories") <= most_repositories)
+    )
     span = F.struct("start", "kind", "end", "n_repositories", "n_owners")
     # One text's spans come together, nothing wider.
     by_row = judged.groupBy("row").agg(
         F.sort_array(F.collect_list(F.when(F.col("live") | (F.col("kind") < 3), span))).alias("spans"),
         F.count_if("live").alias("n_live"), F.count_if(~F.col("live")).alias("n_example"),
     )
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
+    counts = [F.size(F.filter("spans", lambda s: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
     none = F.array().cast(by_row.schema["spans"].dataType)
     return scanned.select("key", "text_hash", "row").join(by_row, "row", "left").select(
         "key", "text_hash", F.coalesce("spans", none).alias("spans"), *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_live", "n_example")]
@@ -150,7 +167,7 @@ def redact(docs: DataFrame, secrets: DataFrame, key: str = "doc_id", text: str =
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets in the documents; a document's source is its repository and its owner."""
+    """Secrets in the documents; each is a repository of its own, owned by its source."""
     found = find_secrets(read_documents(spark, data_dir))
     base = F.filter("spans", lambda s: s["kind"] < 3)
     return found.select(
