@@ -71,7 +71,11 @@ def features() -> dict[str, Column]:
 
 
 def _grouped(stats: DataFrame) -> DataFrame:
-    """Adds ``group``: language and source, or only the language, or nothing, so that groups are large enough."""
+    """Adds ``group``, by which a row is judged, and ``groups``, all whose estimates it is part of.
+
+    A group is a language and source, or if that is small all of the language, or
+    if that is small too the whole table.
+    """
     def name(*cols: str | Column) -> Column:
         return F.to_json(F.struct(*cols))
 
@@ -80,6 +84,14 @@ def _grouped(stats: DataFrame) -> DataFrame:
     groups = sizes.join(languages, F.col("lang").eqNullSafe(F.col("of_lang"))).select(
         F.col("lang").alias("l"), F.col("source").alias("s"),
         F.when(F.col("n") >= LEAST_GROUP, name("lang", "source")).when(F.col("n_lang") >= LEAST_GROUP, name("lang")).otherwise("").alias("group"),
+        name("lang").alias("of_language"),
+    )
+    # Wider groups are estimated only where a small one needs them.
+    groups = materialize(groups, "groups")
+    wider = groups.where(F.col("group") == F.col("of_language")).select(F.col("of_language").alias("wide")).distinct()
+    table = F.lit("" if groups.where("group = ''").take(1) else None).cast("string")
+    groups = groups.join(wider, F.col("of_language") == F.col("wide"), "left").select(
+        "l", "s", "group", F.array_distinct(F.array_compact(F.array("group", "wide", table))).alias("groups")
     )
     return stats.join(groups, F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s"))).drop("l", "s")
 
@@ -154,9 +166,11 @@ def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", lang
     stats = materialize(stats, "word_counts")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     rows = _grouped(stats).withColumns(features()).withColumn("base_failed", failed)
-    placed = _with_distance(rows, majority_estimates(rows))
+    members = rows.select(F.explode("groups").alias("group"), *FEATURES)
+    estimates = majority_estimates(members)
+    placed = _with_distance(rows, estimates)
     # The majority is narrower than the whole; the middle distance tells by how much.
-    middle = placed.groupBy("group").agg(F.greatest(F.percentile_approx("distance", 0.5, 1000) / chi_square_bound(0.5), F.lit(1.0)).alias("wider"))
+    middle = _with_distance(members, estimates).groupBy("group").agg(F.greatest(F.percentile_approx("distance", 0.5, 1000) / chi_square_bound(0.5), F.lit(1.0)).alias("wider"))
     judged = placed.join(middle, "group").withColumn("distance", F.col("distance") / F.col("wider"))
     return judged.select(
         F.col("key").alias(key), "text_hash", *NAMES, "base_failed",
