@@ -30,11 +30,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates.
 
-    Documents without an id are told apart by their text.
+    Documents are told apart by id and text, so different texts with one id both count.
     """
-    named = docs.withColumn("_document", F.coalesce("doc_id", F.xxhash64("text")))
+    named = docs.withColumns({"_document": F.xxhash64("doc_id", "text"), "_order": F.coalesce("doc_id", F.xxhash64("text"))})
     groups = simhash_groups(named, words_in_shingle=4, max_bits=4, key="_document")
-    return one_of_each_group(named, groups, key="_document").drop("_document")
+    return one_of_each_group(named, groups, key="_document", order="_order").drop("_document", "_order")
 
 
 def blank_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -223,9 +223,11 @@ def simhash_groups(
     )
 
 
-def one_of_each_group(docs: DataFrame, groups: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` that name their group; of rows that repeat a key, one stays."""
-    names = groups.where(F.col(key) == F.col("component_id")).select(F.col(key).alias("_name")).distinct()
+def one_of_each_group(docs: DataFrame, groups: DataFrame, key: str = "doc_id", order: str | None = None) -> DataFrame:
+    """The first row of each group by ``order``, or else by ``key``; of rows that repeat a key, one stays."""
+    ranks = docs.select(F.col(key).alias("_name"), F.col(order or key).alias("_rank")).distinct()
+    firsts = groups.join(ranks, F.col(key) == F.col("_name")).groupBy("component_id").agg(F.min(F.struct("_rank", "_name")).alias("first"))
+    names = firsts.select("first._name")
     return docs.join(names, F.col(key) == F.col("_name"), "left_semi").dropDuplicates([key])
 
 

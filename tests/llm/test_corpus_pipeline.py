@@ -14,3 +14,11 @@ def test_token_ids_keep_their_place_in_the_mix(spark, tmp_path):
     found = stages["segmentation"](spark, spark.read.parquet(f"{tmp_path}/mixed"), "").where("sample = 0")
     expected = [r.doc_id for r in mixing_order(docs).orderBy("slot", "place").collect()]
     assert [r.doc_id for r in found.orderBy("slot", "place").collect()] == expected
+
+
+def test_different_texts_with_one_id_both_stay(spark):
+    texts = {n: " ".join(f"{n}{i * i % 97}" for i in range(80)) for n in ("river", "stone")}
+    rows = [(5, texts["river"]), (5, texts["stone"]), (7, texts["river"]), (9, texts["stone"]), (5, texts["river"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = dict(corpus_pipeline.STAGES)["near-duplicates"](spark, docs, "").collect()
+    assert sorted(map(tuple, found)) == sorted(rows[:2])
