@@ -10,6 +10,8 @@ complete new version of the table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,9 +21,25 @@ from shopseg.plans.facts import fact_cte
 from shopseg.plans.features import build_customer_features, features_cte
 from shopseg.sources import storage as ST
 from shopseg.sources.audit import require_clean, source_audit
+from shopseg.sources.csv_load import CSV_TABLES, column_catalogue, load_csv_tables
 from shopseg.sources.schemas import ORDER_ITEMS, ORDER_PAYMENTS, ORDER_REVIEWS
 from shopseg.sources.tables import conform, csv_scan, load_tables, read_table
 
+# ---------------------------------------------------------------------------
+# The raw CSV files, loaded as they are.
+# ---------------------------------------------------------------------------
+
+
+def source_csv_load(spark: SparkSession, csv_dir: str, location: str | None = None) -> DataFrame:
+    """Load the nine raw CSV files of a folder as typed tables and report what each column holds.
+
+    All tables are replaced in one step.  Text that is no valid number or
+    timestamp stops the load with its file and line, and the old tables stay.
+    """
+    folder = load_csv_tables(spark, csv_dir, ST.table_location(spark, "source_tables", location, scope=csv_dir))
+    return reduce(DataFrame.unionByName, [column_catalogue(spark.read.parquet(f"{folder}/{name}.parquet"), name) for name in CSV_TABLES])
+
+
 # ---------------------------------------------------------------------------
 # Ingest: typed, exact repeats collapsed, bad keys set aside with a reason.
 # ---------------------------------------------------------------------------
@@ -199,9 +217,10 @@ def csv_sink(df: DataFrame, path: str) -> None:
 
     Quotes are doubled inside quoted fields, so commas, quotes and line
     breaks in text survive a read with ``multiLine``.  Nulls are empty
-    fields and empty text is a quoted one; blanks around text stay.
+    fields and empty text is a quoted one; blanks around text and microseconds stay.
     """
-    writer = df.write.mode("overwrite").option("header", True).option("escape", '"')
+    stamp = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    writer = df.write.mode("overwrite").option("header", True).option("escape", '"').option("timestampNTZFormat", stamp)
     writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 

@@ -117,6 +117,18 @@ def current_version(spark: SparkSession, location: str) -> str | None:
     return f"{location}/{name}"
 
 
+def new_version(spark: SparkSession, location: str, after: int | None = None) -> tuple[int, str]:
+    """Number and fresh folder of the version that follows number ``after`` (default: the latest)."""
+    seq = (current_sequence(spark, location) if after is None else after) + 1
+    return seq, f"{location}/{seq:012d}-{uuid.uuid4().hex[:12]}"
+
+
+def commit_version(spark: SparkSession, location: str, seq: int, folder: str) -> str:
+    """Make ``folder`` the current version; the second of two writers with one number fails."""
+    create_marker(spark, f"{location}/_commits/{seq:012d}.commit", folder.rsplit("/", 1)[1])
+    return folder
+
+
 def write_version(df: DataFrame, location: str, after: int | None = None) -> str:
     """Write ``df`` as the version that follows number ``after`` (default: the latest) and commit it.
 
@@ -126,12 +138,9 @@ def write_version(df: DataFrame, location: str, after: int | None = None) -> str
     never a mix.  The marker's name is the version's number, so of two writers
     that start from the same version the second one fails.
     """
-    spark = df.sparkSession
-    seq = (current_sequence(spark, location) if after is None else after) + 1
-    name = f"{seq:012d}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(f"{location}/{name}")
-    create_marker(spark, f"{location}/_commits/{seq:012d}.commit", name)
-    return f"{location}/{name}"
+    seq, folder = new_version(df.sparkSession, location, after)
+    df.write.mode("errorifexists").parquet(folder)
+    return commit_version(df.sparkSession, location, seq, folder)
 
 
 def read_version(spark: SparkSession, location: str) -> DataFrame | None:

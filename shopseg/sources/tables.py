@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,14 +35,12 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
 QUOTED_EMPTY = "\x01empty\x01"
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = False) -> DataFrame:
-    """Read a headed CSV file or folder and conform it to ``schema``.
+def csv_text(spark: SparkSession, path: str, columns: list[str], multiline: bool = False, mode: str = "PERMISSIVE", extra: dict[str, Column] | None = None) -> DataFrame:
+    """The named columns of a headed CSV file or folder as text, matched by header name.
 
-    Columns are matched by header name, not position.  Every field is read as
-    text first and then cast, so a malformed value fails loudly under ANSI
-    mode instead of silently shifting columns.  ``multiline`` is only needed
-    for free-text tables whose quoted fields contain line breaks.  An
-    empty field is null and a quoted empty one is empty text.
+    An empty field is null; a quoted empty one is `QUOTED_EMPTY`.  ``multiline``
+    is only needed for free text with line breaks inside quotes: such files
+    can't be split.  ``extra`` adds columns, for instance of the file's metadata.
     """
     raw = (
         spark.read.option("header", True)
@@ -50,13 +48,26 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType, multiline: bo
         .option("multiLine", multiline)
         .option("enforceSchema", False)
         .option("emptyValue", QUOTED_EMPTY)
+        .option("mode", mode)
         .csv(path)
     )
-    # Strip a UTF-8 byte-order mark and blanks from header names.
-    renamed = raw.toDF(*[c.lstrip("\ufeff").strip() for c in raw.columns])
+    # Header names come without a UTF-8 byte-order mark and blanks.
+    found = {c.lstrip("\ufeff").strip(): c for c in raw.columns}
+    if missing := [c for c in columns if c not in found]:
+        raise ValueError(f"{path}: no column {', '.join(missing)}")
+    return raw.select(*[F.col(f"`{found[c]}`").alias(c) for c in columns], *[value.alias(name) for name, value in (extra or {}).items()])
+
+
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = False) -> DataFrame:
+    """Read a headed CSV file or folder and conform it to ``schema``.
+
+    Every field is read as text first and then cast, so a malformed value
+    fails loudly under ANSI mode instead of silently shifting columns.
+    """
+    raw = csv_text(spark, path, schema.fieldNames(), multiline)
     texts = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
     empty = {c: F.when(F.col(c) == QUOTED_EMPTY, F.lit("") if c in texts else F.lit(None)).otherwise(F.col(c)) for c in schema.fieldNames()}
-    return conform(renamed.withColumns(empty), schema)
+    return conform(raw.withColumns(empty), schema)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
