@@ -13,8 +13,9 @@ fold's own statistics rather than a second scoring pass.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -123,6 +124,51 @@ def best_alpha(scores: Sequence[tuple[float, float]]) -> tuple[float, float]:
     return max(scores, key=lambda s: (s[1], -s[0]))
 
 
+#: Scores this close relative to their size are equal.
+SAME_SCORE = 1e-9
+
+
+def solve_elastic(m: Moments, penalty: float, mix: float, tol: float = 1e-13, max_rounds: int = 100_000) -> np.ndarray:
+    """Minimiser of ``SSE / (2n) + penalty * (mix |w|_1 + (1 - mix) / 2 |w|^2)`` with a free intercept.
+
+    Coordinate descent on the moments, so a fit needs no pass over the rows.
+    """
+    if not penalty:
+        return solve(m)
+    means, y_mean = m.xx[0, 1:] / m.n, m.y_sum / m.n
+    inner = m.xx[1:, 1:] / m.n - np.outer(means, means)
+    outer = m.xy[1:] / m.n - means * y_mean
+    w = np.zeros(len(means))
+    for _ in range(max_rounds):
+        before = w.copy()
+        for j in range(len(w)):
+            rest = outer[j] - inner[j] @ w + inner[j, j] * w[j]
+            size = inner[j, j] + penalty * (1 - mix)
+            w[j] = np.sign(rest) * max(abs(rest) - penalty * mix, 0.0) / size if size > 0 else 0.0
+        if np.abs(w - before).max() <= tol * max(1.0, np.abs(w).max()):
+            break
+    return np.concatenate([[y_mean - means @ w], w])
+
+
+def first_best(scores: Sequence[float]) -> int:
+    """Place of the highest score; the first of equal ones."""
+    top = max(scores)
+    return next(i for i, s in enumerate(scores) if s >= top - SAME_SCORE * abs(top))
+
+
+def search(folds: dict[int, Moments], candidates: Sequence[Any], fit: Callable[[Moments, Any], np.ndarray]) -> tuple[Any, float]:
+    """The candidate with the highest mean over folds of minus the mean squared error, and that score.
+
+    ``fit`` gives the coefficients of one candidate from the moments of a
+    training set, so any linear model can be tuned over any parameters.  Of
+    equally good candidates the first counts.
+    """
+    whole = total(folds.values())
+    scores = [float(np.mean([-held.sse(fit(whole - held, c)) / held.n for held in folds.values()])) for c in candidates]
+    best = first_best(scores)
+    return candidates[best], scores[best]
+
+
 def random_alphas(n: int = 10, seed: int = 42, low: float = 1e-3, high: float = 1e3) -> list[float]:
     """``n`` penalties drawn log-uniformly from ``[low, high]`` with a fixed seed."""
     rng = np.random.default_rng(seed)

@@ -9,10 +9,13 @@ aggregation groups by the window id as well as the person.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopseg.functions import columns as C
@@ -20,9 +23,9 @@ from shopseg.operators import clustering as CL
 from shopseg.operators import facts as FA
 from shopseg.operators import features as FE
 from shopseg.operators import metrics as ME
-from shopseg.operators import transforms as TR
 from shopseg.plans.features import COHORT_CTE, build_customer_features, cohort_features_cte, features_cte
-from shopseg.plans.segments import SEGMENTS, SPEND_ORDER_DIM, kmeans_labels, spend_bands
+from shopseg.plans.modelling import build_feature_matrix
+from shopseg.plans.segments import SEGMENTS, best_segments, spend_bands
 from shopseg.sources.storage import materialize
 from shopseg.sources.tables import Tables, load_tables
 
@@ -30,6 +33,8 @@ PERSON = FE.PERSON
 ANCHOR = "2017-12-31 00:00:00"
 NEXT_START = "2018-01-01 00:00:00"
 NEXT_END = "2018-03-01 00:00:00"
+#: Resampled fits that show how far segments differ by chance.
+NOISE_DRAWS = 20
 WINDOW_KEYS = ["offset", "window_start", "window_end"]
 
 
@@ -150,45 +155,87 @@ def segment_profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@dataclass
+class Baseline:
+    """The baseline persons' component scores and the segments found among them."""
+
+    features: DataFrame
+    vectors: DataFrame
+    segments: DataFrame
+
+
+def baseline_segments(t: Tables, k: int = SEGMENTS, seed: int = 42) -> Baseline:
+    features = materialize(build_customer_features(t))
+    vectors = build_feature_matrix(features).vectors()
+    return Baseline(features, vectors, materialize(best_segments(vectors, k, seed), "baseline_segments"))
+
+
+def window_agreement(t: Tables, baseline: Baseline, k: int = SEGMENTS, seed: int = 42, direction: str = "forward") -> DataFrame:
+    """Per window with at least k persons: its keys, ``persons`` and ``ari``.
+
+    Each window gets a feature matrix, components and segments of its own, like
+    the baseline's; the adjusted Rand index compares both segments of the same persons.
+    """
+    windowed = build_windowed_features(t, direction=direction, cohort=baseline.features.select(PERSON))
+    windowed = materialize(windowed, "windowed_features", by=["offset"])
+    windows = windowed.groupBy(*WINDOW_KEYS).count().where(F.col("count") >= k).orderBy("offset").collect()
+    if not windows:
+        return t.spark.createDataFrame([], "offset int, window_start timestamp_ntz, window_end timestamp_ntz, persons bigint, ari double")
+    with ThreadPoolExecutor(max_workers=CL.MAX_PARALLEL_FITS) as pool:
+        vectors = list(pool.map(lambda w: build_feature_matrix(windowed.where(F.col("offset") == w.offset)).vectors(), windows))
+    fits = CL.best_fits([(v, k, seed) for v in vectors])
+    labelled = [
+        CL.ordered_labels(fit, v, [PERSON], 0).withColumns({c: F.lit(w[c]) for c in WINDOW_KEYS}) for w, v, fit in zip(windows, vectors, fits)
+    ]
+    labels = materialize(reduce(DataFrame.unionByName, labelled))
+    cells = materialize(ME.contingency(baseline.segments, labels, PERSON, "segment", "segment", group_cols=WINDOW_KEYS))
+    return ME.adjusted_rand_index(cells, WINDOW_KEYS).withColumn("offset", F.col("offset").cast("int"))
+
+
 def segment_drift(spark: SparkSession, data_dir: str, k: int = SEGMENTS, seed: int = 42, direction: str = "forward") -> DataFrame:
     """Re-segment the cohort in every window and score agreement with the baseline segments.
 
-    The baseline is k-means (k segments) on the baseline window's
-    standardised features.  Each window with at least k persons is
-    standardised with its own statistics (one grouped pass for all windows)
-    and refit with the same k and seed; the adjusted Rand index against the
-    baseline labels is computed on the persons both share, for all windows
-    in one grouped pass.  ``month`` = offset + 1.  Windows follow the baseline
-    unless ``direction`` is ``backward``: where the index falls, it is time to
-    segment anew.
+    ``month`` = offset + 1.  Windows follow the baseline unless ``direction`` is
+    ``backward``: where the index falls, it is time to segment anew.
     """
     t = load_tables(spark, data_dir)
-    baseline_features = materialize(build_customer_features(t))
-    baseline = materialize(kmeans_labels(baseline_features, k, seed))
-    windowed = build_windowed_features(t, direction=direction, cohort=baseline_features.select(PERSON))
-    scaled = TR.standard_scale(windowed, FE.SCALED_FEATURES, keep=[PERSON], group_cols=WINDOW_KEYS)
-    vectors = materialize(CL.assemble(scaled.orderBy("offset", PERSON), FE.SCALED_FEATURES, keep=[*WINDOW_KEYS, PERSON]))
-    sizes = vectors.groupBy(*WINDOW_KEYS).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= k)
-    offsets = [w.offset for w in sizes.orderBy("offset").collect()]
-
-    def refit(offset: int) -> DataFrame:
-        part = vectors.where(F.col("offset") == offset)
-        fit = CL.fit_kmeans(part, k, seed=seed, n_init=CL.STARTS)
-        return CL.ordered_labels(fit, part, [*WINDOW_KEYS, PERSON], SPEND_ORDER_DIM)
-
-    # Windows are independent fits: run them as concurrent Spark jobs.
-    with ThreadPoolExecutor(max_workers=CL.fit_parallelism(vectors)) as pool:
-        labelled = list(pool.map(refit, offsets))
-    if not labelled:
-        schema = "offset int, month int, window_start timestamp_ntz, window_end timestamp_ntz, persons bigint, ari double"
-        return spark.createDataFrame([], schema)
-    labels = materialize(reduce(DataFrame.unionByName, labelled))
-    cells = materialize(ME.contingency(baseline, labels, PERSON, "segment", "segment", group_cols=WINDOW_KEYS))
-    ari = ME.adjusted_rand_index(cells, WINDOW_KEYS)
-    return ari.select(
-        F.col("offset").cast("int"), (F.col("offset") + 1).cast("int").alias("month"),
-        "window_start", "window_end", "persons", "ari",
-    ).orderBy("offset")
+    found = window_agreement(t, baseline_segments(t, k, seed), k, seed, direction)
+    return found.select("offset", (F.col("offset") + 1).cast("int").alias("month"), "window_start", "window_end", "persons", "ari").orderBy("offset")
+
+
+def poisson_copies(key: str, draw: int) -> Column:
+    """How often a row enters a draw with replacement: Poisson with mean 1, fixed by key and draw."""
+    chance = F.pmod(F.xxhash64(key, F.lit(draw)), F.lit(1 << 53)) / float(1 << 53)
+    below = list(accumulate(math.exp(-1) / math.factorial(n) for n in range(12)))
+    return sum(((chance >= limit).cast("int") for limit in below), F.lit(0))
+
+
+def noise_floor(vectors: DataFrame, segments: DataFrame, k: int = SEGMENTS, seed: int = 42, draws: int = NOISE_DRAWS) -> float:
+    """The lowest adjusted Rand index that chance alone gives.
+
+    Each draw resamples the persons with replacement, finds segments among
+    them and places every person by these; agreement is with ``segments``.
+    """
+    resampled = [vectors.select("features", F.explode(F.array_repeat(F.lit(0), poisson_copies(PERSON, i)))) for i in range(draws)]
+    fits = CL.best_fits([(drawn, k, seed) for drawn in resampled], finish=False)
+    placed = [CL.ordered_labels(fit, vectors, [PERSON], 0).withColumn("draw", F.lit(i)) for i, fit in enumerate(fits)]
+    labels = materialize(reduce(DataFrame.unionByName, placed))
+    cells = materialize(ME.contingency(segments, labels, PERSON, "segment", "segment", group_cols=["draw"]))
+    return ME.adjusted_rand_index(cells, ["draw"]).agg(F.min("ari")).first()[0]
+
+
+def mark_due(agreement: DataFrame, floor: float) -> DataFrame:
+    """Window rows with ``noise_floor``, and ``is_due`` on the first below it and no other."""
+    first = agreement.where(F.col("ari") < floor).agg(F.min("offset")).scalar()
+    return agreement.withColumns({"noise_floor": F.lit(floor), "is_due": F.coalesce(F.col("offset") == first, F.lit(False))})
+
+
+def resegmentation_due(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first window after the baseline in which segments differ by more than chance, so that new ones are due."""
+    t = load_tables(spark, data_dir)
+    baseline = baseline_segments(t)
+    agreement = materialize(window_agreement(t, baseline))
+    return mark_due(agreement, noise_floor(baseline.vectors, baseline.segments))
 
 
 COHORT_CUSTOMER_FEATURES_SQL = cohort_features_cte(NEXT_START, NEXT_END) + "SELECT * FROM features"

@@ -22,6 +22,11 @@ def baseline_fact(t: Tables, start=FA.BASELINE_START, end=FA.BASELINE_END, cohor
     return FA.build_order_fact(t, start, end, cohort)
 
 
+#: The purchases after the baseline.
+LATER_START = "2018-01-01 00:00:00"
+LATER_END = "2018-10-31 23:59:59"
+
+
 def build_customer_features(t: Tables, start=FA.BASELINE_START, end=FA.BASELINE_END, cohort=None) -> DataFrame:
     """Features of one window computed from the tables in ``t``; recency runs to ``end``.
 

@@ -1,4 +1,4 @@
-"""Jobs on where and how long orders go: buying again by cohort, and shipping distance."""
+"""Jobs on where and how long orders go: buying again by cohort, shipping distance, and promised dates by route."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopseg.functions import columns as C
+from shopseg.operators.facts import distinct_reviews
 from shopseg.sources.tables import load_tables
 
 EARTH_RADIUS_KM = 6371.0
@@ -109,3 +110,48 @@ LEFT JOIN sellers s ON s.seller_id = i.seller_id
 LEFT JOIN places a ON a.zip = s.seller_zip_code_prefix
 LEFT JOIN places b ON b.zip = c.customer_zip_code_prefix
 """
+
+
+def delivery_promise_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late deliveries and review scores by the states of seller and customer.
+
+    An order counts once on each route that its items take.  It is late from the
+    day after the promised one.  Reviews collapse to a sum and a count per order
+    before they meet the routes.
+    """
+    t = load_tables(spark, data_dir)
+    sold = t.order_items.select("order_id", "seller_id").distinct().join(t.sellers.select("seller_id", "seller_state"), "seller_id")
+    routes = sold.select("order_id", "seller_state").distinct()
+    scores = distinct_reviews(t.order_reviews, comment_text=False).groupBy("order_id").agg(
+        F.sum("review_score").alias("score"), F.count("review_score").alias("reviews")
+    )
+    days = F.date_diff(F.to_date("order_delivered_customer_date"), F.to_date("order_estimated_delivery_date"))
+    delivered = t.purchase_orders.where(F.col("order_delivered_customer_date").isNotNull()).select("order_id", "customer_id", days.alias("days"))
+    orders = delivered.join(t.customers.select("customer_id", "customer_state"), "customer_id")
+    late = F.col("days") > 0
+    on_route = routes.join(orders, "order_id").join(scores, "order_id", "left").groupBy("seller_state", "customer_state")
+
+    def mean_score(those: Column) -> Column:
+        return F.try_divide(F.sum(F.when(those, F.col("score"))), F.sum(F.when(those, F.col("reviews"))))
+
+    return on_route.agg(
+        F.count("*").alias("orders"), F.count_if(late).alias("late_orders"), (100 * F.count_if(late) / F.count("*")).alias("late_percent"),
+        F.avg(F.when(late, F.col("days"))).alias("mean_days_late"), mean_score(late).alias("score_late"), mean_score(~late).alias("score_punctual"),
+    )
+
+
+DELIVERY_PROMISE_BY_ROUTE_SQL = """
+WITH routes AS (SELECT DISTINCT i.order_id, s.seller_state FROM order_items i JOIN sellers s ON s.seller_id = i.seller_id),
+late AS (
+  SELECT o.order_id, c.customer_state,
+         datediff('day', CAST(o.order_estimated_delivery_date AS DATE), CAST(o.order_delivered_customer_date AS DATE)) AS days
+  FROM purchase_orders o JOIN customers c ON c.customer_id = o.customer_id WHERE o.order_delivered_customer_date IS NOT NULL),
+scores AS (SELECT order_id, sum(review_score) AS score, count(review_score) AS reviews
+           FROM (SELECT DISTINCT * FROM order_reviews) GROUP BY order_id)
+SELECT r.seller_state, l.customer_state, count(*) AS orders, count(*) FILTER (WHERE days > 0) AS late_orders,
+       100.0 * count(*) FILTER (WHERE days > 0) / count(*) AS late_percent, avg(days) FILTER (WHERE days > 0) AS mean_days_late,
+       sum(score) FILTER (WHERE days > 0) / nullif(sum(reviews) FILTER (WHERE days > 0), 0) AS score_late,
+       sum(score) FILTER (WHERE NOT days > 0) / nullif(sum(reviews) FILTER (WHERE NOT days > 0), 0) AS score_punctual
+FROM routes r JOIN late l ON l.order_id = r.order_id LEFT JOIN scores s ON s.order_id = r.order_id
+GROUP BY r.seller_state, l.customer_state
+"""

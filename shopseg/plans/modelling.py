@@ -5,13 +5,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopseg.operators import features as FE
 from shopseg.operators import transforms as TR
-from shopseg.plans.features import build_customer_features, features_cte
-from shopseg.sources.storage import materialize
+from shopseg.plans.features import LATER_END, LATER_START, build_customer_features, features_cte
+from shopseg.sources.storage import materialize, read_version, table_location, write_version
 from shopseg.sources.tables import Tables, load_tables
 
 PERSON = FE.PERSON
@@ -25,42 +27,88 @@ def scaled_features(features: DataFrame) -> DataFrame:
     return TR.standard_scale(features, FE.SCALED_FEATURES, keep=[PERSON])
 
 
+@dataclass
+class MatrixModel:
+    """What the modelling matrix learns from one window, enough to encode any other."""
+
+    scaling: list[tuple[float, float]]  # mean and population deviation of each standardised feature
+    levels: list[str | None]
+    pca: TR.PcaFit | None = None
+
+    @property
+    def columns(self) -> list[str]:
+        return FE.SCALED_FEATURES + UNSCALED_FEATURES + [TR.level_name(v) for v in self.levels]
+
+    def encode(self, features: DataFrame) -> DataFrame:
+        """The feature table with nine columns standardised, and an indicator for each known main category.
+
+        Nulls of numeric columns count as the mean, 0, and so does any value of
+        a feature that never varied.  An unknown category has no indicator.
+        """
+        new = {c: F.coalesce(c, F.lit(0)) for c in UNSCALED_FEATURES}
+        for c, (mean, deviation) in zip(FE.SCALED_FEATURES, self.scaling):
+            scaled = (F.col(c).cast("double") - F.lit(mean)) / F.lit(deviation) if deviation else F.lit(0.0)
+            new[c] = F.coalesce(scaled, F.lit(0.0))
+        return TR.one_hot_wide(features.select(*FE.FEATURE_COLUMNS).withColumns(new), CATEGORY, self.levels)
+
+    def with_scores(self, encoded: DataFrame) -> DataFrame:
+        """Encoded rows with ``pca``, the scores on the components that explain over 95% of the variance."""
+        return encoded.withColumn("pca", F.array(*self.pca.score_columns(self.pca.kept())))
+
+    def save(self, spark: SparkSession, location: str) -> str:
+        """Store the model as a table of one row, as the current version at ``location``."""
+        pca = (self.pca.mean.tolist(), self.pca.components.tolist(), self.pca.variance.tolist())
+        schema = "scaling array<array<double>>, levels array<string>, mean array<double>, components array<array<double>>, variance array<double>"
+        return write_version(spark.createDataFrame([([list(x) for x in self.scaling], self.levels, *pca)], schema), location)
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> MatrixModel:
+        row = read_version(spark, location).first()
+        model = cls([tuple(x) for x in row.scaling], list(row.levels))
+        model.pca = TR.PcaFit(model.columns, np.array(row.mean), np.array(row.components), np.array(row.variance))
+        return model
+
+
 @dataclass
 class FeatureMatrix:
-    """The modelling matrix of one window and the fitted basis over it."""
+    """The modelling matrix of one window and what was fitted on it."""
 
     rows: DataFrame  # person, category, state, matrix columns
-    columns: list[str]
-    levels: list[str | None]
-    pca: TR.PcaFit
+    model: MatrixModel
+
+    @property
+    def columns(self) -> list[str]:
+        return self.model.columns
+
+    @property
+    def pca(self) -> TR.PcaFit:
+        return self.model.pca
 
     def kept(self, threshold: float = 0.95) -> int:
         return self.pca.kept(threshold)
 
-    def scores(self, n: int | None = None, keep: tuple[str, ...] = (PERSON,)) -> DataFrame:
-        n = self.kept() if n is None else n
-        return TR.pca_scores(self.rows, self.pca, list(keep), n)
+    def vectors(self) -> DataFrame:
+        """Each person's scores on the kept components as a vector, written in the order of persons so that seeded fits repeat."""
+        names = [f"pca_{j}" for j in range(self.kept())]
+        scores = TR.pca_scores(self.rows, self.pca, [PERSON], len(names)).orderBy(PERSON)
+        return materialize(VectorAssembler(inputCols=names, outputCol="features").transform(scores).select(PERSON, "features"))
 
 
 def build_feature_matrix(features: DataFrame) -> FeatureMatrix:
     """The modelling matrix of the (already imputed) features: nine standardised
-    columns (a remaining null as 0, the mean), five unscaled columns, then one
-    indicator per observed main category, with the PCA basis fitted on it.
+    columns, five unscaled columns, then one indicator per observed main
+    category, with the PCA basis fitted on it.
 
     The matrix is materialised once, because the PCA fit, the means and the
     scoring each scan it.
     """
     features = materialize(features)
-    stats_scaled = TR.standard_scale(
-        features, FE.SCALED_FEATURES, keep=[PERSON, CATEGORY, "customer_state", *UNSCALED_FEATURES]
-    )
-    levels = TR.fit_levels(features, CATEGORY)
-    matrix = TR.one_hot_wide(stats_scaled, CATEGORY, levels)
-    fill = {c: 0.0 for c in FE.SCALED_FEATURES + UNSCALED_FEATURES}
-    matrix = materialize(matrix.fillna(fill))
-    columns = FE.SCALED_FEATURES + UNSCALED_FEATURES + [TR.level_name(v) for v in levels]
-    pca = TR.fit_pca(matrix, columns)
-    return FeatureMatrix(matrix, columns, levels, pca)
+    values = [F.col(c).cast("double") for c in FE.SCALED_FEATURES]
+    stats = features.agg(*[F.struct(F.avg(x), F.stddev_pop(x)) for x in values]).first()
+    model = MatrixModel([tuple(x or 0.0 for x in pair) for pair in stats], TR.fit_levels(features, CATEGORY))
+    matrix = materialize(model.encode(features))
+    model.pca = TR.fit_pca(matrix, model.columns)
+    return FeatureMatrix(matrix, model)
 
 
 def _matrix(t: Tables) -> FeatureMatrix:
@@ -97,9 +145,24 @@ FROM features f, levels l
 
 
 def customer_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The modelling matrix with the kept principal component scores appended."""
+    """The modelling matrix with the scores on the kept principal components appended."""
     m = _matrix(load_tables(spark, data_dir))
-    return m.rows.select("*", *m.pca.score_columns(m.kept()))
+    return m.model.with_scores(m.rows)
+
+
+def later_feature_matrix(
+    spark: SparkSession, data_dir: str, start=LATER_START, end=LATER_END, location: str | None = None
+) -> DataFrame:
+    """The features of all who bought in ``[start, end]`` in the matrix of the baseline.
+
+    The baseline's categories, scaling and components are stored, and the later
+    persons are encoded by what is read back, so both periods have the same columns.
+    """
+    t = load_tables(spark, data_dir)
+    base = table_location(spark, "matrix_model", location, scope=data_dir)
+    _matrix(t).model.save(spark, base)
+    model = MatrixModel.load(spark, base)
+    return model.with_scores(model.encode(build_customer_features(t, start, end)))
 
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shopseg.operators import features as FE
 from shopseg.operators import regression as RG
+from shopseg.operators.transforms import standard_scale
 from shopseg.plans.features import build_customer_features, features_cte
 from shopseg.sources.tables import load_tables
 
@@ -28,6 +29,14 @@ RIDGE_FEATURES = [
     "mean_total_payment_installments",
 ]
 GRID = [0.1, 1.0, 10.0, 100.0]
+PENALTIES = [0.001, 0.01, 0.1, 1.0]
+#: Penalty and share of its absolute part to try for each model, smaller ones first.
+MODELS = {
+    "ols": [(0.0, 0.0)],
+    "ridge": [(p, 0.0) for p in PENALTIES],
+    "lasso": [(p, 1.0) for p in PENALTIES],
+    "elastic_net": [(p, mix) for p in PENALTIES for mix in (0.25, 0.5, 0.75)],
+}
 
 
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +127,27 @@ def random_search_cv(spark: SparkSession, data_dir: str, n_iter: int = 10, seed:
     return _search(spark, data_dir, RG.random_alphas(n_iter, seed))
 
 
+def model_selection_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four linear model families, each tuned by five-fold cross-validation, on persons held out.
+
+    All fits come from the moments of the folds, which one pass over the
+    standardised features yields however many parameters are tried.
+    """
+    features = build_customer_features(load_tables(spark, data_dir))
+    scaled = standard_scale(features.withColumn("_target", F.col(TARGET)), RIDGE_FEATURES, keep=[PERSON, "_target"])
+    split = scaled.withColumnRenamed("_target", TARGET).withColumns(RG.split_columns(PERSON))
+    folds = RG.grouped_moments(split.withColumn("_set", F.when(F.col("is_test"), -1).otherwise(F.col("fold"))), RIDGE_FEATURES, TARGET, "_set")
+    test = folds.pop(-1, None)
+    found = []
+    for model, candidates in MODELS.items():
+        (penalty, mix), score = RG.search(folds, candidates, lambda m, c: RG.solve_elastic(m, *c))
+        scores = RG.held_out_scores(test, RG.solve_elastic(RG.total(folds.values()), penalty, mix)) if test else (None, None)
+        found.append((model, penalty, mix, score, *scores))
+    best = RG.first_best([row[3] for row in found])
+    rows = [(*row, i == best) for i, row in enumerate(found)]
+    return spark.createDataFrame(rows, "model string, penalty double, mix double, cv_score double, r2 double, rmse double, is_best boolean")
+
+
 _SPLIT_CTE = features_cte() + """,
 split AS (
   SELECT *, CAST(('0x' || substr(md5('42:' || customer_unique_id), 1, 8)) AS UBIGINT) % 4 = 0 AS is_test

@@ -9,6 +9,7 @@ labelling that does not depend on a random fit.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from shopseg.functions import columns as C
 from shopseg.operators import clustering as CL
 from shopseg.operators import features as FE
 from shopseg.operators import metrics as ME
-from shopseg.plans.features import build_customer_features, features_cte
+from shopseg.plans.features import LATER_END, LATER_START, build_customer_features, features_cte
 from shopseg.plans.modelling import build_feature_matrix, scaled_features
 from shopseg.sources.storage import materialize, table_location, write_version
 from shopseg.sources.tables import Tables, load_tables
@@ -56,18 +57,22 @@ def segment_vectors(features: DataFrame) -> DataFrame:
     return materialize(CL.assemble(scaled, FE.SCALED_FEATURES, keep=[PERSON]))
 
 
-def kmeans_labels(features: DataFrame, k: int = SEGMENTS, seed: int = 42, n_init: int = CL.STARTS) -> DataFrame:
-    """Segment per person, numbered by ascending centre of standardised ``total_spent``.
+def best_segments(vectors: DataFrame, k: int = SEGMENTS, seed: int = 42, n_init: int = CL.STARTS, order_dim: int = 0) -> DataFrame:
+    """Segment per person, numbered by ascending centre of one component of the vectors.
 
     The best of ``n_init`` starts.  Raises ``ValueError`` if none of them fills k
     segments although there are at least k persons.
     """
-    vectors = segment_vectors(features)
     fit = CL.fit_kmeans(vectors, k, seed=seed, n_init=n_init)
     filled = sum(n > 0 for n in fit.model.summary.clusterSizes)
     if filled < k <= vectors.count():
         raise ValueError(f"k-means filled {filled} of {k} segments in {n_init} starts")
-    return CL.ordered_labels(fit, vectors, [PERSON], SPEND_ORDER_DIM)
+    return CL.ordered_labels(fit, vectors, [PERSON], order_dim)
+
+
+def kmeans_labels(features: DataFrame, k: int = SEGMENTS, seed: int = 42, n_init: int = CL.STARTS) -> DataFrame:
+    """Segment per person, numbered by ascending centre of standardised ``total_spent``."""
+    return best_segments(segment_vectors(features), k, seed, n_init, SPEND_ORDER_DIM)
 
 
 def kmeans_segments(spark: SparkSession, data_dir: str, k: int = SEGMENTS, seed: int = 42) -> DataFrame:
@@ -77,7 +82,7 @@ def kmeans_segments(spark: SparkSession, data_dir: str, k: int = SEGMENTS, seed:
 
 
 def segment_rescoring(
-    spark: SparkSession, data_dir: str, start="2018-01-01 00:00:00", end="2018-10-31 23:59:59", location: str | None = None
+    spark: SparkSession, data_dir: str, start=LATER_START, end=LATER_END, location: str | None = None
 ) -> DataFrame:
     """Segments of the baseline persons, and of all who bought in ``[start, end]``, without a new fit.
 
@@ -106,16 +111,34 @@ def kmeans_elbow(spark: SparkSession, data_dir: str, ks: list[int] | None = None
 
 def kmeans_segmentation(spark: SparkSession, data_dir: str, ks: list[int] | None = None, seed: int = 42) -> DataFrame:
     """Segments on the principal component scores, with k chosen by the elbow (4 if no knee)."""
-    matrix = build_feature_matrix(build_customer_features(load_tables(spark, data_dir)))
-    n = matrix.kept()
-    names = [f"pca_{j}" for j in range(n)]
-    scores = matrix.scores(n).orderBy(PERSON)
-    vectors = materialize(CL.assemble(scores, names, keep=[PERSON]))
-    rows, best = CL.elbow(vectors, ks or ELBOW_KS, seed=seed)
-    k = best or SEGMENTS
-    fit = CL.fit_kmeans(vectors, k, seed=seed, n_init=CL.STARTS)
-    labels = CL.ordered_labels(fit, vectors, [PERSON], 0)
-    return labels.select(PERSON, "segment", F.lit(k).alias("k"))
+    vectors = build_feature_matrix(build_customer_features(load_tables(spark, data_dir))).vectors()
+    with CL.cached(vectors):
+        k = CL.elbow(vectors, ks or ELBOW_KS, seed=seed)[1] or SEGMENTS
+        return best_segments(vectors, k, seed).select(PERSON, "segment", F.lit(k).alias("k"))
+
+
+def segment_succession(
+    spark: SparkSession, data_dir: str, start=LATER_START, end=LATER_END, location: str | None = None
+) -> DataFrame:
+    """Persons in each pair of a baseline segment and a segment of a new fit on ``[start, end]``.
+
+    ``is_successor`` marks which new segment continues which old one: each once,
+    with the most persons in all.  The new segmentation is stored per person
+    with ``segment`` numbered like the old segment it continues.
+    """
+    t = load_tables(spark, data_dir)
+    old = materialize(kmeans_labels(materialize(build_customer_features(t))))
+    new = materialize(kmeans_labels(materialize(build_customer_features(t, start, end))))
+    cells = ME.contingency(old, new, PERSON, "segment", "segment").collect()
+    persons = np.zeros((SEGMENTS, SEGMENTS), np.int64)
+    for cell in cells:
+        persons[cell.u, cell.v] = cell.n
+    successor = CL.succession(persons)
+    numbers = F.create_map(*[F.lit(x) for old_number, new_number in enumerate(successor) for x in (new_number, old_number)])
+    named = new.select(PERSON, numbers[F.col("segment")].alias("segment"), F.col("segment").alias("new_segment"))
+    write_version(named, table_location(spark, "succeeding_segments", location, scope=data_dir))
+    rows = [(i, j, int(persons[i, j]), successor[i] == j) for i in range(SEGMENTS) for j in range(SEGMENTS)]
+    return spark.createDataFrame(rows, "old_segment int, new_segment int, persons bigint, is_successor boolean")
 
 
 def cluster_inertia(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,18 +201,16 @@ def kmeans_seed_stability(
 ) -> DataFrame:
     """Refit k-means under several seeds against a frozen seed-42 baseline.
 
-    Per run: seed, fit seconds, inertia, homogeneity, completeness,
-    V-measure, ARI and AMI against the baseline labels, and the silhouette
-    of the run's labels on the unscaled features in the fixed sample.  All
-    runs' labels are scored together, grouped by run.
+    Each run has as many starts as the baseline.  Per run: seed, seconds of all
+    its fits, inertia, homogeneity, completeness, V-measure, ARI and AMI
+    against the baseline labels, and the silhouette of the run's labels on the
+    unscaled features in the fixed sample.  All runs' labels are scored
+    together, grouped by run.
     """
     seeds = seeds or STABILITY_SEEDS
     features = materialize(build_customer_features(load_tables(spark, data_dir)))
     vectors = segment_vectors(features)
-    with CL.cached(vectors):
-        baseline_fit = CL.fit_kmeans(vectors, k, seed=42, n_init=CL.STARTS)
-        # One after another, so that no fit's time depends on the others.
-        fits = CL.fit_many(vectors, [(k, seed) for seed in seeds], parallelism=1)
+    baseline_fit, *fits = CL.best_fits([(vectors, k, seed) for seed in [42, *seeds]])
     baseline = materialize(CL.ordered_labels(baseline_fit, vectors, [PERSON], SPEND_ORDER_DIM), "baseline_segments")
     runs = []
     run_labels = None

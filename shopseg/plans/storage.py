@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shopseg.operators import facts as FA
 from shopseg.operators import features as FE
 from shopseg.plans.facts import fact_cte
-from shopseg.plans.features import build_customer_features, features_cte
+from shopseg.plans.features import LATER_END, LATER_START, build_customer_features, features_cte
 from shopseg.sources import storage as ST
 from shopseg.sources.audit import require_clean, source_audit
 from shopseg.sources.csv_load import CSV_TABLES, column_catalogue, load_csv_tables
@@ -166,10 +166,6 @@ ORDER_FACT_MONTHLY_APPEND_SQL = (
 # Keyed upsert of the per-person feature table.
 # ---------------------------------------------------------------------------
 
-UPDATE_START = "2018-01-01 00:00:00"
-UPDATE_END = "2018-10-31 23:59:59"
-
-
 def upsert_by_key(stored: DataFrame, update: DataFrame, key: str) -> DataFrame:
     """Rows of ``update`` plus the rows of ``stored`` whose key the update lacks."""
     kept = stored.join(update.select(key), key, "left_anti")
@@ -193,18 +189,18 @@ def customer_features_upsert(spark: SparkSession, data_dir: str, location: str |
         ST.write_version(build_customer_features(t), base, after=0)
     version = ST.current_sequence(spark, base)
     stored = ST.read_version(spark, base)
-    update = build_customer_features(t, UPDATE_START, UPDATE_END)
+    update = build_customer_features(t, LATER_START, LATER_END)
     ST.write_version(upsert_by_key(stored, update, FE.PERSON), base, after=version)
     return ST.read_version(spark, base).select(*FE.FEATURE_COLUMNS)
 
 
 CUSTOMER_FEATURES_UPSERT_SQL = (
     "SELECT * FROM ("
-    + features_cte(UPDATE_START, UPDATE_END)
+    + features_cte(LATER_START, LATER_END)
     + " SELECT * FROM features) u\nUNION ALL\nSELECT * FROM ("
     + features_cte()
     + " SELECT * FROM features) s\nWHERE s.customer_unique_id NOT IN (SELECT customer_unique_id FROM ("
-    + features_cte(UPDATE_START, UPDATE_END)
+    + features_cte(LATER_START, LATER_END)
     + " SELECT * FROM features))"
 )
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -50,18 +51,19 @@ def run_location(spark: SparkSession, name: str) -> str:
     return table_location(spark, f"_runs/{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+def materialize(df: DataFrame, name: str = "stage", by: Sequence[str] = ()) -> DataFrame:
     """Cut the lineage of a table that several later passes will scan.
 
     With a shared folder the rows are written there as Parquet and read
     back: later passes read only the columns they need, and a lost executor
     costs a re-read, not a replay of the joins.  Without a shared folder the
-    rows are persisted to executor memory and disk instead.
+    rows are persisted to executor memory and disk instead.  A read of some
+    values of the columns ``by`` opens only their files.
     """
     spark = df.sparkSession
     if shared_dir(spark):
         path = run_location(spark, name)
-        df.write.parquet(path)
+        df.write.partitionBy(*by).parquet(path)
         return spark.read.parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 

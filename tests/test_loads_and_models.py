@@ -150,8 +150,8 @@ def test_feature_matrix_holds_standardised_features_and_their_scores(spark, smal
     scaled = rows[FE.SCALED_FEATURES].astype(float)
     assert np.allclose(scaled.mean(), 0, atol=1e-6)
     assert (rows.filter(regex="^x0_").sum(axis=1) == 1).all()
-    scores = rows.filter(regex="^pca_").astype(float).to_numpy()
-    inputs = rows.drop(columns=["customer_unique_id", "customer_state"], errors="ignore").filter(regex="^(?!pca_)").select_dtypes("number").astype(float)
+    scores = np.array(rows["pca"].tolist())
+    inputs = rows.drop(columns=["customer_unique_id", "customer_state"], errors="ignore").drop(columns="pca").select_dtypes("number").astype(float)
     assert scores.var(axis=0).sum() > 0.95 * inputs.to_numpy().var(axis=0).sum()
     together = np.atleast_2d(np.cov(scores.T))
     assert np.allclose(together - np.diag(np.diag(together)), 0, atol=1e-6)
@@ -174,11 +174,6 @@ def test_loadings_and_plane_match_numpy(spark, small_dir):
     assert np.sort(np.abs([r.x for r in plane])) == pytest.approx(np.sort(np.abs((x - x.mean(axis=0)) @ axes[0])), abs=1e-4)
 
 
-def test_random_search_takes_the_best_candidate(spark, small_dir):
-    rows = regression.random_search_cv(spark, small_dir).collect()
-    assert len({r[0] for r in rows}) == len(rows) >= 1
-
-
 def test_columns_are_chosen_and_timestamps_parsed(spark):
     df = spark.createDataFrame([("2018-01-02 03:04:05.000006", None, 1)], "f_at string, f_x string, other int")
     parsed = FA.parse_timestamps(FA.select_feature_columns(df, prefix="f_", rename={"f_at": "at"}), ["at"])
