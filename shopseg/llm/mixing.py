@@ -11,23 +11,30 @@ from __future__ import annotations
 
 import heapq
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopseg.llm.common import read_documents
 
-#: Tickets in a round: target weights are rounded to shares of this.
+#: Tickets in a round, in all and for each source: target weights are rounded to shares of these.
 TICKETS = 1000
+TICKETS_PER_SOURCE = 100
 DOCS_IN_BLOCK = 16
 #: Without target weights, a source's weight is its number of documents to this power.
 DAMPING = 0.7
 ROWS_IN_BUCKET = 4096
 
 
-def tickets(weights: dict[str | None, float], total: int = TICKETS) -> dict[str | None, int]:
-    """Whole numbers in proportion to the weights, at least 1 each; sources without weight get 1."""
-    full = sum(max(w, 0) for w in weights.values())
-    return {s: max(1, round(total * max(w, 0) / full)) if full else 1 for s, w in weights.items()}
+def tickets(weights: dict[str | None, float]) -> dict[str | None, int]:
+    """Whole numbers in proportion to the weights, none for sources without weight.
+
+    A source with a very small weight gets one ticket.  As there are many
+    tickets for each source, all such together take a hundredth at most.
+    """
+    full = sum(w for w in weights.values() if w > 0)
+    total = max(TICKETS, TICKETS_PER_SOURCE * len(weights))
+    return {s: max(1, round(total * w / full)) for s, w in weights.items() if w > 0}
 
 
 def round_of_slots(shares: dict[str | None, int]) -> list[tuple[str | None, int, int]]:
@@ -51,9 +58,10 @@ def mixing_order(
 ) -> DataFrame:
     """``docs`` with two more columns to order by: ``slot``, the block's, and ``place`` in the block.
 
-    Every row stays, once.  A source's rows come in random order by ``seed``.
-    Once a source has run out, the others go on in proportion.  ``weights`` has
-    the share of each source; sources it lacks get the least share.  A null
+    Every row stays, once, but for those of sources without weight, which are
+    left out.  A source's rows come in random order by ``seed``.  Once a source
+    has run out, the others go on in proportion.  ``weights`` has the share of
+    each source; without it all sources have a weight, by their size.  A null
     source is one of its own.  Columns of ``docs`` named like the new ones are replaced.
     """
     docs = docs.drop("slot", "place")
@@ -63,21 +71,23 @@ def mixing_order(
     # One row for each source: their number is that of the weights a user would state.
     sizes = {r["source"]: r["count"] for r in rows.groupBy("source").count().collect()}
     shares = tickets({s: (weights.get(s, 0) if weights else n**DAMPING) for s, n in sizes.items()})
-    order = docs.sparkSession.createDataFrame(round_of_slots(shares), "s string, i int, slot_in_round int")
+    slots = [(s, i, slot, shares[s]) for s, i, slot in round_of_slots(shares)]
+    order = docs.sparkSession.createDataFrame(pd.DataFrame(slots, columns=["s", "i", "slot_in_round", "share"]), "s string, i int, slot_in_round int, share int")
 
     buckets = max(1, sum(sizes.values()) // ROWS_IN_BUCKET)
     rows = rows.withColumn("bucket", F.pmod("turn", F.lit(buckets)))
-    counts = rows.groupBy("source", "bucket").agg(F.count("*").alias("n"))
+    # Rows of a source meet its share with their counts; one row for each source is small.
+    shared = order.where("i = 0").select(F.col("s").alias("of"), "share")
+    counts = rows.groupBy("source", "bucket").agg(F.count("*").alias("n")).join(F.broadcast(shared), F.col("source").eqNullSafe(F.col("of")))
     earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.select(F.col("source").alias("s"), F.col("bucket").alias("b"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("earlier"))
+    counts = counts.select(F.col("source").alias("s"), F.col("bucket").alias("b"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("earlier"), "share")
     number = F.row_number().over(Window.partitionBy("source", "bucket").orderBy("turn")) - 1
     rows = rows.withColumn("number", number)
     ranked = rows.join(counts, F.col("source").eqNullSafe(F.col("s")) & (F.col("bucket") == F.col("b"))).drop("s", "b")
     rank = F.col("earlier") + F.col("number")
-    share = F.coalesce(*[F.when(F.col("source").eqNullSafe(F.lit(s)), F.lit(t)) for s, t in shares.items()], F.lit(1))
-    ranked = ranked.select("*", F.floor(rank / docs_in_block).alias("block"), (rank % docs_in_block).cast("int").alias("place"), share.alias("share"))
-    # One row for each ticket: TICKETS and a few more.
-    placed = ranked.join(F.broadcast(order), F.col("source").eqNullSafe(F.col("s")) & (F.col("block") % F.col("share") == F.col("i")))
+    ranked = ranked.select("*", F.floor(rank / docs_in_block).alias("block"), (rank % docs_in_block).cast("int").alias("place"))
+    # One row for each ticket.
+    placed = ranked.join(F.broadcast(order.drop("share")), F.col("source").eqNullSafe(F.col("s")) & (F.col("block") % F.col("share") == F.col("i")))
     slot = F.floor(F.col("block") / F.col("share")) * sum(shares.values()) + F.col("slot_in_round")
     return placed.select(*[F.col(f"_{i}").alias(c) for i, c in enumerate(columns)], slot.alias("slot"), "place")
 

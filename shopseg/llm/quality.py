@@ -77,7 +77,7 @@ def _grouped(stats: DataFrame) -> DataFrame:
     if that is small too the whole table.
     """
     def name(*cols: str | Column) -> Column:
-        return F.to_json(F.struct(*cols))
+        return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
 
     sizes = stats.groupBy("lang", "source").agg(F.count("*").alias("n"))
     languages = sizes.groupBy(F.col("lang").alias("of_lang")).agg(F.sum("n").alias("n_lang"))

@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -48,18 +50,19 @@ def pattern_spans(text: str) -> list[tuple[int, int, int, str]]:
 
 
 def candidate_spans(text: str, known: list[tuple[int, int, int, str]]) -> list[tuple[int, int, int, str]]:
-    """Long runs with digits, small and capital letters that no fixed pattern covers."""
+    """Long runs with digits, small and capital letters that no fixed pattern covers; ``known`` is in order."""
+    starts, covered = [s for s, *_ in known], list(accumulate((e for _, _, e, _ in known), max))
     found = []
     for m in CANDIDATE.finditer(text):
-        if all(p.search(m[0]) for p in _MIXED) and not any(s < m.end() and m.start() < e for s, _, e, _ in known):
+        before = bisect_left(starts, m.end())
+        if not (before and covered[before - 1] > m.start()) and all(p.search(m[0]) for p in _MIXED):
             found.append((m.start(), 3, m.end(), m[0]))
     return found
 
 
-def passage(text: str, start: int, end: int) -> bytes | None:
-    """Digest of the text around a span; None if that is too short to tell a copy from like words."""
-    before, after = text[max(0, start - AROUND) : start], text[end : end + AROUND]
-    return hashlib.sha256(f"{before}\0{after}".encode()).digest()[:16] if len(before) + len(after) >= AROUND else None
+def passage(text: str, start: int, end: int) -> bytes:
+    """Digest of the text around a span."""
+    return hashlib.sha256(f"{text[max(0, start - AROUND) : start]}\0{text[end : end + AROUND]}".encode()).digest()[:16]
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,18 +85,18 @@ def value_owners(found: DataFrame) -> DataFrame:
     """How many repositories and owners have each value, apart from copies.
 
     Of a passage's copies one counts, drawn by hash, so that different passages
-    that all have copies everywhere still count for different owners.  A value's repeats collapse before they are shuffled, so a value in a third
-    of all documents is as light as any other.  A null owner or repository
-    counts as one of its own.
+    that all have copies everywhere still count for different owners.  Where
+    little or nothing surrounds a value, like surroundings are copies too, so
+    they never make it an example.  A value's repeats collapse before they are
+    shuffled, so a value in a third of all documents is as light as any other.
+    A null owner or repository counts as one of its own.
     """
     held = found.select(
         "value", F.coalesce(F.concat(F.lit("="), "repository"), F.lit("")).alias("repository"),
         F.coalesce(F.concat(F.lit("="), "owner"), F.lit("")).alias("owner"), "passage",
     )
-    # A null passage has no copies: each repository's counts.
-    alone = F.when(F.col("passage").isNull(), F.struct("repository", "owner")).alias("alone")
     drawn = F.min(F.struct(F.xxhash64("passage", "owner").alias("turn"), "owner", "repository")).alias("drawn")
-    places = held.groupBy("value", "passage", alone).agg(drawn).select("value", "drawn.repository", "drawn.owner").distinct()
+    places = held.groupBy("value", "passage").agg(drawn).select("value", "drawn.repository", "drawn.owner").distinct()
     repositories = places.select("value", "repository").distinct().groupBy("value").agg(F.count("*").alias("n_repositories"))
     owners = places.select("value", "owner").distinct().groupBy("value").agg(F.count("*").alias("n_owners"))
     return repositories.join(owners, "value")
