@@ -93,16 +93,13 @@ def select_feature_columns(
     return df.select(*keep).withColumnsRenamed(rename or {})
 
 
-def require_unique_keys(df: DataFrame, key: str, what: str) -> DataFrame:
-    """Raise ``ValueError`` when ``key`` repeats in a lookup table (e.g. a category taxonomy).
+def unique_lookup(df: DataFrame, key: str, value: str) -> DataFrame:
+    """``key`` and ``value`` of a lookup table; a job that reads it fails if a key has several rows.
 
-    Needs one small action over the lookup; only the first repeated keys
-    reach the driver.
+    A repeated category, for instance, would count its products and persons twice.
     """
-    repeated = df.groupBy(key).count().where("count > 1").select(key).limit(5).collect()
-    if repeated:
-        raise ValueError(f"{what}: repeated {key} values {[r[0] for r in repeated]}")
-    return df
+    repeated = F.raise_error(F.concat(F.lit(f"repeated {key}: "), F.coalesce(F.first(key), F.lit("null"))))
+    return df.groupBy(key).agg(F.when(F.count("*") > 1, repeated.cast(df.schema[value].dataType)).otherwise(F.first(value)).alias(value))
 
 
 def filter_required_values(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -167,7 +164,7 @@ def translate_categories(products: DataFrame, translation: DataFrame) -> DataFra
 
 def map_main_category(df: DataFrame, groups: DataFrame, category_col: str = "category", out_col: str = "main_category") -> DataFrame:
     """Add the main group of ``category_col`` from the category-group table; null when unknown."""
-    lookup = groups.select(F.col("category").alias("_grp_category"), F.col("main_category").alias(out_col))
+    lookup = unique_lookup(groups, "category", "main_category").select(F.col("category").alias("_grp_category"), F.col("main_category").alias(out_col))
     joined = df.join(lookup, F.col(category_col) == F.col("_grp_category"), "left")
     return joined.drop("_grp_category")
 

@@ -67,11 +67,13 @@ def split_keyed(df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
 
 
 def _write_and_read(clean: DataFrame, quarantine: DataFrame, name: str, location: str | None, scope: str) -> DataFrame:
+    """Both tables go to a new folder that counts once they are written, so a stopped run leaves the old ones."""
     spark = clean.sparkSession
     base = ST.table_location(spark, name, location, scope=scope)
-    clean.write.mode("overwrite").parquet(f"{base}/clean")
-    quarantine.write.mode("overwrite").parquet(f"{base}/quarantine")
-    return spark.read.parquet(f"{base}/clean")
+    seq, folder = ST.new_version(spark, base)
+    clean.write.parquet(f"{folder}/clean")
+    quarantine.write.parquet(f"{folder}/quarantine")
+    return spark.read.parquet(f"{ST.commit_version(spark, base, seq, folder)}/clean")
 
 
 def ingest_order_items(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -179,8 +179,23 @@ def test_columns_are_chosen_and_timestamps_parsed(spark):
     parsed = FA.parse_timestamps(FA.select_feature_columns(df, prefix="f_", rename={"f_at": "at"}), ["at"])
     assert parsed.columns == ["at", "f_x"] and parsed.first()["at"] == dt.datetime(2018, 1, 2, 3, 4, 5, 6)
     assert PR.drop_sparse_columns(parsed).columns == ["at"]
-    with pytest.raises(ValueError, match="repeated"):
-        FA.require_unique_keys(df.union(df), "other", "made-up lookup")
+
+
+def test_a_repeated_category_stops_the_job(spark):
+    groups = spark.createDataFrame([("toys", "play"), ("food", "eat")], "category string, main_category string")
+    products = spark.createDataFrame([("toys",), ("cars",), (None,)], "category string")
+    assert sorted(map(tuple, FA.map_main_category(products, groups).collect()), key=str) == [("cars", None), ("toys", "play"), (None, None)]
+    with pytest.raises(Exception, match="repeated category: food"):
+        FA.map_main_category(products, groups.union(groups.where("category = 'food'"))).collect()
+
+
+def test_a_stopped_ingest_leaves_the_old_table(spark, small_dir, tmp_path):
+    place = f"{tmp_path}/items"
+    before = storage.ingest_order_items(spark, small_dir, place).count()
+    broken = read_table(spark, small_dir, "order_items").withColumn("price", F.when(F.col("order_item_id") > 1, F.raise_error(F.lit("made up"))).otherwise(F.col("price")))
+    with pytest.raises(Exception, match="made up"):
+        storage._write_and_read(broken, broken.limit(0), "unused", place, small_dir)
+    assert spark.read.parquet(f"{ST.current_version(spark, place)}/clean").count() == before
 
 
 def test_later_persons_are_scored_by_the_stored_segments(spark, small_dir, tmp_path):
