@@ -17,14 +17,18 @@ from shopseg.sources.storage import run_location
 BLOCK_BYTES = 2 << 20
 
 
+def by_position(df: DataFrame) -> DataFrame:
+    """``df`` with its columns named ``_0``, ``_1``, ..., so that none is called like an operator's own."""
+    return df.toDF(*[f"_{i}" for i in range(len(df.columns))])
+
+
 def pick(df: DataFrame, **columns: str) -> DataFrame:
     """The named columns (new name = old name) and nothing else.
 
     Columns are found by exact name and position, so further columns whose
     names differ only in case, or equal an operator's own columns, do no harm.
     """
-    plain = df.toDF(*[f"_{i}" for i in range(len(df.columns))])
-    return plain.select(*[F.col(f"_{df.columns.index(old)}").alias(new) for new, old in columns.items()])
+    return by_position(df).select(*[F.col(f"_{df.columns.index(old)}").alias(new) for new, old in columns.items()])
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,8 +29,8 @@ LEAST_SPREAD = (0.08, 0.2, 0.3, 0.15, 0.15)
 MAJORITY = 0.75
 #: Chance that a document of a normally distributed group is rejected.
 FALSE_ALARM = 1e-6
-#: Groups with fewer documents are judged with their language, small languages with all others.
-LEAST_GROUP = 200
+#: Documents from which on a group's own estimate counts in full.
+FULL_GROUP = 200
 #: Words of an average text added to each text, so that short texts don't stand out by chance.
 PRIOR_WORDS = 20
 #: Estimates stand once no group's log-determinant falls by more.
@@ -70,30 +70,37 @@ def features() -> dict[str, Column]:
     }
 
 
-def _grouped(stats: DataFrame) -> DataFrame:
-    """Adds ``group``, by which a row is judged, and ``groups``, all whose estimates it is part of.
+def group_parts(stats: DataFrame) -> DataFrame:
+    """Which estimates judge the documents of each ``lang`` and ``source``: ``parts`` of a ``group`` and its ``weight``.
 
-    A group is a language and source, or if that is small all of the language, or
-    if that is small too the whole table.
+    The weight of a language and source's own estimate grows with its documents,
+    up to `FULL_GROUP`.  The rest goes to the estimate of the whole language in the
+    same way, and what is left then to that of the whole table.
     """
-    def name(*cols: str | Column) -> Column:
+    def name(*cols: str) -> Column:
         return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
 
     sizes = stats.groupBy("lang", "source").agg(F.count("*").alias("n"))
     languages = sizes.groupBy(F.col("lang").alias("of_lang")).agg(F.sum("n").alias("n_lang"))
-    groups = sizes.join(languages, F.col("lang").eqNullSafe(F.col("of_lang"))).select(
-        F.col("lang").alias("l"), F.col("source").alias("s"),
-        F.when(F.col("n") >= LEAST_GROUP, name("lang", "source")).when(F.col("n_lang") >= LEAST_GROUP, name("lang")).otherwise("").alias("group"),
-        name("lang").alias("of_language"),
+    own, language = (F.least(F.lit(1.0), F.col(n) / FULL_GROUP) for n in ("n", "n_lang"))
+    shares = [(name("lang", "source"), own), (name("lang"), (1 - own) * language), (F.lit(""), (1 - own) * (1 - language))]
+    parts = F.array(*[F.struct(group.alias("group"), weight.alias("weight")) for group, weight in shares])
+    return sizes.join(languages, F.col("lang").eqNullSafe(F.col("of_lang"))).select(
+        "lang", "source", name("lang").alias("language"), F.filter(parts, lambda p: p["weight"] > 0).alias("parts")
     )
-    # Wider groups are estimated only where a small one needs them.
-    groups = materialize(groups, "groups")
-    wider = groups.where(F.col("group") == F.col("of_language")).select(F.col("of_language").alias("wide")).distinct()
-    table = F.lit("" if groups.where("group = ''").take(1) else None).cast("string")
-    groups = groups.join(wider, F.col("of_language") == F.col("wide"), "left").select(
-        "l", "s", "group", F.array_distinct(F.array_compact(F.array("group", "wide", table))).alias("groups")
-    )
-    return stats.join(groups, F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s"))).drop("l", "s")
+
+
+def _of_kind(rows: DataFrame, kinds: DataFrame) -> DataFrame:
+    """Joins ``rows`` with what ``kinds`` has for their language and source; nulls match."""
+    kinds = kinds.withColumnsRenamed({"lang": "l", "source": "s"})
+    return rows.join(kinds, F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s"))).drop("l", "s")
+
+
+def _memberships(parts: DataFrame) -> DataFrame:
+    """``groups`` of each language and source: all estimates in use that its documents are part of."""
+    used = parts.select(F.explode("parts.group").alias("group")).distinct()
+    of = parts.select("lang", "source", F.explode(F.array(F.get("parts.group", F.lit(0)), "language", F.lit(""))).alias("group"))
+    return of.join(used, "group", "left_semi").groupBy("lang", "source").agg(F.collect_set("group").alias("groups"))
 
 
 def _estimates(rows: DataFrame) -> DataFrame:
@@ -118,15 +125,17 @@ def _estimates(rows: DataFrame) -> DataFrame:
     return moments.mapInPandas(invert, "group string, mean array<double>, inverse array<double>, log_det double")
 
 
+def _distance(mean: Column, inverse: Column) -> Column:
+    """Squared Mahalanobis distance of a row's features from an estimate."""
+    away = [F.col(f) - F.get(mean, F.lit(i)) for i, f in enumerate(FEATURES)]
+    pairs = [(i, j) for i in range(len(FEATURES)) for j in range(i, len(FEATURES))]
+    terms = [(1 if i == j else 2) * away[i] * away[j] * F.get(inverse, F.lit(k)) for k, (i, j) in enumerate(pairs)]
+    return sum(terms[1:], terms[0])
+
+
 def _with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     """Adds ``distance``, the squared Mahalanobis distance from the row's group."""
-    away = [F.col(f) - F.get("mean", F.lit(i)) for i, f in enumerate(FEATURES)]
-    terms, k = [], 0
-    for i in range(len(FEATURES)):
-        for j in range(i, len(FEATURES)):
-            terms.append((1 if i == j else 2) * away[i] * away[j] * F.get("inverse", F.lit(k)))
-            k += 1
-    return rows.join(estimates, "group").withColumn("distance", sum(terms[1:], terms[0])).drop("mean", "inverse", "log_det")
+    return rows.join(estimates, "group").withColumn("distance", _distance(F.col("mean"), F.col("inverse"))).drop("mean", "inverse", "log_det")
 
 
 def majority_estimates(rows: DataFrame) -> DataFrame:
@@ -160,19 +169,24 @@ def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", lang
 
     ``base_failed``: fewer than ten words, or over a fifth of the words in
     repeated windows of five.  ``kept``: neither that nor an outlier, by
-    ``distance``, in its group.  Null languages and sources are groups like others.
+    ``distance``.  A document is judged by its language and source, and the fewer
+    documents these have, the more by all of its language; see `group_parts`.
+    Null languages and sources are groups like others.
     """
-    stats = count_words(docs, key, text, lang, source)
-    stats = materialize(stats, "word_counts")
+    stats = materialize(count_words(docs, key, text, lang, source), "word_counts")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    rows = _grouped(stats).withColumns(features()).withColumn("base_failed", failed)
-    members = rows.select(F.explode("groups").alias("group"), *FEATURES)
+    rows = stats.withColumns(features()).withColumn("base_failed", failed)
+    # These tables have one row for each language and source.
+    parts = materialize(group_parts(stats), "groups")
+    members = _of_kind(rows, materialize(_memberships(parts), "groups")).select(F.explode("groups").alias("group"), *FEATURES)
     estimates = majority_estimates(members)
-    placed = _with_distance(rows, estimates)
     # The majority is narrower than the whole; the middle distance tells by how much.
     middle = _with_distance(members, estimates).groupBy("group").agg(F.greatest(F.percentile_approx("distance", 0.5, 1000) / chi_square_bound(0.5), F.lit(1.0)).alias("wider"))
-    judged = placed.join(middle, "group").withColumn("distance", F.col("distance") / F.col("wider"))
-    return judged.select(
+    judges = parts.select("lang", "source", F.inline("parts")).join(estimates, "group").join(middle, "group")
+    judge = F.struct((F.col("weight") / F.col("wider")).alias("weight"), "mean", "inverse")
+    judges = materialize(judges.groupBy("lang", "source").agg(F.collect_list(judge).alias("judges")), "judges")
+    distance = F.aggregate("judges", F.lit(0.0), lambda total, j: total + j["weight"] * _distance(j["mean"], j["inverse"]))
+    return _of_kind(rows, judges).withColumn("distance", distance).select(
         F.col("key").alias(key), "text_hash", *NAMES, "base_failed",
         (~F.col("base_failed") & (F.col("distance") <= chi_square_bound(FALSE_ALARM))).alias("kept"), "distance",
     )

@@ -16,11 +16,12 @@ from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import accumulate
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopseg.llm.common import pick, read_documents, text_blocks, texts_of
+from shopseg.llm.common import by_position, pick, read_documents, text_blocks, texts_of
 from shopseg.sources.storage import materialize
 
 ASSIGNED = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
@@ -145,28 +146,32 @@ def span_text(spans: F.Column) -> F.Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
+def blank_out(text: str, starts: list[int], ends: list[int], mark: str) -> str:
+    """``text`` with ``mark`` in place of each span; spans are in order of their starts, overlapping ones become one mark."""
+    pieces, at = [], 0
+    for start, end in zip(starts, ends):
+        if start >= at:
+            pieces += [text[at:start], mark]
+        at = max(at, end)
+    return "".join([*pieces, text[at:]])
+
+
 def redact(docs: DataFrame, secrets: DataFrame, key: str = "doc_id", text: str = "text", mark: str = REDACTED) -> DataFrame:
     """``docs`` with each of the secrets' spans replaced by ``mark``; overlapping spans become one mark.
 
-    ``secrets`` comes from `find_secrets` over the same rows.
+    ``secrets`` comes from `find_secrets` over the same rows.  Only texts with
+    secrets leave the JVM.  Other columns of ``docs`` may have any names.
     """
-    held = secrets.where(F.size("spans") > 0).select(
-        F.col(key).alias("_key"), F.col("text_hash").alias("_hash"), F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))).alias("_spans")
-    ).distinct()
-    # Pieces of the text between the spans: each starts where all spans before it have ended.
-    state = F.aggregate(
-        "_spans",
-        F.struct(F.lit("").alias("done"), F.lit(0).cast("bigint").alias("at")),
-        lambda s, x: F.when(x["start"] < s["at"], F.struct(s["done"].alias("done"), F.greatest(s["at"], x["end"]).alias("at"))).otherwise(
-            F.struct(
-                F.concat(s["done"], F.substr(F.col(text), (s["at"] + 1).cast("int"), (x["start"] - s["at"]).cast("int")), F.lit(mark)).alias("done"),
-                x["end"].alias("at"),
-            )
-        ),
-        lambda s: F.concat(s["done"], F.substr(F.col(text), (s["at"] + 1).cast("int"))),
-    )
-    joined = docs.join(held, F.col(key).eqNullSafe(F.col("_key")) & (F.xxhash64(text) == F.col("_hash")), "left")
-    return joined.select(*[F.when(F.col("_spans").isNotNull(), state).otherwise(F.col(c)).alias(c) if c == text else F.col(c) for c in docs.columns])
+
+    @F.pandas_udf("string")
+    def blanked(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+        return pd.Series([None if t is None else blank_out(t, s.tolist(), e.tolist(), mark) for t, s, e in zip(texts, starts, ends)], dtype=object)
+
+    held = secrets.where(F.size("spans") > 0).select(F.col(key).alias("key"), "text_hash", F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends")).distinct()
+    own_key, own_text = (f"_{docs.columns.index(c)}" for c in (key, text))
+    joined = by_position(docs).join(held, F.col(own_key).eqNullSafe(F.col("key")) & (F.xxhash64(own_text) == F.col("text_hash")), "left")
+    joined = joined.withColumn(own_text, F.coalesce(blanked(F.when(F.col("starts").isNotNull(), F.col(own_text)), "starts", "ends"), own_text))
+    return joined.drop("key", "text_hash", "starts", "ends").toDF(*docs.columns)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

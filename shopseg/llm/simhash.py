@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopseg.llm.common import pick, read_documents, text_blocks, texts_of
+from shopseg.llm.common import by_position, pick, read_documents, text_blocks, texts_of
 from shopseg.llm.components import components
 from shopseg.sources.storage import materialize
 
@@ -224,11 +224,17 @@ def simhash_groups(
 
 
 def one_of_each_group(docs: DataFrame, groups: DataFrame, key: str = "doc_id", order: str | None = None) -> DataFrame:
-    """The first row of each group by ``order``, or else by ``key``; of rows that repeat a key, one stays."""
-    ranks = docs.select(F.col(key).alias("_name"), F.col(order or key).alias("_rank")).distinct()
-    firsts = groups.join(ranks, F.col(key) == F.col("_name")).groupBy("component_id").agg(F.min(F.struct("_rank", "_name")).alias("first"))
-    names = firsts.select("first._name")
-    return docs.join(names, F.col(key) == F.col("_name"), "left_semi").dropDuplicates([key])
+    """The first row of each group by ``order``, or else by ``key``; of rows that repeat both, one stays.
+
+    Other columns of ``docs`` may have any names.
+    """
+    own_key, own_order = (f"_{docs.columns.index(c)}" for c in (key, order or key))
+    rows = by_position(docs)
+    ranks = rows.select(F.col(own_key).alias("name"), F.col(own_order).alias("rank")).distinct()
+    members = groups.select(F.col(key).alias("member"), "component_id")
+    firsts = members.join(ranks, F.col("member") == F.col("name")).groupBy("component_id").agg(F.min(F.struct("rank", "name")).alias("first"))
+    names = firsts.select("first.name")
+    return rows.join(names, F.col(own_key) == F.col("name"), "left_semi").dropDuplicates(sorted({own_key, own_order})).toDF(*docs.columns)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
