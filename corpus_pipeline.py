@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopseg.llm.common import read_documents
+from shopseg.llm.common import by_position, read_documents
 from shopseg.llm.mixing import mixing_order
 from shopseg.llm.quality import judge_quality
 from shopseg.llm.secrets import find_secrets, redact
@@ -21,10 +21,17 @@ from shopseg.llm.simhash import one_of_each_group, simhash_groups
 from shopseg.sources.storage import materialize
 
 
+def own_columns(docs: DataFrame) -> tuple[str, str]:
+    """What `by_position` calls the id and the text."""
+    return f"_{docs.columns.index('doc_id')}", f"_{docs.columns.index('text')}"
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    rejected = judge_quality(docs).where("not kept").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left_anti")
+    rejected = judge_quality(docs).where("not kept").select("doc_id", "text_hash").distinct()
+    own_id, own_text = own_columns(docs)
+    same = F.col(own_id).eqNullSafe(F.col("doc_id")) & (F.xxhash64(own_text) == F.col("text_hash"))
+    return by_position(docs).join(rejected, same, "left_anti").toDF(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,9 +39,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Documents are told apart by id and text, so different texts with one id both count.
     """
-    named = docs.withColumns({"_document": F.xxhash64("doc_id", "text"), "_order": F.coalesce("doc_id", F.xxhash64("text"))})
-    groups = simhash_groups(named, words_in_shingle=4, max_bits=4, key="_document")
-    return one_of_each_group(named, groups, key="_document", order="_order").drop("_document", "_order")
+    own_id, own_text = own_columns(docs)
+    named = by_position(docs).withColumns({"document": F.xxhash64(own_id, own_text), "order": F.coalesce(own_id, F.xxhash64(own_text))})
+    groups = simhash_groups(named, words_in_shingle=4, max_bits=4, key="document", text=own_text)
+    return one_of_each_group(named, groups, key="document", order="order").drop("document", "order").toDF(*docs.columns)
 
 
 def blank_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
