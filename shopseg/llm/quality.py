@@ -155,7 +155,8 @@ def majority_estimates(rows: DataFrame) -> DataFrame:
     ), "estimates")
     while True:
         placed = _with_distance(rows, now)
-        bound = placed.groupBy("group").agg(F.percentile_approx("distance", MAJORITY, 1000).alias("bound"))
+        # Written, so that its size is known and a group with most of the rows isn't shuffled.
+        bound = materialize(placed.groupBy("group").agg(F.percentile_approx("distance", MAJORITY, 1000).alias("bound")), "bounds")
         new = materialize(_estimates(placed.join(bound, "group").where("distance <= bound")), "estimates")
         before = now.select("group", F.col("log_det").alias("before"))
         fall = new.join(before, "group").agg(F.max(F.col("before") - F.col("log_det"))).first()[0]
