@@ -1,6 +1,6 @@
 """Regression jobs on the customer features: a held-out least-squares fit of
-review score on delivery time, and ridge penalties chosen by five-fold
-cross-validation (grid or random candidates).
+review score on delivery time, and linear and tree models whose parameters are
+chosen by five-fold cross-validation (grid or random candidates).
 
 Persons are split by a seeded hash of their id: test when the hash is
 divisible by 4, otherwise training, with fold ``(h div 4) mod 5``.
@@ -8,13 +8,20 @@ divisible by 4, otherwise training, with fold ``(h div 4) mod 5``.
 
 from __future__ import annotations
 
+import json
+
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopseg.operators import features as FE
+from shopseg.operators import model_search as MS
 from shopseg.operators import regression as RG
 from shopseg.operators.transforms import standard_scale
 from shopseg.plans.features import build_customer_features, features_cte
+from shopseg.sources.storage import materialize
 from shopseg.sources.tables import load_tables
 
 PERSON = FE.PERSON
@@ -38,6 +45,13 @@ MODELS = {
     "elastic_net": [(p, mix) for p in PENALTIES for mix in (0.25, 0.5, 0.75)],
 }
 
+#: Tree models, their fixed parameters and those to try, simpler trees first; of the forests' only some are drawn.
+TREES = {
+    "decision_tree": (DecisionTreeRegressor, {}, MS.grid(maxDepth=[2, 4], minInstancesPerNode=[1, 20])),
+    "random_forest": (RandomForestRegressor, {"numTrees": 20}, MS.drawn(MS.grid(maxDepth=[3, 5], minInstancesPerNode=[1, 5, 20]), 3)),
+    "boosted_trees": (GBTRegressor, {"maxIter": 5}, MS.grid(maxDepth=[2, 3])),
+}
+
 
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
     features = build_customer_features(load_tables(spark, data_dir))
@@ -148,6 +162,32 @@ def model_selection_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, penalty double, mix double, cv_score double, r2 double, rmse double, is_best boolean")
 
 
+def tree_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tree models of the review score, each tuned by five-fold cross-validation, on persons held out.
+
+    Trees can follow a score that falls only once deliveries are very late, which
+    no linear model does.  Features, test persons, folds and score are those of
+    `model_selection_cv`, so that both tables can be read together; ``params``
+    has the chosen parameters as JSON.
+    """
+    complete = _split(spark, data_dir).dropna(subset=[*RIDGE_FEATURES, TARGET])
+    columns = [F.col(c).cast("double").alias(c) for c in (*RIDGE_FEATURES, TARGET)]
+    # Every fit reads these rows again.
+    rows = materialize(complete.select("is_test", "fold", *columns), "tree_rows")
+    rows = VectorAssembler(inputCols=RIDGE_FEATURES, outputCol="features").transform(rows).select("is_test", "fold", "features", TARGET)
+    train, test = rows.where("not is_test"), rows.where("is_test")
+    error = RegressionEvaluator(labelCol=TARGET, metricName="mse")
+    found = []
+    for name, (model, fixed, candidates) in TREES.items():
+        best = MS.search_estimator(train, model(labelCol=TARGET, seed=42, **fixed), candidates, error, RG.FOLDS)
+        predicted = best.model.transform(test)
+        held_out = [error.evaluate(predicted, {error.metricName: metric}) for metric in ("r2", "rmse")]
+        found.append((name, json.dumps(best.params), len(candidates), -best.score, *held_out))
+    top = RG.first_best([row[3] for row in found])
+    schema = "model string, params string, candidates int, cv_score double, r2 double, rmse double, is_best boolean"
+    return spark.createDataFrame([(*row, i == top) for i, row in enumerate(found)], schema)
+
+
 _SPLIT_CTE = features_cte() + """,
 split AS (
   SELECT *, CAST(('0x' || substr(md5('42:' || customer_unique_id), 1, 8)) AS UBIGINT) % 4 = 0 AS is_test
