@@ -32,6 +32,21 @@ def test_the_knee_is_the_number_of_planted_groups(spark, groups, seed):
     assert knee == groups
 
 
+def last_job(spark) -> int:
+    spark.range(1).collect()
+    return max(spark.sparkContext.statusTracker().getJobIdsForGroup())
+
+
+def test_fits_of_one_table_share_their_passes(spark):
+    """27 starts need about as many jobs as the longest of them, and each ends where it does alone."""
+    vectors = points(spark, 4, 7, noise=3.0)
+    before = last_job(spark)
+    together = CL.best_fits([(vectors, k, 1) for k in range(2, 11)], n_init=3)
+    assert last_job(spark) - before < 150
+    alone = CL.fit_kmeans(vectors, 4, seed=1, n_init=3)
+    assert together[2].cost == alone.cost and np.array_equal(together[2].centers, alone.centers)
+
+
 def test_even_curves_have_no_knee():
     assert CL.knee(range(2, 11), [float(20 - k) for k in range(2, 11)]) is None
     assert CL.knee(range(2, 11), [5.0] * 9) is None
