@@ -216,11 +216,10 @@ def noise_floor(vectors: DataFrame, segments: DataFrame, k: int = SEGMENTS, seed
     Each draw resamples the persons with replacement, finds segments among
     them and places every person by these; agreement is with ``segments``.
     """
-    resampled = [vectors.select("features", F.explode(F.array_repeat(F.lit(0), poisson_copies(PERSON, i)))) for i in range(draws)]
-    fits = CL.best_fits([(drawn, k, seed) for drawn in resampled], finish=False)
-    placed = [CL.ordered_labels(fit, vectors, [PERSON], 0).withColumn("draw", F.lit(i)) for i, fit in enumerate(fits)]
-    labels = materialize(reduce(DataFrame.unionByName, placed))
-    cells = materialize(ME.contingency(segments, labels, PERSON, "segment", "segment", group_cols=["draw"]))
+    copies = [poisson_copies(PERSON, i) for i in range(draws)]
+    fits = CL.best_starts(vectors, [(k, seed)] * draws, finish=False, copies=copies)
+    placed = vectors.select(PERSON, CL.label_runs(fits, 0).alias("segments"))
+    cells = materialize(ME.contingency_of_runs(segments, placed, PERSON, "segment", "segments", "draw"))
     return ME.adjusted_rand_index(cells, ["draw"]).agg(F.min("ari")).first()[0]
 
 
