@@ -29,8 +29,6 @@ REFERENCES: dict[str, list[tuple[str, str, str]]] = {
     "products": [("product_category_name", "category_translation", "product_category_name")],
 }
 
-TEXT_COLUMNS = {"order_reviews": ["review_comment_title", "review_comment_message"]}
-
 
 class SourceCheckError(ValueError):
     """Raised when source tables break the checks a feature build relies on."""
@@ -55,12 +53,10 @@ def table_audit(t: Tables, name: str) -> DataFrame:
     """One audit row for source table ``name``."""
     df = getattr(t, name)
     first = df.columns[0]
-    text = TEXT_COLUMNS.get(name, [])
-    if text:
-        other = [c for c in df.columns if c not in text]
-        distinct = df.select(*other, F.sha2(F.to_json(F.struct(*text)), 256).alias("_fp")).dropDuplicates()
-    else:
-        distinct = df.dropDuplicates()
+    # Rows are compared by digest: 16 bytes each to shuffle, whatever their width.
+    # Adding 0 makes a negative zero the same as zero.
+    values = [(F.col(c) + F.lit(0.0) if kind == "double" else F.col(c)).cast("string") for c, kind in df.dtypes]
+    distinct = df.select(F.unhex(F.md5(F.to_json(F.array(*values), {"ignoreNullFields": "false"}))).alias("_row")).dropDuplicates()
     counts = df.agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_if(F.col(first).isNull()).alias("null_key_rows"),
