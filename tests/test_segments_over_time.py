@@ -10,6 +10,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from shopseg.operators import clustering as CL
+from shopseg.operators import features as FE
 from shopseg.plans import backtest, modelling, segments
 from shopseg.plans.features import build_customer_features
 from shopseg.sources.storage import read_version
@@ -104,3 +105,9 @@ def test_a_reloaded_matrix_model_gives_the_same_rows(spark, small_dir, tmp_path)
     assert sum(v for name, v in row.asDict().items() if name.startswith("x0_")) == 0 and row.total_spent == 0
     assert row.main_favorite_category == "never seen" and len(row.pca) == fitted.kept()
     features.unpersist()
+
+
+def test_fact_rows_are_stored_with_the_columns_that_features_read(spark, small_dir):
+    stored = build_customer_features(load_tables(spark, small_dir)).inputFiles()
+    fact = next(f for f in stored if "order_fact" in f)
+    assert spark.read.parquet(fact).columns == FE.FACT_INPUTS
