@@ -157,6 +157,29 @@ def test_feature_matrix_holds_standardised_features_and_their_scores(spark, smal
     assert np.allclose(together - np.diag(np.diag(together)), 0, atol=1e-6)
 
 
+def test_segmentation_goes_on_from_the_elbow(spark):
+    chance = np.random.default_rng(5)
+    vectors = spark.createDataFrame([(Vectors.dense(p),) for p in chance.normal(size=(300, 1)).tolist()], ["features"]).cache()
+    starts = {}
+    CL.elbow(vectors, [2, 3, 4], seed=7, n_init=3, best=starts)
+    steps = starts[3].steps
+    again, on = CL.fit_kmeans(vectors, 3, seed=7, n_init=3), CL.fit_kmeans(vectors, 3, start=starts[3])
+    assert on is starts[3] and on.steps > steps
+    assert np.array_equal(on.centers, again.centers) and on.cost == again.cost
+
+
+@pytest.mark.parametrize("dims", [1, 4])
+def test_nearest_centre_is_the_lowest_of_equals(dims):
+    chance = np.random.default_rng(6)
+    points = chance.integers(-3, 4, size=(dims, 500)).astype(float)
+    centers = chance.integers(-3, 4, size=(300, dims)).astype(float)
+    away = ((points.T[:, None] - centers) ** 2).sum(axis=2)
+    for some in (centers[:1], centers[:5], centers):
+        squares, room = CL.squared_lengths(points), np.full((300, 500), np.nan)
+        for label, least in (CL.nearest(points, some), CL.nearest(points, some, squares, room)):
+            assert np.array_equal(label, away[:, : len(some)].argmin(axis=1)) and np.array_equal(least, away[:, : len(some)].min(axis=1))
+
+
 def test_segmentation_places_every_person_once(spark, small_dir):
     rows = segments.kmeans_segmentation(spark, small_dir, ks=[2, 3, 4, 5]).toPandas()
     assert len(rows) == rows["customer_unique_id"].nunique() == features.customer_features(spark, small_dir).count()
