@@ -111,3 +111,15 @@ def test_fact_rows_are_stored_with_the_columns_that_features_read(spark, small_d
     stored = build_customer_features(load_tables(spark, small_dir)).inputFiles()
     fact = next(f for f in stored if "order_fact" in f)
     assert spark.read.parquet(fact).columns == FE.FACT_INPUTS
+
+
+@pytest.mark.parametrize("weighted", [False, True])
+def test_cluster_sums_count_each_point_for_the_lowest_of_equal_centres(weighted):
+    chance = np.random.default_rng(8)
+    points, centers = chance.integers(-3, 4, (3, 500)).astype(float), chance.integers(-3, 4, (5, 3)).astype(float)
+    weight = chance.integers(0, 4, 500).astype(float) if weighted else np.ones(500)
+    away = ((points.T[:, None] - centers) ** 2).sum(axis=2)
+    label = away.argmin(axis=1)
+    sizes, sums, cost = CL.cluster_sums(points, centers, CL.squared_lengths(points), np.full((6, 500), np.nan), weight if weighted else None)
+    assert np.array_equal(sizes, np.bincount(label, weight, 5)) and cost == (away.min(axis=1) * weight).sum()
+    assert np.array_equal(sums, [np.bincount(label, x * weight, 5) for x in points])
