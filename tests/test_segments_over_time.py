@@ -5,6 +5,7 @@ from __future__ import annotations
 from itertools import permutations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from shopseg.operators import clustering as CL
 from shopseg.operators import features as FE
 from shopseg.plans import backtest, modelling, segments
-from shopseg.plans.features import build_customer_features
+from shopseg.plans.features import build_customer_features, build_period_features
 from shopseg.sources.storage import read_version
 from shopseg.sources.tables import load_tables
 
@@ -113,6 +114,17 @@ def test_fact_rows_are_stored_with_the_columns_that_features_read(spark, small_d
     assert spark.read.parquet(fact).columns == FE.FACT_INPUTS
 
 
+def test_periods_built_together_equal_each_alone_and_read_the_sources_once(spark, small_dir):
+    """Also where periods overlap, so that an order counts in both."""
+    t = load_tables(spark, small_dir)
+    periods = [("2016-01-01 00:00:00", "2017-12-31 00:00:00"), ("2017-10-01 00:00:00", "2018-10-31 23:59:59")]
+    together = build_period_features(t, *periods)
+    assert len({f.split("/order_fact-")[1].split("/")[0] for part in together for f in part.inputFiles() if "order_fact" in f}) == 1
+    for (start, end), found in zip(periods, together):
+        alone = build_customer_features(t, start, end).toPandas().sort_values(PERSON, ignore_index=True)
+        pd.testing.assert_frame_equal(found.toPandas().sort_values(PERSON, ignore_index=True), alone)
+
+
 @pytest.mark.parametrize("weighted", [False, True])
 def test_cluster_sums_count_each_point_for_the_lowest_of_equal_centres(weighted):
     chance = np.random.default_rng(8)
