@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopseg.operators import clustering as CL
+from shopseg.operators import facts as FA
 from shopseg.operators import features as FE
 from shopseg.plans import backtest as PB
 from shopseg.plans import features as PE
@@ -353,3 +354,29 @@ def test_fact_with_a_huge_group_of_copies_and_a_hot_product(spark, small_dir, tm
         next((staging / f"{name}.parquet").glob("*.parquet")).rename(tmp_path / f"{name}.parquet")
     assert_same_rows(PF2.order_fact(spark, str(tmp_path)), duck(str(tmp_path), PF2.ORDER_FACT_SQL))
     assert_same_rows(PE2.customer_features(spark, str(tmp_path)), duck(str(tmp_path), PE2.CUSTOMER_FEATURES_SQL))
+
+
+def test_a_crowded_zip_prefix_is_shared_among_tasks(spark):
+    session = spark.newSession()
+    for key in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"):
+        session.conf.set(key, -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    zips = [1000] * 20_000 + [2000, 3000, None]
+    customers = session.createDataFrame(
+        [(f"c{i}", f"p{i}", z, "SP") for i, z in enumerate(zips)],
+        "customer_id string, customer_unique_id string, customer_zip_code_prefix int, customer_state string",
+    )
+    points = [(1000, -23.5, -46.6, "city", "SP"), (1000, -23.6, -46.6, "City", "SP"), (2000, 1.0, 2.0, None, None), (None, 5.0, 6.0, "x", "RJ")]
+    geolocation = session.createDataFrame(
+        points + points[:1],
+        "geolocation_zip_code_prefix int, geolocation_lat double, geolocation_lng double, geolocation_city string, geolocation_state string",
+    )
+    rows = FA.join_customer_geolocation(customers, geolocation).withColumn("task", F.spark_partition_id()).collect()
+    expected = [
+        (f"c{i}", f"p{i}", z, "SP", *point)
+        for i, z in enumerate(zips)
+        for point in [p[1:] for p in dict.fromkeys(points) if z is not None and p[0] == z] or [(None,) * 4]
+    ]
+    assert sorted(map(repr, expected)) == sorted(repr(tuple(r)[:-1]) for r in rows)
+    tasks = [r.task for r in rows]
+    assert max(map(tasks.count, set(tasks))) < len(rows) / 2
