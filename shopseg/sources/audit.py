@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopseg.sources.schemas import SOURCE_SCHEMAS
@@ -34,40 +34,42 @@ class SourceCheckError(ValueError):
     """Raised when source tables break the checks a feature build relies on."""
 
 
-def _dangling(t: Tables, name: str) -> DataFrame:
-    df = getattr(t, name)
+def _dangling(t: Tables, name: str) -> Column:
+    """Number of rows of table ``name`` that refer to a missing parent row."""
     refs = REFERENCES.get(name, [])
     if not refs:
-        return df.agg(F.lit(0).cast("long").alias("dangling_rows"))
-    flagged = df
+        return F.lit(0)
+    flagged = getattr(t, name)
     misses = []
     for i, (col, parent, parent_col) in enumerate(refs):
         keys = getattr(t, parent).select(F.col(parent_col).alias(f"_k{i}")).distinct().withColumn(f"_hit{i}", F.lit(True))
         flagged = flagged.join(keys, F.col(col) == F.col(f"_k{i}"), "left")
         misses.append(F.col(col).isNotNull() & F.col(f"_hit{i}").isNull())
     any_miss = reduce(lambda a, b: a | b, misses)
-    return flagged.agg(F.count_if(any_miss).cast("long").alias("dangling_rows"))
+    return flagged.agg(F.count_if(any_miss)).scalar()
 
 
 def table_audit(t: Tables, name: str) -> DataFrame:
-    """One audit row for source table ``name``."""
+    """One audit row for source table ``name``.
+
+    All counts but that of dangling references come from one scan: equal rows
+    are counted together, and their counts add up to the table's rows.
+    """
     df = getattr(t, name)
-    first = df.columns[0]
     # Rows are compared by digest: 16 bytes each to shuffle, whatever their width.
     # Adding 0 makes a negative zero the same as zero.
     values = [(F.col(c) + F.lit(0.0) if kind == "double" else F.col(c)).cast("string") for c, kind in df.dtypes]
-    distinct = df.select(F.unhex(F.md5(F.to_json(F.array(*values), {"ignoreNullFields": "false"}))).alias("_row")).dropDuplicates()
-    counts = df.agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_if(F.col(first).isNull()).alias("null_key_rows"),
+    digest = F.unhex(F.md5(F.to_json(F.array(*values), {"ignoreNullFields": "false"})))
+    distinct = df.groupBy(digest.alias("_row")).agg(
+        F.count(F.lit(1)).alias("_copies"), F.count_if(F.col(df.columns[0]).isNull()).alias("_null_keys")
     )
-    return counts.select(
+    rows = F.coalesce(F.sum("_copies"), F.lit(0))
+    return distinct.agg(
         F.lit(name).alias("table_name"),
-        F.col("row_count").cast("long"),
-        (F.col("row_count") - distinct.agg(F.count(F.lit(1))).scalar()).cast("long").alias("repeated_rows"),
-        F.col("null_key_rows").cast("long"),
-        _dangling(t, name).scalar().alias("dangling_rows"),
-    )
+        rows.cast("long").alias("row_count"),
+        (rows - F.count(F.lit(1))).cast("long").alias("repeated_rows"),
+        F.coalesce(F.sum("_null_keys"), F.lit(0)).cast("long").alias("null_key_rows"),
+    ).withColumn("dangling_rows", _dangling(t, name).cast("long"))
 
 
 def source_audit(t: Tables) -> DataFrame:

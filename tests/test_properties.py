@@ -245,6 +245,22 @@ def test_audit_gate_stops_on_broken_sources(spark, small_dir):
         AU.require_clean(AU.source_audit(broken), max_dangling_fraction=1.0, max_repeated_fraction=1.0)
 
 
+def test_audit_counts_a_table_in_one_scan(spark, small_dir):
+    from shopseg.sources import audit as AU
+    from shopseg.sources.tables import load_tables
+
+    t = load_tables(spark, small_dir)
+    plan = AU.table_audit(t, "geolocation")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation ") == 1
+    # Made-up points for the test: two copies of one row, three of a row without a key, and a zero with either sign.
+    rows = [(1, 2.0, 3.0, "a", "SP")] * 2 + [(None, 2.0, 3.0, None, "SP")] * 3 + [(2, 0.0, 1.0, "b", "SP"), (2, -0.0, 1.0, "b", "SP")]
+    points = spark.createDataFrame(rows, t.geolocation.schema)
+    assert tuple(AU.table_audit(t.with_table("geolocation", points), "geolocation").first()) == ("geolocation", 7, 4, 3, 0)
+    for name in ("geolocation", "order_items"):
+        empty = t.with_table(name, getattr(t, name).limit(0))
+        assert tuple(AU.table_audit(empty, name).first()) == (name, 0, 0, 0, 0)
+
+
 def test_tables_read_from_headed_csv(spark, small_dir, tmp_path):
     from shopseg.sources.tables import read_table
 
