order_fact_monthly_append: load the baseline and the month in one pass

Symptom: the first load joined all source tables twice, once for the baseline and once for the single month after it.
Evidence: over 0.11 GB it read 11,221,784 rows and shuffled 584 MB, with 61 exchanges and 21 sort-merge joins.
Fix: without a stored baseline one join gives the fact rows of both batches, which are rebalanced by batch before they are written; later loads still build their month only.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 915 -> 860 s, shuffle 5.52 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 4.60 -> 3.13 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 557 -> 560 MB; at 6 GB of input CPU 3220 -> 2939 s, shuffle 35.35 -> 29.75 GB, spill 0.00 -> 0.00 GB, read 27.85 -> 18.94 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 525 -> 494 MB; with hot keys, at 1 GB of input CPU 858 -> 823 s, shuffle 5.41 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 3.10 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 557 -> 560 MB.

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopseg.operators import facts as FA
@@ -125,12 +125,12 @@ JANUARY_START = "2018-01-01 00:00:00"
 JANUARY_END = "2018-01-31 23:59:59.999999"
 
 
-def load_fact_batch(fact: DataFrame, location: str, batch: str) -> None:
+def load_fact_batch(fact: DataFrame, location: str, batch: str | Column) -> None:
     """Write ``fact`` as load batch ``batch``, replacing only that batch's partition.
 
     Dynamic partition overwrite stages the batch and then swaps its
     partition in; rerunning or resuming the same batch replaces it rather
-    than adding its rows twice.
+    than adding its rows twice.  A column as ``batch`` loads several at once.
     """
     (
         fact.withColumn("load_batch", F.lit(batch))
@@ -146,15 +146,21 @@ def order_fact_monthly_append(spark: SparkSession, data_dir: str, location: str
 
     The source audit runs first unless ``validate`` is off.  A marker tells that
     the baseline was loaded in full; a folder that a stopped run left doesn't.
+    Without it both batches are loaded, from one pass over the source tables.
     """
     t = load_tables(spark, data_dir)
     if validate:
         require_clean(source_audit(t))
     base = ST.table_location(spark, "order_fact", location, scope=data_dir)
-    if not ST.path_exists(spark, f"{base}/_loaded/baseline"):
-        load_fact_batch(FA.build_order_fact(t), base, "baseline")
+    if ST.path_exists(spark, f"{base}/_loaded/baseline"):
+        load_fact_batch(FA.build_order_fact(t, JANUARY_START, JANUARY_END), base, "2018-01")
+    else:
+        bought = F.col("order_purchase_timestamp")
+        batch = F.when(bought <= FA.ts_lit(FA.BASELINE_END), "baseline").when(bought >= FA.ts_lit(JANUARY_START), "2018-01")
+        # Purchases between the two windows belong to neither.  Rebalanced, a task's joins don't also sort rows by batch.
+        fact = FA.build_order_fact(t, FA.BASELINE_START, JANUARY_END).withColumn("load_batch", batch).where("load_batch IS NOT NULL")
+        load_fact_batch(fact.hint("rebalance", F.col("load_batch")), base, F.col("load_batch"))
         ST.create_marker(spark, f"{base}/_loaded/baseline", "baseline")
-    load_fact_batch(FA.build_order_fact(t, JANUARY_START, JANUARY_END), base, "2018-01")
     return spark.read.parquet(base).select(*FA.FACT_COLUMNS)
 
 

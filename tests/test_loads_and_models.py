@@ -52,6 +52,27 @@ def test_stream_restarted_over_more_files_equals_one_run(spark, small_dir, tmp_p
     assert sorted(map(str, steps.collect())) == sorted(map(str, whole.collect()))
 
 
+def test_first_append_builds_both_batches_in_one_pass_and_later_ones_the_month_only(spark, small_dir, tmp_path, monkeypatch):
+    windows = []
+    build = FA.build_order_fact
+    monkeypatch.setattr(FA, "build_order_fact", lambda t, *window: windows.append(window) or build(t, *window))
+    # Orders moved for the test: to both bounds of both windows, between them and after them.
+    instants = [FA.BASELINE_END, "2017-12-31 00:00:00.000001", "2017-12-31 23:59:59.999999", storage.JANUARY_START, storage.JANUARY_END, "2018-02-01 00:00:00"]
+    t = load_tables(spark, small_dir)
+    which = F.pmod(F.xxhash64("order_id"), F.lit(40)).cast("int")
+    moved = F.element_at(F.array(*[FA.ts_lit(x) for x in instants]), which + 1)
+    bought = F.when(which < len(instants), moved).otherwise(F.col("order_purchase_timestamp"))
+    t = t.with_table("purchase_orders", t.purchase_orders.withColumn("order_purchase_timestamp", bought))
+    monkeypatch.setattr(storage, "load_tables", lambda *_: t)
+    expected = sorted(map(str, build(t).unionAll(build(t, storage.JANUARY_START, storage.JANUARY_END)).collect()))
+    for _ in range(2):
+        found = storage.order_fact_monthly_append(spark, small_dir, f"{tmp_path}/fact", validate=False)
+        assert sorted(map(str, found.collect())) == expected and len(windows) == 1
+        last = windows.pop()
+    assert last == (storage.JANUARY_START, storage.JANUARY_END)
+    assert {r.load_batch for r in spark.read.parquet(f"{tmp_path}/fact").select("load_batch").distinct().collect()} == {"baseline", "2018-01"}
+
+
 def test_second_writer_of_a_version_fails(spark, tmp_path):
     place = str(tmp_path)
     ST.write_version(spark.range(1), place)
